@@ -1,0 +1,52 @@
+"""Comparing groups of rows: training against test, and the label across feature values."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabfit.functions.columns import column
+from tabfit.operators.frequencies import column_values
+from tabfit.operators.profile import describe_columns
+from tabfit.operators.splits import MARKER, TEST, TRAIN, stack
+
+
+def compare_profiles(train: DataFrame, test: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
+    """The profile of every column that both tables have, once per table."""
+    shared = [name for name in train.columns if name in test.columns and name not in exclude]
+    profiles = stack(describe_columns(train, shared), describe_columns(test, shared))
+    return profiles.select(MARKER, *profiles.drop(MARKER).columns)
+
+
+def count_by_side(marked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``train_count`` and ``test_count`` for each group of a stacked table."""
+    counts = [F.count_if(F.col(MARKER) == side).alias(f"{side}_count") for side in (TRAIN, TEST)]
+    return marked.groupBy(*map(column, by)).agg(*counts)
+
+
+def category_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each category's count and share in both tables, and whether training has never seen it."""
+    marked = stack(train.select(*map(column, columns)), test.select(*map(column, columns)))
+    cells = column_values(marked, columns, keep=[MARKER]).withColumnRenamed(
+        "column_value", "category"
+    )
+    counts = count_by_side(cells.where(F.col("category").isNotNull()), ["column_name", "category"])
+    totals = counts.groupBy("column_name").agg(
+        F.sum("train_count").alias("train_total"), F.sum("test_count").alias("test_total")
+    )
+    # The broadcast side has one row per column.
+    return counts.join(F.broadcast(totals), "column_name").select(
+        *counts.columns,
+        F.try_divide("train_count", "train_total").alias("train_share"),
+        F.try_divide("test_count", "test_total").alias("test_share"),
+        (F.col("train_count") == 0).alias("unseen"),
+    )
+
+
+def positive_rates(table: DataFrame, columns: Sequence[str], is_positive: Column) -> DataFrame:
+    """``row_count``, ``positives`` and ``positive_rate`` per value of each column, null included."""
+    cells = column_values(table.withColumn("_positive", is_positive), columns, keep=["_positive"])
+    counts = cells.groupBy("column_name", "column_value").agg(
+        F.count("*").alias("row_count"), F.count_if("_positive").alias("positives")
+    )
+    return counts.withColumn("positive_rate", F.col("positives") / F.col("row_count"))

@@ -1,0 +1,75 @@
+"""Small JSON documents on any file system that Spark can reach."""
+
+import json
+import threading
+import uuid
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The document at ``path``."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a new document, which readers see either whole or not at all."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(json.dumps(document, indent=1).encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not publish {path}")
+
+
+class Journal:
+    """A folder of JSON records numbered from 1, written by one process at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._appending = threading.Lock()
+
+    def __len__(self) -> int:
+        file_system, location = _locate(self._spark, self._path)
+        return len(file_system.globStatus(location.suffix("/*.json")) or ())
+
+    def record(self, number: int) -> dict:
+        """The record with that number."""
+        return read_json(self._spark, self._file(number))
+
+    def records(self) -> list[dict]:
+        """All records, oldest first."""
+        return [self.record(number) for number in range(1, len(self) + 1)]
+
+    def latest(self) -> dict | None:
+        """The newest record, if there is one."""
+        count = len(self)
+        return self.record(count) if count else None
+
+    def append(self, record: dict) -> None:
+        """Add a record under the next number."""
+        with self._appending:
+            write_json(self._spark, self._file(len(self) + 1), record)
+
+    def _file(self, number: int) -> str:
+        return f"{self._path}/{number:010d}.json"
+
+
+def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects, for which PySpark has no wrapper."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,20 @@
+"""Tables of a few rows that a job has worked out itself, such as one row per column or setting."""
+
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """``rows`` as a constant in the query plan. Unlike ``createDataFrame``, it starts no Python."""
+    schema = as_struct(schema)
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.tvf.inline(F.from_json(F.lit(records), ArrayType(schema)))
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema given either as such or as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,0 +1,66 @@
+"""Telling sound CSV lines from damaged ones, which the lenient reader would pad with nulls."""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
+
+from tabfit.operators.lookup import lookup
+from tabfit.sources.csv import QUOTING, RAW, parse, text_schema
+from tabfit.sources.literals import as_struct
+from tabfit.sources.workspace import pin
+
+# A field in quotes. The quantifiers are possessive, so a long text cannot exhaust the stack.
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+_VISIBLE_CHARACTER = r"[^\x00-\x20]"
+
+
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold a record: all but each file's first line and the blank ones.
+
+    ``lines`` has ``dataset``, ``file_id``, ``raw_line`` and a unique, ordering ``line_id``.
+    """
+    headers = lines.groupBy("dataset", "file_id").agg(F.min("line_id").alias("line_id"))
+    # Joining on the line rather than the file keeps a huge file from becoming a hot key.
+    marked = lookup(lines, pin(headers.select("line_id", F.lit(True).alias("_header"))), ["line_id"])
+    is_record = F.col("_header").isNull() & F.col("raw_line").rlike(_VISIBLE_CHARACTER)
+    return marked.where(is_record).drop("_header")
+
+
+def check_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
+    """Add each ``raw_line`` as a typed ``record``, and the ``reason`` if it is damaged.
+
+    The reason is the first that applies of ``'open_quote'``, ``'field_count'`` and
+    ``'bad_number'``, and null for a sound line.
+    """
+    schema = as_struct(schema)
+    parsed = lines.withColumns(
+        {
+            "_fields": F.from_csv("raw_line", text_schema(schema.names).toDDL(), QUOTING),
+            "_outline": F.regexp_replace("raw_line", _QUOTED_FIELD, "q"),
+        }
+    )
+    values = {f.name: parse(F.col("_fields")[f.name], f.dataType, RAW) for f in schema}
+    record = F.struct(*(value.alias(name) for name, value in values.items()))
+    reason = (
+        F.when(F.col("_outline").rlike('(?<![^,])"'), "open_quote")
+        .when(_comma_count(F.col("_outline")) != len(schema) - 1, "field_count")
+        .when(_has_bad_number(schema), "bad_number")
+    )
+    checked = parsed.withColumn("record", record).withColumn("reason", reason)
+    return checked.drop("_fields", "_outline")
+
+
+def _comma_count(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","), F.lit("")))
+
+
+def _has_bad_number(schema: StructType) -> Column:
+    unreadable = [
+        F.col("_fields")[field.name].isNotNull() & F.col("record")[field.name].isNull()
+        for field in schema
+        if isinstance(field.dataType, NumericType)
+    ]
+    return reduce(or_, unreadable, F.lit(False))

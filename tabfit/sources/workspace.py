@@ -1,0 +1,53 @@
+"""The shared folder where jobs keep intermediate results.
+
+Whatever is kept there outlives the executor that computed it. Each Spark application gets a
+subfolder of its own. The library deletes nothing, so expire old subfolders with a storage rule.
+"""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_SETUP = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _SETUP:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tabfit-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def pin(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once and checkpoint it, fixing its rows and their partitions.
+
+    Use it for results that are read several times, and for any that would come out differently
+    if a lost partition were computed again.
+    """
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+def pin_as_parquet(table: DataFrame) -> DataFrame:
+    """Like :func:`pin`, for wide tables whose readers each want only a few columns."""
+    spark = table.sparkSession
+    path = new_folder(spark, "table")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)

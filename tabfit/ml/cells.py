@@ -1,0 +1,115 @@
+"""Condensing labelled rows into the weighted cells that a forest is grown on.
+
+A tree only ever asks which bin a value falls in, so rows that agree in every bin and in their
+label are the same to it. They are counted in one aggregate, and the forest's many passes then go
+over the occupied cells instead of the rows. No row is left out. For a table with few features the
+number of cells soon stops growing, and with it the cost of a fit.
+"""
+
+import math
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabfit.functions.columns import column
+from tabfit.ml.features import FeatureEncoder
+from tabfit.operators.binning import quantile_edges, replace_with_bin
+from tabfit.operators.indexing import LabelIndex
+from tabfit.operators.schema import ColumnRoles
+from tabfit.sources.workspace import pin
+
+LABEL = "label"
+WEIGHT = "weight"
+
+# A bootstrap sample takes or leaves a cell whole, so cells are split until none holds more than
+# this share of the rows. A table with fewer rows than its inverse is not condensed at all.
+MAX_CELL_SHARE = 1e-4
+
+# Every task sends statistics for every tree node, so tasks must not be too small.
+MIN_CELLS_PER_TASK = 4_000
+MAX_CELLS_PER_TASK = 250_000
+
+_QUANTILE_ERROR = 1e-4
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+@dataclass(frozen=True)
+class CellLayout:
+    """Where a row lands: its encoded features, cut at ``edges``, and the index of its label.
+
+    Only slots with more distinct values than bins have edges. All others keep every value apart.
+    """
+
+    encoder: FeatureEncoder
+    labels: LabelIndex
+    edges: dict[str, list[float]]
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, roles: ColumnRoles, labels: LabelIndex, bin_counts: Collection[int]
+    ) -> dict[int, "CellLayout"]:
+        """One layout for each number of bins, all from the same passes over ``rows``."""
+        encoder = FeatureEncoder.fit(rows, roles)
+        edges = _bin_edges(rows, encoder, bin_counts)
+        return {bins: cls(encoder, labels, edges[bins]) for bins in bin_counts}
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the encoder's slot columns, holding bin numbers where a slot has edges."""
+        placed = self.encoder.encode(rows)
+        for slot, edges in self.edges.items():
+            placed = replace_with_bin(placed, slot, edges)
+        return placed
+
+    def cells(self, rows: DataFrame, cores: int, max_share: float = MAX_CELL_SHARE) -> DataFrame:
+        """Pinned ``features``, ``label`` and ``weight`` for the rows with a known label.
+
+        ``cores`` is how many tasks a reader of the cells can expect to run at once.
+        """
+        slots = self.encoder.slots
+        label = self.labels.encode(column(self.encoder.roles.label)).alias(LABEL)
+        placed = self.place(rows).select(*slots, label).where(F.col(LABEL).isNotNull())
+        counts = pin(placed.groupBy(*slots, LABEL).count())
+        cell_count, row_count = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+
+        pieces = F.ceil(F.col("count") / max(1, math.floor(row_count * max_share)))
+        split = counts.select(
+            *slots,
+            LABEL,
+            (F.col("count") / pieces).alias(WEIGHT),
+            F.explode(F.sequence(F.lit(1), pieces)).alias("piece"),
+        )
+        # MLlib draws its samples by position, so a fixed order makes the forest repeatable.
+        order = [*slots, LABEL, "piece"]
+        spread = split.repartition(_task_count(cell_count, cores), *order)
+        return pin(
+            spread.sortWithinPartitions(*order).select(
+                self.encoder.vector(),
+                F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES),
+                WEIGHT,
+            )
+        )
+
+
+def _bin_edges(
+    rows: DataFrame, encoder: FeatureEncoder, bin_counts: Collection[int]
+) -> dict[int, dict[str, list[float]]]:
+    estimates = rows.agg(*(F.approx_count_distinct(column(n)) for n in encoder.roles.features))
+    distinct = dict(zip(encoder.slots, estimates.first(), strict=True))
+    crowded = [slot for slot, values in distinct.items() if values > min(bin_counts)]
+    shares = sorted({step / bins for bins in bin_counts for step in range(1, bins)})
+    found = encoder.encode(rows).approxQuantile(crowded, shares, _QUANTILE_ERROR) if crowded else []
+
+    edges = {bins: {} for bins in bin_counts}
+    for slot, values in zip(crowded, found, strict=True):
+        quantile = dict(zip(shares, values, strict=True))
+        for bins in bin_counts:
+            if distinct[slot] > bins:
+                edges[bins][slot] = quantile_edges(quantile[step / bins] for step in range(1, bins))
+    return edges
+
+
+def _task_count(cell_count: int, cores: int) -> int:
+    worthwhile = min(cores, cell_count // MIN_CELLS_PER_TASK)
+    return max(1, worthwhile, math.ceil(cell_count / MAX_CELLS_PER_TASK))

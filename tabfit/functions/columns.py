@@ -1,12 +1,15 @@
 """Expressions over columns whose names and types are only known at run time."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 
+@lru_cache(maxsize=4096)
 def column(name: str) -> Column:
     """The column called exactly ``name``, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -20,6 +23,16 @@ def without_nan(field: StructField) -> Column:
     return value
 
 
+def as_number(name: str) -> Column:
+    """A numeric or boolean column as a double, with NaN turned into null."""
+    return F.nanvl(column(name).cast("double"), F.lit(None))
+
+
+def literal_array(values: Sequence, element_type: str) -> Column:
+    """A constant array. Unlike ``lit``, this costs one call into the JVM for any length."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns each input row into one row per record.
 

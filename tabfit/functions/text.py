@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabfit.functions.columns import literal_array
+
 
 def remove_spaces(text: Column) -> Column:
     """``text`` without any U+0020. Tabs, no-break spaces and line breaks stay."""
@@ -26,7 +28,7 @@ def recode(value: Column, dictionary: Mapping[str, str], default: str | None = N
     is a table, use :func:`tabfit.operators.lookup.recode_by_table`.
     """
     entries = F.map_from_arrays(
-        F.lit(list(dictionary)).cast("array<string>"),
-        F.lit(list(dictionary.values())).cast("array<string>"),
+        literal_array(list(dictionary), "string"),
+        literal_array(list(dictionary.values()), "string"),
     )
     return F.coalesce(F.try_element_at(entries, value), F.lit(default))

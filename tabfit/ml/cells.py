@@ -10,25 +10,27 @@ import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions.columns import column
 from tabfit.ml.features import FeatureEncoder
 from tabfit.operators.binning import quantile_edges, replace_with_bin
+from tabfit.operators.frequencies import approx_category_counts
 from tabfit.operators.indexing import LabelIndex
 from tabfit.operators.schema import ColumnRoles
 from tabfit.sources.workspace import pin
 
-LABEL = "label"
-WEIGHT = "weight"
+VECTOR = "_vector"
+LABEL = "_label"
+WEIGHT = "_weight"
 
 # A bootstrap sample takes or leaves a cell whole, so cells are split until none holds more than
 # this share of the rows. A table with fewer rows than its inverse is not condensed at all.
 MAX_CELL_SHARE = 1e-4
 
 # Every task sends statistics for every tree node, so tasks must not be too small.
-MIN_CELLS_PER_TASK = 4_000
+MIN_CELLS_PER_TASK = 1_500
 MAX_CELLS_PER_TASK = 250_000
 
 _QUANTILE_ERROR = 1e-4
@@ -62,41 +64,66 @@ class CellLayout:
             placed = replace_with_bin(placed, slot, edges)
         return placed
 
-    def cells(self, rows: DataFrame, cores: int, max_share: float = MAX_CELL_SHARE) -> DataFrame:
-        """Pinned ``features``, ``label`` and ``weight`` for the rows with a known label.
 
-        ``cores`` is how many tasks a reader of the cells can expect to run at once.
+@dataclass(frozen=True)
+class Cells:
+    """The occupied cells of a layout, each with its vector, its label and its weight.
+
+    ``held_out`` is ``None`` unless the held-out rows have both classes.
+    """
+
+    training: DataFrame
+    held_out: DataFrame | None
+
+    @classmethod
+    def count(
+        cls, layout: CellLayout, rows: DataFrame, is_held_out: Column | None = None, fits: int = 1
+    ) -> "Cells":
+        """Count the training and the held-out rows that have a known label, in one pass.
+
+        ``fits`` is how many forests will be sharing the cluster when these cells are used.
         """
-        slots = self.encoder.slots
-        label = self.labels.encode(column(self.encoder.roles.label)).alias(LABEL)
-        placed = self.place(rows).select(*slots, label).where(F.col(LABEL).isNotNull())
-        counts = pin(placed.groupBy(*slots, LABEL).count())
-        cell_count, row_count = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-
-        pieces = F.ceil(F.col("count") / max(1, math.floor(row_count * max_share)))
-        split = counts.select(
-            *slots,
-            LABEL,
-            (F.col("count") / pieces).alias(WEIGHT),
-            F.explode(F.sequence(F.lit(1), pieces)).alias("piece"),
-        )
-        # MLlib draws its samples by position, so a fixed order makes the forest repeatable.
-        order = [*slots, LABEL, "piece"]
-        spread = split.repartition(_task_count(cell_count, cores), *order)
-        return pin(
-            spread.sortWithinPartitions(*order).select(
-                self.encoder.vector(),
-                F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES),
-                WEIGHT,
-            )
-        )
+        encoder = layout.encoder
+        sides = rows.withColumn("_held_out", F.lit(False) if is_held_out is None else is_held_out)
+        label = layout.labels.encode(column(encoder.roles.label)).alias(LABEL)
+        counts = layout.place(sides).groupBy("_held_out", label, *encoder.slots).count()
+        counts = pin(counts.where(F.col(LABEL).isNotNull()))
+        classes = counts.groupBy("_held_out", LABEL).agg(F.count("*"), F.sum("count")).collect()
+
+        cell_count = sum(cells for held_out, _, cells, _ in classes if not held_out)
+        row_count = sum(size for held_out, _, _, size in classes if not held_out)
+        cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits)
+        training = _spread(counts.where("NOT _held_out"), row_count, _task_count(cell_count, cores))
+
+        weighted = [
+            encoder.vector().alias(VECTOR),
+            F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES),
+            F.col("count").alias(WEIGHT),
+        ]
+        has_both_classes = sum(held_out for held_out, *_ in classes) == 2
+        held_out = counts.where("_held_out").select(weighted) if has_both_classes else None
+        return cls(pin(training.select(weighted)), held_out)
+
+
+def _spread(counts: DataFrame, row_count: int, tasks: int) -> DataFrame:
+    """Split the heavy cells, and deal all cells out to ``tasks`` partitions in a fixed order.
+
+    MLlib draws its samples by position, so the order is what makes a forest repeatable.
+    """
+    pieces = F.ceil(F.col("count") / max(1, math.floor(row_count * MAX_CELL_SHARE)))
+    split = counts.withColumn("_piece", F.explode(F.sequence(F.lit(1), pieces)))
+    dealt = split.repartition(tasks, *split.columns).sortWithinPartitions(*split.columns)
+    return dealt.withColumn("count", F.col("count") / pieces)
 
 
 def _bin_edges(
     rows: DataFrame, encoder: FeatureEncoder, bin_counts: Collection[int]
 ) -> dict[int, dict[str, list[float]]]:
-    estimates = rows.agg(*(F.approx_count_distinct(column(n)) for n in encoder.roles.features))
-    distinct = dict(zip(encoder.slots, estimates.first(), strict=True))
+    roles, sizes = encoder.roles, dict(encoder.categories.sizes)
+    if roles.numeric:
+        estimates = approx_category_counts(rows, roles.numeric).collect()
+        sizes |= {found.column_name: found.approx_categories for found in estimates}
+    distinct = {slot: sizes[name] for slot, name in zip(encoder.slots, roles.features, strict=True)}
     crowded = [slot for slot, values in distinct.items() if values > min(bin_counts)]
     shares = sorted({step / bins for bins in bin_counts for step in range(1, bins)})
     found = encoder.encode(rows).approxQuantile(crowded, shares, _QUANTILE_ERROR) if crowded else []

@@ -1,12 +1,13 @@
 """From a table's columns to a feature vector: index the categories, scale, assemble."""
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.columns import column
+from tabfit.functions.columns import as_number, column, literal_array
 from tabfit.operators.indexing import CategoryIndex
 from tabfit.operators.scaling import MIDPOINT, Ranges
 from tabfit.operators.schema import ColumnRoles, require_columns
@@ -27,7 +28,7 @@ class FeatureEncoder:
     def fit(cls, rows: DataFrame, roles: ColumnRoles, scale: bool = True) -> "FeatureEncoder":
         """Learn the category indexes and, if the features are to be scaled, their ranges."""
         categories = CategoryIndex.fit(rows, roles.categorical)
-        return cls(roles, categories, _slot_ranges(rows, roles, categories) if scale else None)
+        return cls(roles, categories, _source_ranges(rows, roles, categories) if scale else None)
 
     @property
     def slots(self) -> list[str]:
@@ -41,10 +42,7 @@ class FeatureEncoder:
         with an error that names its column.
         """
         require_columns(rows, self.roles.features)
-        slots = _slot_names(self.roles)
-        numbers = {slots[name]: column(name) for name in self.roles.numeric}
-        unscaled = self.categories.apply(rows, slots).withColumns(numbers)
-        return unscaled.withColumns({slot: self._value(name, slot) for name, slot in slots.items()})
+        return self.categories.apply(rows, _slot_names(self.roles)).withColumns(self._values)
 
     def vector(self) -> Column:
         """The vector made of the columns that :meth:`encode` adds."""
@@ -59,9 +57,9 @@ class FeatureEncoder:
     def unpack(self, assembled: DataFrame, key: str) -> DataFrame:
         """One row per ``key`` and vector ``slot``, with ``feature_name`` and ``feature_value``."""
         values = F.posexplode(vector_to_array(F.col(FEATURES))).alias("slot", "feature_value")
-        name = F.get(F.lit(list(self.roles.features)), F.col("slot")).alias("feature_name")
+        name = F.get(literal_array(self.roles.features, "string"), F.col("slot"))
         return assembled.select(column(key), values).select(
-            column(key), "slot", name, "feature_value"
+            column(key), "slot", name.alias("feature_name"), "feature_value"
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -81,32 +79,42 @@ class FeatureEncoder:
             None if ranges is None else Ranges(ranges),
         )
 
-    def _value(self, name: str, slot: str) -> Column:
+    @cached_property
+    def _values(self) -> dict[str, Column]:
+        sources = _slot_sources(self.roles)
+        slots = _slot_names(self.roles)
+        return {slot: self._value(name, sources[name]) for name, slot in slots.items()}
+
+    def _value(self, feature: str, source: str) -> Column:
         if self.ranges is None:
-            value = F.nanvl(F.col(slot).cast("double"), F.lit(None))
-        elif slot in self.ranges.by_column:
-            value = self.ranges.scaled(slot)
+            value = as_number(source)
+        elif source in self.ranges.by_column:
+            value = self.ranges.scaled(source)
         else:
             # Training had no value at all, which tells a model as little as a constant does.
             return F.lit(MIDPOINT)
-        return F.coalesce(value, F.raise_error(F.lit(f"the feature {name!r} is null or NaN")))
+        return F.coalesce(value, F.raise_error(F.lit(f"the feature {feature!r} is null or NaN")))
 
 
 def _slot_names(roles: ColumnRoles) -> dict[str, str]:
     return {name: f"_slot_{position}" for position, name in enumerate(roles.features)}
 
 
-def _slot_ranges(rows: DataFrame, roles: ColumnRoles, categories: CategoryIndex) -> Ranges:
-    """The range of every slot, without looking up a single category.
+def _slot_sources(roles: ColumnRoles) -> dict[str, str]:
+    """The column with each feature's unscaled value. A category's index is put in its slot."""
+    return _slot_names(roles) | {name: name for name in roles.numeric}
+
+
+def _source_ranges(rows: DataFrame, roles: ColumnRoles, categories: CategoryIndex) -> Ranges:
+    """The range of every feature, without looking up a single category.
 
     A column's indexes start at 0 and end at its last category, or just past it if it has nulls.
     """
-    slots = _slot_names(roles)
-    values = {slots[name]: column(name) for name in roles.numeric}
-    for name, size in categories.sizes.items():
-        values[slots[name]] = F.when(column(name).isNull(), size).otherwise(size - 1)
-    measured = Ranges.fit(rows.withColumns(values), list(values)).by_column
-    indexed = {slots[name] for name in roles.categorical}
-    return Ranges(
-        {slot: [0.0 if slot in indexed else low, high] for slot, (low, high) in measured.items()}
-    )
+    sources = _slot_sources(roles)
+    last_indexes = {
+        sources[name]: F.when(column(name).isNull(), size).otherwise(size - 1)
+        for name, size in categories.sizes.items()
+    }
+    measured = Ranges.fit(rows.withColumns(last_indexes), list(sources.values())).by_column
+    from_zero = {slot: [0.0, measured[slot][1]] for slot in last_indexes if slot in measured}
+    return Ranges(measured | from_zero)

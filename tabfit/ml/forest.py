@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.columns import column
 from tabfit.functions.hashing import DEFAULT_SEED
-from tabfit.ml.cells import LABEL, WEIGHT, CellLayout
-from tabfit.ml.features import FEATURES, FeatureEncoder
+from tabfit.ml.cells import LABEL, VECTOR, WEIGHT, CellLayout, Cells
+from tabfit.ml.features import FeatureEncoder
 from tabfit.operators.indexing import LabelIndex
 from tabfit.operators.schema import ColumnRoles
 from tabfit.sources.files import read_json, write_json
 
+VOTES = "_votes"
+LEAVES = "_leaves"
+
 
 @dataclass(frozen=True, order=True)
 class ForestSettings:
@@ -28,14 +31,31 @@ class ForestSettings:
 DEFAULT_SETTINGS = ForestSettings()
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """Wraps its trees only on request. PySpark does so after every fit, at a second per forest."""
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _ForestModel(java_model)
+
+
 def grow_forest(
-    cells: DataFrame, settings: ForestSettings, seed: int = DEFAULT_SEED
+    cells: Cells, settings: ForestSettings, seed: int = DEFAULT_SEED
 ) -> RandomForestClassificationModel:
-    """Fit MLlib's forest to the result of :meth:`CellLayout.cells`."""
-    estimator = RandomForestClassifier(
-        featuresCol=FEATURES,
+    """Fit MLlib's forest to the training cells."""
+    estimator = _Forest(
+        featuresCol=VECTOR,
         labelCol=LABEL,
         weightCol=WEIGHT,
+        rawPredictionCol=VOTES,
+        leafCol=LEAVES,
+        probabilityCol="",
+        predictionCol="",
         maxBins=settings.max_bins,
         maxDepth=settings.max_depth,
         numTrees=settings.num_trees,
@@ -43,7 +63,7 @@ def grow_forest(
         # Remembering each cell's node halves the time, as no level walks the trees from the root.
         cacheNodeIds=True,
     )
-    return estimator.fit(cells)
+    return estimator.fit(cells.training)
 
 
 def labelled_rows(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -74,8 +94,7 @@ class Classifier:
         rows = labelled_rows(rows, roles)
         labels = LabelIndex.fit_two_classes(rows, roles.label)
         layout = CellLayout.fit(rows, roles, labels, [settings.max_bins])[settings.max_bins]
-        cells = layout.cells(rows, rows.sparkSession.sparkContext.defaultParallelism)
-        return cls(layout, settings, grow_forest(cells, settings, seed))
+        return cls(layout, settings, grow_forest(Cells.count(layout, rows), settings, seed))
 
     @property
     def labels(self) -> tuple[str, ...]:
@@ -89,18 +108,11 @@ class Classifier:
         ``probability_0`` and ``probability_1`` their shares. ``prediction`` is the index with
         more votes, 0 on a tie, and ``predicted_label`` that index's label.
         """
-        encoder, forest = self.layout.encoder, self.forest
-        placed = self.layout.place(rows).withColumn("_features", encoder.vector())
-        only_votes = {
-            forest.featuresCol: "_features",
-            forest.rawPredictionCol: "_votes",
-            forest.probabilityCol: "",
-            forest.predictionCol: "",
-        }
-        voted = forest.transform(placed, only_votes)
-        voted = voted.select(*map(column, rows.columns), vector_to_array("_votes").alias("_votes"))
+        encoder = self.layout.encoder
+        voted = self.forest.transform(self.layout.place(rows).withColumn(VECTOR, encoder.vector()))
+        voted = voted.withColumn(VOTES, vector_to_array(VOTES))
 
-        votes = F.col("_votes")[0], F.col("_votes")[1]
+        votes = F.col(VOTES)[0], F.col(VOTES)[1]
         prediction = (votes[1] > votes[0]).cast("int")
         verdict = {
             "votes_0": votes[0],
@@ -110,7 +122,7 @@ class Classifier:
             "prediction": prediction,
             "predicted_label": self.layout.labels.decode(prediction),
         }
-        return voted.withColumns(verdict).drop("_votes")
+        return voted.withColumns(verdict).drop(VOTES, LEAVES, VECTOR, *encoder.slots)
 
     def probability_of(self, label: str | None = None) -> Column:
         """The column of :meth:`score` that holds the chance of ``label``.

@@ -3,11 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.columns import column
+from tabfit.functions.columns import column, literal_array
 from tabfit.operators.frequencies import category_counts
 from tabfit.operators.lookup import lookup
 from tabfit.operators.ordering import running_sums
@@ -68,12 +67,15 @@ class CategoryIndex:
 
         Null and unseen values get the number of known categories as their index.
         """
+        indexes = {}
         for name, size in self.sizes.items():
-            texts = table.withColumn("_category", column(name).cast("string"))
-            index = F.coalesce(F.col("_index"), F.lit(size)).cast("bigint")
             output = outputs[name] if outputs else f"{name}_index"
-            table = self._look_up(texts, name).withColumn(output, index).drop("_category", "_index")
-        return table
+            if name in self.inline:
+                known = _position(self.inline[name], column(name))
+            else:
+                table, known = self._look_up(table, name, output), column(output)
+            indexes[output] = F.coalesce(known, F.lit(size))
+        return table.withColumns(indexes)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the index to a new folder."""
@@ -89,19 +91,12 @@ class CategoryIndex:
         large = None if all_inline else spark.read.parquet(f"{path}/large")
         return cls(saved["sizes"], saved["inline"], large)
 
-    def _look_up(self, texts: DataFrame, name: str) -> DataFrame:
-        """Add ``_index`` for the categories of column ``name``, which are in ``_category``."""
-        if not self.sizes[name]:
-            return texts.withColumn("_index", F.lit(0))
-        if name in self.inline:
-            indexer = StringIndexerModel.from_labels(
-                self.inline[name], inputCol="_category", outputCol="_index", handleInvalid="keep"
-            )
-            return indexer.transform(texts)
+    def _look_up(self, table: DataFrame, name: str, output: str) -> DataFrame:
         entries = self.large.where(F.col("column_name") == name).select(
-            F.col("category").alias("_category"), F.col("category_index").alias("_index")
+            F.col("category").alias("_category"), F.col("category_index").alias(output)
         )
-        return lookup(texts, entries, ["_category"])
+        texts = table.withColumn("_category", column(name).cast("string"))
+        return lookup(texts, entries, ["_category"]).drop("_category")
 
 
 @dataclass(frozen=True)
@@ -128,15 +123,16 @@ class LabelIndex:
 
     def encode(self, label: Column) -> Column:
         """The index of a label; null for one that is null or unknown."""
-        position = F.array_position(self._as_array(), label.cast("string"))
-        return (F.nullifzero(position) - 1).cast("int")
+        return _position(self.labels, label).cast("int")
 
     def decode(self, index: Column) -> Column:
         """The label text that belongs to an index."""
-        return F.get(self._as_array(), index)
+        return F.get(literal_array(self.labels, "string"), index)
 
-    def _as_array(self) -> Column:
-        return F.lit(list(self.labels)).cast("array<string>")
+
+def _position(texts: Sequence[str], value: Column) -> Column:
+    """Where ``value`` stands in ``texts``, or null. The commonest come first, so scans are short."""
+    return F.nullifzero(F.array_position(literal_array(texts, "string"), value.cast("string"))) - 1
 
 
 def _index_order(entry: Row) -> tuple[int, str]:

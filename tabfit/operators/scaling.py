@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.functions.columns import column
+from tabfit.functions.columns import as_number
 
 # Where the values of a constant column land.
 MIDPOINT = 0.5
@@ -21,7 +21,7 @@ class Ranges:
     @classmethod
     def fit(cls, table: DataFrame, columns: Sequence[str]) -> "Ranges":
         """Measure all ``columns`` in one pass."""
-        numbers = [_number(name) for name in columns]
+        numbers = [as_number(name) for name in columns]
         bounds = table.agg(*(F.array(F.min(value), F.max(value)) for value in numbers)).first()
         measured = zip(columns, bounds, strict=True)
         return cls({name: bound for name, bound in measured if None not in bound})
@@ -34,9 +34,5 @@ class Ranges:
         if name not in self.by_column:
             return F.lit(None).cast("double")
         low, high = self.by_column[name]
-        value = _number(name)
+        value = as_number(name)
         return F.when(value.isNotNull(), MIDPOINT) if low == high else (value - low) / (high - low)
-
-
-def _number(name: str) -> Column:
-    return F.nanvl(column(name).cast("double"), F.lit(None))

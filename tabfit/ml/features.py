@@ -48,7 +48,8 @@ class FeatureEncoder:
         """The vector made of the columns that :meth:`encode` adds."""
         attributes = [{"idx": i, "name": name} for i, name in enumerate(self.roles.features)]
         metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
-        return array_to_vector(F.array(*self.slots)).alias(FEATURES, metadata=metadata)
+        values = F.array(*map(column, self.slots)).cast("array<double>")
+        return array_to_vector(values).alias(FEATURES, metadata=metadata)
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the MLlib vector ``features``."""

@@ -21,6 +21,8 @@ class Ranges:
     @classmethod
     def fit(cls, table: DataFrame, columns: Sequence[str]) -> "Ranges":
         """Measure all ``columns`` in one pass."""
+        if not columns:
+            return cls({})
         numbers = [as_number(name) for name in columns]
         bounds = table.agg(*(F.array(F.min(value), F.max(value)) for value in numbers)).first()
         measured = zip(columns, bounds, strict=True)

@@ -68,10 +68,7 @@ class ColumnRoles:
 
         if unsupported := having("unsupported"):
             raise ValueError(f"convert or exclude the columns of unsupported type {unsupported}")
-        roles = cls(label, having("categorical"), having("numeric"))
-        if not roles.features:
-            raise ValueError("no column is left to learn from")
-        return roles
+        return cls(label, having("categorical"), having("numeric"))
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -12,6 +12,7 @@ from tabfit.queries.common import (
     FORM_LABEL,
     FORM_NUMBER_TYPES,
     FORM_TEXT_TYPES,
+    FORM_TIMES,
     PASSENGER_TYPES,
     sql_all_filled,
     sql_filled,
@@ -97,9 +98,10 @@ def clean_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.to(forms.schema)
 
 
+_FILLED_ANSWERS = {c: sql_filled(c, kind, "voyage_surveys") for c, kind in FORM_ANSWER_TYPES.items()}
 _CLEANED_ANSWERS = ",\n".join(
     f"""CASE WHEN (SELECT 20 * (count(*) - count({name})) <= count(*) FROM voyage_surveys)
-             THEN {sql_filled(name, sql_type, "voyage_surveys")} END AS {name}"""
-    for name, sql_type in FORM_ANSWER_TYPES.items()
+             THEN {_FILLED_ANSWERS.get(name, name)} END AS {name}"""
+    for name in (*FORM_TIMES, *FORM_ANSWER_TYPES)
 )
 CLEAN_ANY_TABLE_SQL = f"SELECT * REPLACE ({_CLEANED_ANSWERS}) FROM voyage_surveys"

@@ -59,8 +59,11 @@ def sql_cells(table: str, columns: Iterable[str], keep: str = "") -> str:
 
 
 def sql_number(name: str) -> str:
-    """A column as a double, with NaN as null."""
-    return f"if(isnan({name}::double), NULL, {name}::double)"
+    """A column as a double, with NaN as null.
+
+    NaN is found by its text, as DuckDB answers ``isnan`` from Parquet statistics that omit it.
+    """
+    return f"if({name}::varchar LIKE '%nan', NULL, {name}::double)"
 
 
 def sql_mode(name: str, table: str) -> str:
@@ -76,7 +79,8 @@ def sql_filled(name: str, sql_type: str, table: str) -> str:
     if sql_type in ("varchar", "boolean"):
         return f"coalesce({name}, {sql_mode(name, table)})"
     if sql_type == "double":
-        return f"coalesce({sql_number(name)}, (SELECT avg({sql_number(name)}) FROM {table}))"
+        number = sql_number(name)
+        return f"coalesce({number}, (SELECT avg({number}) FROM {table}), {name})"
     total, count = f"sum({name})", f"count({name})"
     cents = f"sign({total}) * ((abs({total}) * 200 + {count})::hugeint // (2 * {count}))"
     mean = f"({cents})::bigint * 0.01" if sql_type == "decimal(10,2)" else f"{total} // {count}"

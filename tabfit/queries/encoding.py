@@ -150,7 +150,7 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 _FORM_FEATURES = (*FORM_CATEGORIES, *FORM_NUMBER_TYPES, *FORM_FLAG_TYPES)
 _FORM_NUMBERS = sql_for_each(
     FORM_NUMBER_TYPES | FORM_FLAG_TYPES,
-    "SELECT response_id, '{c}', {c}::double FROM filled WHERE {c} IS NOT NULL AND NOT isnan({c}::double)",
+    f"SELECT response_id, '{{c}}', {sql_number('{c}')} AS x FROM filled WHERE x IS NOT NULL",
 )
 SCALED_FEATURE_VECTORS_SQL = f"""
 WITH filled AS (

@@ -9,7 +9,7 @@ from tabfit.operators.drift import count_by_side, positive_rates
 from tabfit.operators.lookup import recode_by_table
 from tabfit.operators.splits import split_by_marker, stack
 from tabfit.plans.preparation import add_derived_features, model_table
-from tabfit.queries.common import PASSENGER_TYPES, sql_cells, sql_filled
+from tabfit.queries.common import PASSENGER_TYPES, sql_cells, sql_filled, sql_number
 from tabfit.queries.splitting import COMBINE_UNLABELLED_TEST_SQL
 from tabfit.sources.literals import as_struct
 from tabfit.sources.tables import read_table
@@ -31,8 +31,8 @@ CASE WHEN {_RAW_TITLE} IN ('Capt', 'Col', 'Major') THEN 'Officer'
      WHEN {_RAW_TITLE} IN ('Mlle', 'Miss') THEN 'Miss'
      WHEN {_RAW_TITLE} = 'Master' THEN 'Master' END AS title
 """
-_FAMILY = """
-if(sex = 'female' AND age > 18 AND NOT isnan(age) AND parch > 0, 'True', 'False') AS mother,
+_FAMILY = f"""
+if(sex = 'female' AND {sql_number("age")} > 18 AND parch > 0, 'True', 'False') AS mother,
 sibsp + parch + 1 AS family_size,
 if(sibsp + parch + 1 > 2, 'Family', 'No_Family') AS family
 """

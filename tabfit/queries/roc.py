@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.operators import roc
-from tabfit.queries.common import PASSENGER_NUMBERS, sql_for_each
+from tabfit.queries.common import PASSENGER_NUMBERS, sql_for_each, sql_number
 from tabfit.sources.tables import read_table
 
 # The area by the rank-sum formula, where tied scores share their mean rank.
@@ -30,7 +30,7 @@ ROC_AUC_SQL = sql_for_each(
     f"""SELECT '{{c}}' AS score_column, {_RANK_SUM_AREA} FROM (
             SELECT survived, rank() OVER (ORDER BY {{c}})
                        + (count(*) OVER (PARTITION BY {{c}}) - 1) / 2 AS mean_rank
-            FROM passengers_train WHERE survived IN (0, 1) AND NOT isnan({{c}}::double))""",
+            FROM passengers_train WHERE survived IN (0, 1) AND {sql_number("{c}")} IS NOT NULL)""",
 )
 
 
@@ -44,7 +44,7 @@ ROC_AUC_BY_SEGMENT_SQL = f"""
 SELECT embarked, pclass, {_RANK_SUM_AREA} FROM (
     SELECT *, rank() OVER (PARTITION BY embarked, pclass ORDER BY fare)
                + (count(*) OVER (PARTITION BY embarked, pclass, fare) - 1) / 2 AS mean_rank
-    FROM passengers_train WHERE survived IN (0, 1) AND NOT isnan(fare)
+    FROM passengers_train WHERE survived IN (0, 1) AND {sql_number("fare")} IS NOT NULL
 ) GROUP BY 1, 2
 """
 
@@ -60,10 +60,10 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.roc_curve(read_table(spark, data_dir, "passengers_train"), "fare", _survived())
 
 
-ROC_CURVE_SQL = """
+ROC_CURVE_SQL = f"""
 WITH counts AS (
     SELECT fare, count(*) FILTER (survived = 1) AS p, count(*) FILTER (survived = 0) AS n
-    FROM passengers_train WHERE survived IN (0, 1) AND NOT isnan(fare) GROUP BY 1
+    FROM passengers_train WHERE survived IN (0, 1) AND {sql_number("fare")} IS NOT NULL GROUP BY 1
 )
 SELECT fare AS threshold,
        (sum(p) OVER (ORDER BY fare DESC))::bigint AS true_positives,

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tabfit.functions.columns import column
+from tabfit.operators.frequencies import approx_frequent_values
 
-# A key is spread over several tasks if it may hold more than this share of the rows.
+# A key is spread over several tasks if it holds this share of the rows.
 HOT_KEY_SHARE = 0.001
 
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 4
+
 _BYTES_PER_FIELD = 16
 
 
@@ -53,9 +57,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 def _salted_join(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame:
     key_hash = F.xxhash64(*map(column, on))
     hashes = rows.select(key_hash.alias("key_hash"))
-    # At most 1 / HOT_KEY_SHARE hashes, and no hot key is missed.
-    is_hot = key_hash.isin(hashes.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # No hot key is missed, and at most 2 / HOT_KEY_SHARE are reported.
+    hot = approx_frequent_values(hashes, ["key_hash"], HOT_KEY_SHARE, HOT_KEY_SHARE / 4).collect()
+    is_hot = key_hash.isin([int(found.column_value) for found in hot])
+    salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # The input partition is a salt that separates exact copies and is the same on a retry.
     salted_rows = rows.withColumn(

@@ -20,7 +20,8 @@ def running_sums(
     """
     group = [column(name) for name in by]
     # Range bounds come from a sample, so they are fixed before two branches rely on them.
-    ranged = pin(table.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = table.repartitionByRange(*group, *order)
+    ranged = pin(ranged.withColumn("_range", F.spark_partition_id()))
 
     earlier = (
         Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -45,8 +46,9 @@ def running_sums(
         (F.sum(value).over(so_far) + F.zeroifnull(F.col("_carried")[name])).alias(name)
         for name, value in sums.items()
     ]
+    one_range_per_task = ranged.repartitionById(ranged.rdd.getNumPartitions(), "_range")
+    pieces = one_range_per_task.withColumn("_piece", F.struct(*group, "_range"))
     # Only the first group of a range can have begun earlier: one broadcast row per range at most.
-    pieces = ranged.withColumn("_piece", F.struct(*group, "_range"))
     return pieces.join(F.broadcast(carried), "_piece", "left").select(
         *map(column, table.columns), *totals
     )

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,7 @@ from tabfit.sources.tables import MESSAGE_SCHEMA, REPORT_SCHEMA, TEST_SCHEMA, TR
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
 # U+FF5A sorts before U+1F600 by code point, but after it in UTF-16.
-TEXTS = [None, "", " ", "a", "A", "a ", "N/A", "é", "é", "ｚ", "\U0001f600", "x,y"]
+TEXTS = [None, "", " ", "a", "A", "a ", "N/A", "\u00e9", "e\u0301", "\uff5a", "\U0001f600", "x,y"]
 NAMES = [
     None,
     "",
@@ -29,7 +30,7 @@ NAMES = [
     "Ash, the Countess. of (Ida Vale)",
     "Fox, Miss",
     "Fox,\tMrs. Tab",
-    "Fox, Mrs. Nobreak",
+    "Fox,\u00a0Mrs. Nobreak",
     "Poe, MR. Al",
     ' Roe , Dr . "Ann" \\ ',
     "Line\nBreak, Master. Carriage\r\nReturn\r",
@@ -67,6 +68,25 @@ def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
+def learnable_rows(spark: SparkSession, count: int) -> DataFrame:
+    """Rows whose ``answer``, mostly ``'yes'`` and sometimes null, follows from size and colour."""
+
+    def uniform(salt: int) -> str:
+        return f"(pmod(xxhash64(id, {salt}), 1000000) / 1e6)"
+
+    return spark.range(count).selectExpr(
+        "id",
+        f"get(array('red', 'green', '', NULL), int(4 * {uniform(1)})) AS colour",
+        f"{uniform(2)} AS size",
+        f"{uniform(3)} < 0.5 AS flag",
+        "3 AS constant",
+        "double(NULL) AS empty",
+        f"""CASE WHEN id % 10 = 0 THEN NULL
+                 WHEN size + if(colour = 'red', 0.3, 0) + 0.3 * {uniform(4)} > 0.55 THEN 'yes'
+                 ELSE 'no' END AS answer""",
+    )
+
+
 def write_tables(folder: Path, rows: int) -> str:
     """Write every table as a folder of three files, and return the path that holds them."""
     chance = random.Random(7)
@@ -90,7 +110,7 @@ def write_tables(folder: Path, rows: int) -> str:
         "voyage_surveys": arrow_table(FORM_SCHEMA, [_form(chance, i) for i in range(rows)]),
         "occupation_groups": arrow_table(
             "occupation string, sector string",
-            [("a", "trade"), ("", "blank"), ("é", None), ("unused", "none")][:rows],
+            [("a", "trade"), ("", "blank"), ("\u00e9", None), ("unused", "none")][:rows],
         ),
     }
     for name, content in tables.items():
@@ -164,7 +184,7 @@ def _form(chance: random.Random, response_id: int) -> tuple:
         "deck": None,
         "refund_amount": None,
         "distance_km": math.nan,
-        "sitting": ["\U0001f600", "ｚ"][response_id % 2],
+        "sitting": ["\U0001f600", "\uff5a"][response_id % 2],
         "insured": [True, False, None][response_id % 3],
         "form_version": None if response_id % 20 == 0 else 3,
         "nights": None if response_id % 25 == 0 else -(response_id % 6),

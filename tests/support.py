@@ -2,13 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def data_dir(name: str) -> str:
@@ -59,6 +60,18 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def _same(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, float):
         both_nan = math.isnan(got) and math.isnan(want)

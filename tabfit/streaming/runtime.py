@@ -1,9 +1,11 @@
 """What all streaming jobs share: their source, their trigger and the handling of redelivery."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -56,6 +58,7 @@ def once_each(messages: DataFrame, config: StreamConfig) -> DataFrame:
 
     A horizon is measured from when the job first saw the message, so no message is ever too late.
     """
+    messages = _without_nearby_copies(messages)
     if config.redelivery_horizon is None:
         return messages.dropDuplicates([MESSAGE_ID])
     stamped = messages.withColumn("_seen_at", F.current_timestamp())
@@ -76,6 +79,22 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, config)
 
 
+def _without_nearby_copies(messages: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, before any shuffle.
+
+    On a stream, ``dropDuplicates`` does not pre-aggregate, so a message that is redelivered
+    endlessly would otherwise send all its copies to one task.
+    """
+
+    # Defined here so that it is shipped by value, and executors need not have this package.
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[MESSAGE_ID]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return messages.mapInArrow(first_copies, messages.schema)
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, config: StreamConfig) -> StreamingQuery:
     trigger = {"processingTime": config.interval} if config.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", config.checkpoint).trigger(**trigger)

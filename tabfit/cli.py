@@ -5,8 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.ml.forest import DEFAULT_SETTINGS, ForestSettings
-from tabfit.ml.tuning import GRID_BINS, GRID_DEPTHS, mean_auc, settings_grid
+from tabfit.ml.forest import DEFAULT_SETTINGS, GRID_BINS, GRID_DEPTHS, ForestSettings, settings_grid
+from tabfit.ml.tuning import mean_auc
 from tabfit.operators.cleaning import DEFAULT_MAX_NULL_FRACTION, Cleaning
 from tabfit.operators.profile import null_profile
 from tabfit.operators.splits import DEFAULT_TRAIN_FRACTION

@@ -28,7 +28,8 @@ def surname(full_name: Column) -> Column:
 
 def raw_title(full_name: Column) -> Column:
     """The title as written, without spaces; null for a name that has no comma."""
-    return token(token(remove_spaces(full_name), ",", 1), r"\.", 0)
+    second_piece = F.substring_index(F.substring_index(full_name, ",", 2), ",", -1)
+    return F.when(full_name.contains(","), remove_spaces(F.substring_index(second_piece, ".", 1)))
 
 
 def title_group(title: Column) -> Column:

@@ -1,6 +1,6 @@
 """From a table's columns to a feature vector: index the categories, scale, assemble."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.columns import as_number, column, literal_array
+from tabfit.operators.binning import Edges, with_bin
 from tabfit.operators.indexing import CategoryIndex
 from tabfit.operators.scaling import MIDPOINT, Ranges
 from tabfit.operators.schema import ColumnRoles, require_columns
@@ -23,18 +24,36 @@ class FeatureEncoder:
     roles: ColumnRoles
     categories: CategoryIndex
     ranges: Ranges | None
+    edges: Edges = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: DataFrame, roles: ColumnRoles, scale: bool = True) -> "FeatureEncoder":
-        """Learn the category indexes and, if the features are to be scaled, their ranges."""
-        categories = CategoryIndex.fit(rows, roles.categorical)
+    def fit(
+        cls, rows: DataFrame, roles: ColumnRoles, scale: bool = True, weight: str | None = None
+    ) -> "FeatureEncoder":
+        """Learn the category indexes and, if the features are to be scaled, their ranges.
+
+        ``weight`` names a column that says how many rows each row stands for.
+        """
+        categories = CategoryIndex.fit(rows, roles.categorical, weight)
         return cls(roles, categories, _source_ranges(rows, roles, categories) if scale else None)
 
+    def binned(self, edges: Edges) -> "FeatureEncoder":
+        """An encoder that gives, for the numbers with ``edges``, their bin scaled from 0 to 1."""
+        return replace(self, edges=edges)
+
     @property
     def slots(self) -> list[str]:
         """The names of the columns that :meth:`encode` adds, in vector order."""
         return list(_slot_names(self.roles).values())
 
+    @cached_property
+    def vector(self) -> Column:
+        """The MLlib vector made of the columns that :meth:`encode` adds."""
+        attributes = [{"idx": i, "name": name} for i, name in enumerate(self.roles.features)]
+        metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
+        values = F.array(*map(column, self.slots)).cast("array<double>")
+        return array_to_vector(values).alias(FEATURES, metadata=metadata)
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add one double column per feature.
 
@@ -42,18 +61,15 @@ class FeatureEncoder:
         with an error that names its column.
         """
         require_columns(rows, self.roles.features)
-        return self.categories.apply(rows, _slot_names(self.roles)).withColumns(self._values)
-
-    def vector(self) -> Column:
-        """The vector made of the columns that :meth:`encode` adds."""
-        attributes = [{"idx": i, "name": name} for i, name in enumerate(self.roles.features)]
-        metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
-        values = F.array(*map(column, self.slots)).cast("array<double>")
-        return array_to_vector(values).alias(FEATURES, metadata=metadata)
+        slots = _slot_names(self.roles)
+        rows = self.categories.apply(rows, slots)
+        for name, edges in self.edges.items():
+            rows = with_bin(rows, as_number(name), edges, slots[name])
+        return rows.withColumns(self._values)
 
     def assemble(self, rows: DataFrame) -> DataFrame:
-        """Add the MLlib vector ``features``."""
-        return self.encode(rows).withColumn(FEATURES, self.vector()).drop(*self.slots)
+        """Add the vector ``features``."""
+        return self.encode(rows).withColumn(FEATURES, self.vector).drop(*self.slots)
 
     def unpack(self, assembled: DataFrame, key: str) -> DataFrame:
         """One row per ``key`` and vector ``slot``, with ``feature_name`` and ``feature_value``."""
@@ -67,7 +83,8 @@ class FeatureEncoder:
         """Write the encoder to a new folder."""
         self.categories.save(spark, f"{path}/categories")
         ranges = self.ranges and self.ranges.by_column
-        write_json(spark, f"{path}/encoder.json", {"roles": asdict(self.roles), "ranges": ranges})
+        saved = {"roles": asdict(self.roles), "ranges": ranges, "edges": self.edges}
+        write_json(spark, f"{path}/encoder.json", saved)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
@@ -78,16 +95,19 @@ class FeatureEncoder:
             ColumnRoles(roles["label"], tuple(roles["categorical"]), tuple(roles["numeric"])),
             CategoryIndex.load(spark, f"{path}/categories"),
             None if ranges is None else Ranges(ranges),
+            saved["edges"],
         )
 
     @cached_property
     def _values(self) -> dict[str, Column]:
         sources = _slot_sources(self.roles)
         slots = _slot_names(self.roles)
-        return {slot: self._value(name, sources[name]) for name, slot in slots.items()}
+        return {slot: self._value(name, slot, sources[name]) for name, slot in slots.items()}
 
-    def _value(self, feature: str, source: str) -> Column:
-        if self.ranges is None:
+    def _value(self, feature: str, slot: str, source: str) -> Column:
+        if feature in self.edges:
+            value = column(slot) / len(self.edges[feature])
+        elif self.ranges is None:
             value = as_number(source)
         elif source in self.ranges.by_column:
             value = self.ranges.scaled(source)

@@ -1,5 +1,6 @@
 """The two-class random forest: fitting it, scoring with it and keeping it."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -7,10 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.columns import column
 from tabfit.functions.hashing import DEFAULT_SEED
-from tabfit.ml.cells import LABEL, VECTOR, WEIGHT, CellLayout, Cells
 from tabfit.ml.features import FeatureEncoder
+from tabfit.ml.training_set import LABEL, VECTOR, WEIGHT, TrainingSet
 from tabfit.operators.indexing import LabelIndex
 from tabfit.operators.schema import ColumnRoles
 from tabfit.sources.files import read_json, write_json
@@ -30,6 +30,22 @@ class ForestSettings:
 
 DEFAULT_SETTINGS = ForestSettings()
 
+# The numbers of bins and the depths that are tried by default.
+GRID_BINS = (25, 50, 75)
+GRID_DEPTHS = (4, 6, 8)
+
+
+def settings_grid(
+    bins: Sequence[int] = GRID_BINS,
+    depths: Sequence[int] = GRID_DEPTHS,
+    num_trees: int = DEFAULT_SETTINGS.num_trees,
+) -> tuple[ForestSettings, ...]:
+    """Every combination of a number of bins and a depth."""
+    return tuple(ForestSettings(size, depth, num_trees) for size in bins for depth in depths)
+
+
+DEFAULT_GRID = settings_grid()
+
 
 class _ForestModel(RandomForestClassificationModel):
     """Wraps its trees only on request. PySpark does so after every fit, at a second per forest."""
@@ -45,9 +61,9 @@ class _Forest(RandomForestClassifier):
 
 
 def grow_forest(
-    cells: Cells, settings: ForestSettings, seed: int = DEFAULT_SEED
+    cells: DataFrame, settings: ForestSettings, seed: int = DEFAULT_SEED
 ) -> RandomForestClassificationModel:
-    """Fit MLlib's forest to the training cells."""
+    """Fit MLlib's forest to the result of :meth:`TrainingSet.cells`."""
     estimator = _Forest(
         featuresCol=VECTOR,
         labelCol=LABEL,
@@ -63,19 +79,15 @@ def grow_forest(
         # Remembering each cell's node halves the time, as no level walks the trees from the root.
         cacheNodeIds=True,
     )
-    return estimator.fit(cells.training)
-
-
-def labelled_rows(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
-    """The rows that a model can learn from."""
-    return rows.where(column(roles.label).isNotNull())
+    return estimator.fit(cells)
 
 
 @dataclass(frozen=True)
 class Classifier:
     """A fitted forest with all it needs to score rows: indexes, ranges, bins and labels."""
 
-    layout: CellLayout
+    encoder: FeatureEncoder
+    label_index: LabelIndex
     settings: ForestSettings
     forest: RandomForestClassificationModel
 
@@ -87,19 +99,16 @@ class Classifier:
         settings: ForestSettings = DEFAULT_SETTINGS,
         seed: int = DEFAULT_SEED,
     ) -> "Classifier":
-        """Learn from all labelled ``rows``, which must hold exactly two classes.
-
-        The rows are read several times, so pin them first if they are costly to compute.
-        """
-        rows = labelled_rows(rows, roles)
-        labels = LabelIndex.fit_two_classes(rows, roles.label)
-        layout = CellLayout.fit(rows, roles, labels, [settings.max_bins])[settings.max_bins]
-        return cls(layout, settings, grow_forest(Cells.count(layout, rows), settings, seed))
+        """Learn from all labelled ``rows``, which must hold exactly two classes."""
+        training = TrainingSet(rows, roles, [settings.max_bins])
+        encoder = training.encoders()[settings.max_bins]
+        forest = grow_forest(training.cells(encoder), settings, seed)
+        return cls(encoder, training.labels, settings, forest)
 
     @property
     def labels(self) -> tuple[str, ...]:
         """The two labels as text. Class index 0 is the one that was commoner in training."""
-        return self.layout.labels.labels
+        return self.label_index.labels
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the forest's verdict to each row. A label column, if any, is not looked at.
@@ -108,9 +117,8 @@ class Classifier:
         ``probability_0`` and ``probability_1`` their shares. ``prediction`` is the index with
         more votes, 0 on a tie, and ``predicted_label`` that index's label.
         """
-        encoder = self.layout.encoder
-        voted = self.forest.transform(self.layout.place(rows).withColumn(VECTOR, encoder.vector()))
-        voted = voted.withColumn(VOTES, vector_to_array(VOTES))
+        encoded = self.encoder.encode(rows).withColumn(VECTOR, self.encoder.vector)
+        voted = self.forest.transform(encoded).withColumn(VOTES, vector_to_array(VOTES))
 
         votes = F.col(VOTES)[0], F.col(VOTES)[1]
         prediction = (votes[1] > votes[0]).cast("int")
@@ -120,9 +128,9 @@ class Classifier:
             "probability_0": votes[0] / (votes[0] + votes[1]),
             "probability_1": votes[1] / (votes[0] + votes[1]),
             "prediction": prediction,
-            "predicted_label": self.layout.labels.decode(prediction),
+            "predicted_label": self.label_index.decode(prediction),
         }
-        return voted.withColumns(verdict).drop(VOTES, LEAVES, VECTOR, *encoder.slots)
+        return voted.withColumns(verdict).drop(VOTES, LEAVES, VECTOR, *self.encoder.slots)
 
     def probability_of(self, label: str | None = None) -> Column:
         """The column of :meth:`score` that holds the chance of ``label``.
@@ -137,20 +145,22 @@ class Classifier:
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in Gini impurity, in slot order."""
         shares = self.forest.featureImportances.toArray().tolist()
-        return dict(zip(self.layout.encoder.roles.features, shares, strict=True))
+        return dict(zip(self.encoder.roles.features, shares, strict=True))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to a new folder."""
-        self.layout.encoder.save(spark, f"{path}/encoder")
+        self.encoder.save(spark, f"{path}/encoder")
         self.forest.save(f"{path}/forest")
-        saved = {"labels": self.labels, "edges": self.layout.edges, **asdict(self.settings)}
+        saved = {"labels": self.labels, "settings": asdict(self.settings)}
         write_json(spark, f"{path}/classifier.json", saved)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         """Read what :meth:`save` wrote."""
         saved = read_json(spark, f"{path}/classifier.json")
-        encoder = FeatureEncoder.load(spark, f"{path}/encoder")
-        layout = CellLayout(encoder, LabelIndex(tuple(saved.pop("labels"))), saved.pop("edges"))
-        forest = RandomForestClassificationModel.load(f"{path}/forest")
-        return cls(layout, ForestSettings(**saved), forest)
+        return cls(
+            FeatureEncoder.load(spark, f"{path}/encoder"),
+            LabelIndex(tuple(saved["labels"])),
+            ForestSettings(**saved["settings"]),
+            RandomForestClassificationModel.load(f"{path}/forest"),
+        )

@@ -1,0 +1,146 @@
+"""Condensing labelled rows into the weighted cells that forests are grown on.
+
+A tree only ever asks which bin a value falls in, so rows that agree in every bin and in their
+label are the same to it. One aggregate counts them. Indexes, ranges and the many passes of every
+forest then go over the occupied cells instead of the rows, and no row is left out. For a table
+with few features the number of cells soon stops growing, and with it the cost of a whole search.
+"""
+
+import math
+from collections import Counter
+from collections.abc import Collection, Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabfit.functions.columns import as_number, column
+from tabfit.ml.features import FeatureEncoder
+from tabfit.operators.binning import Edges, fit_edges, with_bin
+from tabfit.operators.indexing import LabelIndex
+from tabfit.operators.schema import ColumnRoles
+from tabfit.operators.splits import FOLD
+from tabfit.sources.workspace import pin
+
+VECTOR = "_vector"
+LABEL = "_label"
+WEIGHT = "_weight"
+
+# A bootstrap sample takes or leaves a cell whole, so cells are split until none holds more than
+# this share of the rows. In a table with fewer rows than its inverse, each row is its own cell.
+MAX_CELL_SHARE = 1e-4
+
+# Every task sends statistics for every tree node, so tasks must not be too small.
+MIN_CELLS_PER_TASK = 1_500
+MAX_CELLS_PER_TASK = 100_000
+
+_PART = "_part"
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+def labelled_rows(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """The rows that a model can learn from."""
+    return rows.where(column(roles.label).isNotNull())
+
+
+class TrainingSet:
+    """The labelled rows, condensed as far as forests with any of ``bin_counts`` bins allow.
+
+    They must hold exactly two classes. If ``folds`` is given, the rows have a ``fold`` column and
+    any one fold can be held out: it then affects no bin edge, index, range or tree. The rows are
+    read three times, of which two read only the numeric columns.
+    """
+
+    def __init__(
+        self, rows: DataFrame, roles: ColumnRoles, bin_counts: Collection[int], folds: int = 0
+    ):
+        if not roles.features:
+            raise ValueError("no column is left to learn from")
+        rows = labelled_rows(rows, roles).withColumn(_PART, F.col(FOLD) if folds else F.lit(0))
+        training_parts = {None: F.lit(True)} | {fold: F.col(_PART) != fold for fold in range(folds)}
+
+        self.roles = roles
+        self._edges = fit_edges(rows, roles.numeric, bin_counts, training_parts)
+        self._counts = pin(_condense(rows, roles, self._edges.values()))
+        self.labels = LabelIndex.fit_two_classes(self._counts, roles.label, WEIGHT)
+
+        self._cells, self._rows, self._classes = Counter(), Counter(), Counter()
+        by_class = self._counts.groupBy(_PART, column(roles.label)).agg(F.count("*"), F.sum(WEIGHT))
+        for part, _, cell_count, row_count in by_class.collect():
+            self._cells[part] += cell_count
+            self._rows[part] += row_count
+            self._classes[part] += 1
+
+    def fold_size(self, fold: int) -> int:
+        """How many rows a fold has."""
+        return self._rows[fold]
+
+    def encoders(self, held_out: int | None = None) -> dict[int, FeatureEncoder]:
+        """The encoder for each number of bins, learned without the fold ``held_out``."""
+        encoder = FeatureEncoder.fit(self._without(held_out), self.roles, weight=WEIGHT)
+        return {
+            bins: encoder.binned(edges)
+            for (part, bins), edges in self._edges.items()
+            if part == held_out
+        }
+
+    def cells(self, encoder: FeatureEncoder, held_out: int | None = None, fits: int = 1) -> DataFrame:
+        """What a forest is grown on: a vector, a label index and a weight per cell, pinned.
+
+        ``fits`` is how many forests will be sharing the cluster while these cells are in use.
+        """
+        key = [*encoder.slots, LABEL]
+        cores = math.ceil(self._counts.sparkSession.sparkContext.defaultParallelism / fits)
+        tasks = _task_count(self._cells.total() - self._cells[held_out], cores)
+        encoded = self._encode(encoder, self._without(held_out)).repartition(tasks, *key)
+        # MLlib draws its samples by position, so a fixed order makes the forest repeatable.
+        cells = encoded.groupBy(*key).agg(F.sum(WEIGHT).alias(WEIGHT)).sortWithinPartitions(*key)
+
+        row_count = self._rows.total() - self._rows[held_out]
+        pieces = F.ceil(F.col(WEIGHT) / max(1, math.floor(row_count * MAX_CELL_SHARE)))
+        weights = F.explode(F.array_repeat(F.col(WEIGHT) / pieces, pieces.cast("int")))
+        return pin(_for_mllib(encoder, cells.withColumn(WEIGHT, weights)))
+
+    def fold_cells(self, encoder: FeatureEncoder, fold: int) -> DataFrame | None:
+        """A fold's cells to measure a forest on; ``None`` unless the fold has both classes."""
+        if self._classes[fold] < 2:
+            return None
+        return _for_mllib(encoder, self._encode(encoder, self._counts.where(F.col(_PART) == fold)))
+
+    def other_cells(self, encoder: FeatureEncoder, rows: DataFrame) -> DataFrame:
+        """The rows of another table that have one of the two labels, each as a cell."""
+        encoded = self._encode(encoder, rows.withColumn(WEIGHT, F.lit(1)))
+        return _for_mllib(encoder, encoded.where(F.col(LABEL).isNotNull()))
+
+    def _without(self, fold: int | None) -> DataFrame:
+        if self._rows[fold] == self._rows.total():
+            raise ValueError(f"all labelled rows are in fold {fold}, leaving none to learn from")
+        return self._counts if fold is None else self._counts.where(F.col(_PART) != fold)
+
+    def _encode(self, encoder: FeatureEncoder, rows: DataFrame) -> DataFrame:
+        return encoder.encode(rows).withColumn(LABEL, self.labels.encode(column(self.roles.label)))
+
+
+def _condense(rows: DataFrame, roles: ColumnRoles, edge_sets: Iterable[Edges]) -> DataFrame:
+    """One weighted row for all rows that none of the sets of edges tells apart.
+
+    Where their numbers differ, the smallest stands for all: it lies in the same bins.
+    """
+    edge_sets = list(edge_sets)
+    binned = [name for name in roles.numeric if all(name in edges for edges in edge_sets)]
+    key = [_PART, roles.label, *(name for name in roles.features if name not in binned)]
+    for position, name in enumerate(binned):
+        key.append(f"_bin_{position}")
+        finest = sorted({edge for edges in edge_sets for edge in edges[name]})
+        rows = with_bin(rows, as_number(name), finest, key[-1])
+    smallest = [F.min(column(name)).alias(name) for name in binned]
+    return rows.groupBy(*map(column, key)).agg(F.count("*").alias(WEIGHT), *smallest)
+
+
+def _for_mllib(encoder: FeatureEncoder, encoded: DataFrame) -> DataFrame:
+    label = F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES)
+    return encoded.select(encoder.vector.alias(VECTOR), label, WEIGHT)
+
+
+def _task_count(cell_count: int, cores: int) -> int:
+    worthwhile = min(cores, cell_count // MIN_CELLS_PER_TASK)
+    return max(1, worthwhile, math.ceil(cell_count / MAX_CELLS_PER_TASK))

@@ -31,15 +31,21 @@ def column_values(table: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return table.unpivot(kept, texts, "column_name", "column_value")
 
 
-def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``row_count`` per ``column_name`` and ``column_value``; nulls form a group of their own."""
-    cells = column_values(table, columns)
-    return cells.groupBy("column_name", "column_value").agg(F.count("*").alias("row_count"))
+def value_counts(table: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """``row_count`` per ``column_name`` and ``column_value``; nulls form a group of their own.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    cells = column_values(table, columns, keep=[weight] if weight else [])
+    row_count = F.sum(column(weight)) if weight else F.count("*")
+    return cells.groupBy("column_name", "column_value").agg(row_count.alias("row_count"))
 
 
-def category_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def category_counts(
+    table: DataFrame, columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """``row_count`` per ``column_name`` and ``category``, which is any value but null."""
-    counts = value_counts(table, columns).withColumnRenamed("column_value", "category")
+    counts = value_counts(table, columns, weight).withColumnRenamed("column_value", "category")
     return counts.where(F.col("category").isNotNull())
 
 

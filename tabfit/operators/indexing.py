@@ -41,11 +41,13 @@ class CategoryIndex:
     large: DataFrame | None
 
     @classmethod
-    def fit(cls, table: DataFrame, columns: Sequence[str]) -> "CategoryIndex":
-        """Learn the categories of all ``columns`` from one scan."""
+    def fit(
+        cls, table: DataFrame, columns: Sequence[str], weight: str | None = None
+    ) -> "CategoryIndex":
+        """Learn the categories of all ``columns`` from one scan of rows, or of weighted rows."""
         if not columns:
             return cls({}, {}, None)
-        counts = pin(category_counts(table, columns))
+        counts = pin(category_counts(table, columns, weight))
         measured = counts.groupBy("column_name").agg(
             F.count("*"), F.sum(F.octet_length("category"))
         )
@@ -106,17 +108,19 @@ class LabelIndex:
     labels: tuple[str, ...]
 
     @classmethod
-    def fit(cls, table: DataFrame, label: str) -> "LabelIndex":
+    def fit(cls, table: DataFrame, label: str, weight: str | None = None) -> "LabelIndex":
         """Learn the classes from the rows whose ``label`` is not null."""
-        classes = category_counts(table, [label]).take(MAX_CLASSES + 1)
+        classes = category_counts(table, [label], weight).take(MAX_CLASSES + 1)
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"{label!r} has over {MAX_CLASSES} values, so it is no class label")
         return cls(tuple(entry.category for entry in sorted(classes, key=_index_order)))
 
     @classmethod
-    def fit_two_classes(cls, table: DataFrame, label: str) -> "LabelIndex":
+    def fit_two_classes(
+        cls, table: DataFrame, label: str, weight: str | None = None
+    ) -> "LabelIndex":
         """Like :meth:`fit`, but raise ``ValueError`` unless there are exactly two classes."""
-        index = cls.fit(table, label)
+        index = cls.fit(table, label, weight)
         if len(index.labels) != 2:
             raise ValueError(f"{label!r} must have exactly two classes, not {len(index.labels)}")
         return index

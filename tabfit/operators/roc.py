@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions.columns import column
-from tabfit.operators.binning import quantile_edges, replace_with_bin
+from tabfit.operators.binning import quantile_edges, with_bin
 from tabfit.operators.frequencies import column_names
 from tabfit.operators.ordering import running_sums
 from tabfit.operators.profile import usable_number
@@ -73,7 +73,7 @@ def binned_auc_by_column(
         slots, [step / stretches for step in range(1, stretches)], 0.1 / bins
     )
     for slot, values in zip(slots, quantiles, strict=True):
-        scored = replace_with_bin(scored, slot, quantile_edges(values, isolate_all=True))
+        scored = with_bin(scored, F.col(slot), quantile_edges(values, isolate_all=True), slot)
 
     by = ["score_column"]
     counts = _score_counts(_score_cells(scored, scores), "score", F.col("positive"), by)

@@ -9,7 +9,7 @@ from tabfit.plans.preparation import PreparedPair, model_roles, model_table
 from tabfit.plans.survival import SurvivalModel
 from tabfit.sources.literals import small_table
 from tabfit.sources.tables import read_table
-from tabfit.sources.workspace import new_folder, pin
+from tabfit.sources.workspace import new_folder
 
 
 def score_labelled_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def score_labelled_test(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "passengers_train"),
         read_table(spark, data_dir, "passengers_later"),
     )
-    classifier = Classifier.fit(pin(prepared.train), prepared.roles)
+    classifier = Classifier.fit(prepared.train, prepared.roles)
     return classifier.score(prepared.test).select(
         "passenger_id",
         F.col("label").alias("survived"),
@@ -64,7 +64,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled training row's chance of survival according to a forest that never saw it."""
     prepared = model_table(read_table(spark, data_dir, "passengers_train"))
-    validation = CrossValidation(prepared, model_roles(prepared), key="passenger_id")
+    roles = model_roles(prepared)
+    validation = CrossValidation(prepared, roles, [DEFAULT_SETTINGS], key="passenger_id")
     return validation.out_of_fold_scores(DEFAULT_SETTINGS).select(
         "passenger_id", F.col("label").alias("survived"), "fold", "probability"
     )

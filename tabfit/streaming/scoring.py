@@ -14,7 +14,7 @@ from tabfit.plans.preparation import OUTCOME, PASSENGER_ID
 from tabfit.plans.survival import SurvivalModel
 from tabfit.sources.files import Journal
 from tabfit.sources.stored import KeyedTable
-from tabfit.sources.workspace import pin
+from tabfit.sources.workspace import pin_as_parquet
 from tabfit.streaming.ingest import passenger_table
 from tabfit.streaming.runtime import MESSAGE_ID, MESSAGE_ORDER, StreamConfig, for_each_batch
 
@@ -87,7 +87,8 @@ def retrain_on_reports(
     def retrain(batch: DataFrame) -> None:
         if not batch.isEmpty():
             deciding.upsert(batch)
-            registry.publish(SurvivalModel.fit(pin(relabel(train, deciding.read())), settings))
+            relabelled = pin_as_parquet(relabel(train, deciding.read()))
+            registry.publish(SurvivalModel.fit(relabelled, settings))
 
     return for_each_batch(reports.where(F.col(OUTCOME).isNotNull()), retrain, config)
 

@@ -7,10 +7,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tabfit.ml.cells import MAX_CELL_SHARE, WEIGHT, CellLayout, Cells
 from tabfit.ml.forest import Classifier, ForestSettings, grow_forest
+from tabfit.ml.training_set import MAX_CELL_SHARE, WEIGHT, TrainingSet
 from tabfit.ml.validation import held_out_aucs
-from tabfit.operators.indexing import LabelIndex
 from tabfit.operators.schema import ColumnRoles
 from tabfit.plans.preparation import PreparedPair
 from tabfit.sources.tables import read_table
@@ -36,10 +35,6 @@ def classifier(rows, roles):
     return Classifier.fit(rows.where("id >= 1000"), roles, SMALL)
 
 
-def layout_of(rows, roles, bins):
-    return CellLayout.fit(rows, roles, LabelIndex.fit(rows, roles.label), [bins])[bins]
-
-
 def auc_of(classifier, rows, label, positive):
     scored = classifier.score(rows.where(F.col(label).isNotNull()))
     pairs = rows_of(scored.select(classifier.probability_of(), F.col(label) == positive))
@@ -81,7 +76,7 @@ def test_importances_are_named_and_zero_for_what_cannot_help(classifier):
 def test_a_saved_classifier_scores_alike_even_with_a_large_vocabulary(spark, rows, tmp_path):
     rows = rows.withColumn("town.name", (F.col("id") % 1500).cast("string"))
     original = Classifier.fit(rows, ColumnRoles.of(rows, "answer", ["id"]), SMALL)
-    assert original.layout.encoder.categories.large is not None
+    assert original.encoder.categories.large is not None
 
     original.save(spark, str(tmp_path))
     loaded = Classifier.load(spark, str(tmp_path))
@@ -99,7 +94,8 @@ def test_cells_weigh_as_much_as_their_rows_and_copies_are_split(spark, roles):
         "size", F.when(F.col("id") % 3 == 0, 0.5).otherwise(F.col("size"))
     )
     labelled = many.where("answer IS NOT NULL").count()
-    cells = Cells.count(layout_of(many, roles, 16), many).training
+    training = TrainingSet(many, roles, [16])
+    cells = training.cells(training.encoders()[16])
     count, total, heaviest = cells.agg(F.count("*"), F.sum(WEIGHT), F.max(WEIGHT)).first()
     assert total == pytest.approx(labelled)
     assert heaviest <= labelled * MAX_CELL_SHARE
@@ -112,7 +108,7 @@ def test_a_forest_on_cells_is_as_good_as_one_on_rows(spark):
     training, held_out = pin(prepared.train.repartition(8)), prepared.test.where("label IS NOT NULL")
     on_cells = Classifier.fit(training, prepared.roles, ForestSettings(25, 6, 20))
 
-    encoder = on_cells.layout.encoder
+    encoder = on_cells.encoder
     on_rows = RandomForestClassifier(maxBins=25, maxDepth=6, numTrees=20, seed=1).fit(
         encoder.assemble(training)
     )
@@ -121,15 +117,31 @@ def test_a_forest_on_cells_is_as_good_as_one_on_rows(spark):
 
 
 def test_a_deep_forest_cut_short_equals_the_shallow_forest(rows, roles):
-    is_held_out = F.col("id") < 1000
-    layout = layout_of(rows.where(~is_held_out), roles, SMALL.max_bins)
-    cells = Cells.count(layout, rows, is_held_out)
-    cut = held_out_aucs(grow_forest(cells, replace(SMALL, max_depth=7)), cells, [1, 3, 5, 7])
+    training, held_out = TrainingSet(rows.where("id >= 1000"), roles, [16]), rows.where("id < 1000")
+    encoder = training.encoders()[16]
+    cells = training.cells(encoder)
+    deep = grow_forest(cells, replace(SMALL, max_depth=7))
+    cut = held_out_aucs(deep, training.other_cells(encoder, held_out), [1, 3, 5, 7])
 
     for depth, auc in cut.items():
         settings = replace(SMALL, max_depth=depth)
-        shallow = Classifier(layout, settings, grow_forest(cells, settings))
-        assert auc == pytest.approx(auc_of(shallow, rows.where(is_held_out), "answer", "yes"))
+        shallow = Classifier(encoder, training.labels, settings, grow_forest(cells, settings))
+        assert auc == pytest.approx(auc_of(shallow, held_out, "answer", "yes"))
+
+
+def test_holding_out_a_fold_equals_never_having_seen_it(rows, roles, classifier):
+    outlying = rows.withColumns(
+        {
+            "fold": (F.col("id") >= 1000).cast("int"),
+            "size": F.when(F.col("id") < 1000, F.col("size") * 50).otherwise(F.col("size")),
+            "colour": F.when(F.col("id") < 1000, "blue").otherwise(F.col("colour")),
+        }
+    )
+    training = TrainingSet(outlying, roles, [5, 16], folds=2)
+    encoder = training.encoders(held_out=0)[16]
+    forest = grow_forest(training.cells(encoder, held_out=0), SMALL)
+    without_fold = Classifier(encoder, training.labels, SMALL, forest)
+    assert_rows(without_fold.score(rows), rows_of(classifier.score(rows)))
 
 
 def test_there_must_be_something_to_learn_from(rows):

@@ -60,7 +60,7 @@ def test_odd_rows_pass_through_files_and_all_get_a_prediction(spark, odd_tables,
     run = train_and_predict(spark, str(tmp_path), grid=[SMALL], dialect=EXPORTED)
     predicted = run.predictions.where("survived IN ('0', '1')").select("passenger_id")
     assert_rows(predicted, rows_of(test.select("passenger_id")))
-    assert {"age", "fare"} <= set(run.classifier.layout.encoder.roles.numeric)
+    assert {"age", "fare"} <= set(run.classifier.encoder.roles.numeric)
 
 
 def test_without_a_test_table_some_labelled_rows_are_held_out(train):

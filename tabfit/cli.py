@@ -1,6 +1,7 @@
 """The command line: ``python -m tabfit --help``."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,15 @@ from tabfit.ml.tuning import mean_auc
 from tabfit.operators.cleaning import DEFAULT_MAX_NULL_FRACTION, Cleaning
 from tabfit.operators.profile import null_profile
 from tabfit.operators.splits import DEFAULT_TRAIN_FRACTION
-from tabfit.plans.survival import PREDICTION_FILE, SurvivalModel, train_and_predict
+from tabfit.plans.survival import PREDICTION_FILE, TITANIC_HEADERS, SurvivalModel, train_and_predict
 from tabfit.sources.csv import EXPORTED, RAW, read_csv, write_csv
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the current Spark session, or in a new one."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tabfit").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("tabfit").config("spark.ui.enabled", args.ui)
     args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
 
@@ -40,11 +43,11 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = ForestSettings(args.bins, args.depth, args.trees)
-    SurvivalModel.fit(_input(spark, args), settings).save(spark, args.model)
+    SurvivalModel.fit(_passengers(spark, args), settings).save(spark, args.model)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    scored = SurvivalModel.load(spark, args.model).score(_input(spark, args))
+    scored = SurvivalModel.load(spark, args.model).score(_passengers(spark, args))
     write_csv(scored, args.output, single_file=not args.many_files)
 
 
@@ -55,7 +58,9 @@ def _nulls(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     table = _input(spark, args)
-    cleaning = Cleaning.fit(table, args.max_null_fraction, args.exempt, args.untouched)
+    cleaning = Cleaning.fit(
+        table, args.max_null_fraction, args.exempt, args.untouched, for_later_rows=False
+    )
     write_csv(cleaning.apply(table), args.output, single_file=not args.many_files)
     print(f"Dropped as sparse: {', '.join(cleaning.dropped) or 'nothing'}")
 
@@ -64,6 +69,10 @@ def _input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_csv(spark, args.csv, args.schema, args.dialect)
 
 
+def _passengers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _input(spark, args).withColumnsRenamed(TITANIC_HEADERS)
+
+
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--schema", help="column names and types as DDL; inferred by default")

@@ -2,14 +2,12 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 
-@lru_cache(maxsize=4096)
 def column(name: str) -> Column:
     """The column called exactly ``name``, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -23,7 +21,6 @@ def without_nan(field: StructField) -> Column:
     return value
 
 
-@lru_cache(maxsize=4096)
 def as_number(name: str) -> Column:
     """A numeric or boolean column as a double, with NaN turned into null."""
     return F.nanvl(column(name).cast("double"), F.lit(None))

@@ -1,12 +1,11 @@
-"""Scoring with one forest as if it had been grown to smaller depths.
+"""Measuring one forest as if it had been grown to each of several depths.
 
 Trees grow from the root, so a shallow forest is the top of the deep one with the same seed. One
 fit therefore answers for every depth in a grid: depths 4, 6 and 8 cost 8 passes instead of 18.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Collection
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -15,31 +14,31 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.columns import literal_array
 from tabfit.ml.forest import LEAVES, VOTES
+from tabfit.ml.training_set import LABEL, WEIGHT
+from tabfit.operators.roc import probability_aucs
 from tabfit.sources.workspace import new_folder
 
+# By node id: the node's share of class index 1 and its children's ids, negative for a leaf.
+_Tree = dict[int, tuple[float, int, int]]
 
-class _Node(NamedTuple):
-    """A node's share of class index 1, and its children's ids, which are negative for a leaf."""
 
-    vote: float
-    left: int
-    right: int
-
-
-def votes_by_depth(
-    forest: RandomForestClassificationModel, cells: DataFrame, names: Mapping[int, str]
-) -> DataFrame:
-    """Add, as ``names[depth]``, the votes for class index 1 of the forest cut at that depth."""
+def held_out_aucs(
+    forest: RandomForestClassificationModel, cells: DataFrame, depths: Collection[int]
+) -> dict[int, float | None]:
+    """The area under ROC on weighted cells, for the forest cut at each of ``depths``."""
     voted = forest.transform(cells).withColumn(LEAVES, vector_to_array(LEAVES))
-    votes = dict.fromkeys(names.values(), vector_to_array(VOTES)[1])
-    if smaller := [depth for depth in names if depth < forest.getMaxDepth()]:
+    votes = dict.fromkeys(depths, vector_to_array(VOTES)[1])
+    if smaller := [depth for depth in depths if depth < forest.getMaxDepth()]:
         trees = _read_trees(cells.sparkSession, forest)
-        votes |= {names[depth]: _votes_at(trees, depth) for depth in smaller}
-    return voted.withColumns(votes)
+        votes |= {depth: _votes_at(trees, depth) for depth in smaller}
+
+    chances = {str(depth): total / forest.getNumTrees for depth, total in votes.items()}
+    areas = probability_aucs(voted, chances, F.col(LABEL) == 1, F.col(WEIGHT)).collect()
+    return dict.fromkeys(depths) | {int(area.score_column): area.auc for area in areas}
 
 
-def _read_trees(spark: SparkSession, forest: RandomForestClassificationModel) -> list[dict]:
-    """Each tree's nodes by id. Their number is bounded by the settings, not by the data.
+def _read_trees(spark: SparkSession, forest: RandomForestClassificationModel) -> list[_Tree]:
+    """All nodes of the forest. Their number is bounded by its settings, not by the data.
 
     PySpark shows the class counts of inner nodes only in a saved model.
     """
@@ -50,22 +49,23 @@ def _read_trees(spark: SparkSession, forest: RandomForestClassificationModel) ->
     nodes = saved.selectExpr("treeID", "id", f"zeroifnull({vote})", "leftChild", "rightChild")
     trees = defaultdict(dict)
     for tree_id, node_id, *node in zip(*nodes.toArrow().to_pydict().values(), strict=True):
-        trees[tree_id][node_id] = _Node(*node)
+        trees[tree_id][node_id] = tuple(node)
     return [trees[tree_id] for tree_id in sorted(trees)]
 
 
-def _votes_at(trees: list[dict[int, _Node]], depth: int) -> Column:
+def _votes_at(trees: list[_Tree], depth: int) -> Column:
+    """The votes for class index 1 at a smaller depth, from the leaves that a row ends in."""
     by_leaf = literal_array([_leaf_votes(tree, 0, depth) for tree in trees], "array<double>")
     per_tree = F.zip_with(by_leaf, LEAVES, lambda votes, leaf: votes[leaf.cast("int")])
     return F.aggregate(per_tree, F.lit(0.0), lambda total, vote: total + vote)
 
 
-def _leaf_votes(tree: dict[int, _Node], node_id: int, levels: int) -> list[float]:
+def _leaf_votes(tree: _Tree, node_id: int, levels: int) -> list[float]:
     """For each leaf under a node, from left to right, its vote if only ``levels`` splits count."""
-    node = tree[node_id]
-    if node.left < 0:
-        return [node.vote]
-    votes = _leaf_votes(tree, node.left, levels - 1) + _leaf_votes(tree, node.right, levels - 1)
+    own_vote, left, right = tree[node_id]
+    if left < 0:
+        return [own_vote]
+    votes = _leaf_votes(tree, left, levels - 1) + _leaf_votes(tree, right, levels - 1)
     # MLlib also removes any split whose outcomes all predict the same class.
     split_stays = levels > 0 and min(votes) <= 0.5 < max(votes)
-    return votes if split_stays else [node.vote] * len(votes)
+    return votes if split_stays else [own_vote] * len(votes)

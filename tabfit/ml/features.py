@@ -1,5 +1,6 @@
 """From a table's columns to a feature vector: index the categories, scale, assemble."""
 
+import math
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
@@ -46,20 +47,8 @@ class FeatureEncoder:
         """The names of the columns that :meth:`encode` adds, in vector order."""
         return list(_slot_names(self.roles).values())
 
-    @cached_property
-    def vector(self) -> Column:
-        """The MLlib vector made of the columns that :meth:`encode` adds."""
-        attributes = [{"idx": i, "name": name} for i, name in enumerate(self.roles.features)]
-        metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
-        values = F.array(*map(column, self.slots)).cast("array<double>")
-        return array_to_vector(values).alias(FEATURES, metadata=metadata)
-
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add one double column per feature.
-
-        Categories may be null or unseen. Numbers must have been filled: a gap fails the job
-        with an error that names its column.
-        """
+        """Add one double column per feature. Categories may be null or unseen."""
         require_columns(rows, self.roles.features)
         slots = _slot_names(self.roles)
         rows = self.categories.apply(rows, slots)
@@ -67,9 +56,25 @@ class FeatureEncoder:
             rows = with_bin(rows, as_number(name), edges, slots[name])
         return rows.withColumns(self._values)
 
-    def assemble(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``features``."""
-        return self.encode(rows).withColumn(FEATURES, self.vector).drop(*self.slots)
+    def pack(self, encoded: DataFrame, name: str = FEATURES) -> DataFrame:
+        """Replace the columns that :meth:`encode` added by one MLlib vector.
+
+        Numbers must have been filled: a gap fails the job with an error that names its column.
+        """
+        values = F.array(*map(column, self.slots)).cast("array<double>")
+        gap = F.array_position(column(name), math.nan).cast("int")
+        feature = F.element_at(literal_array(self.roles.features, "string"), gap)
+        error = F.raise_error(F.format_string("the feature '%s' is null or NaN", feature))
+        vector = F.when(gap > 0, error).otherwise(array_to_vector(column(name)))
+
+        attributes = [{"idx": i, "name": each} for i, each in enumerate(self.roles.features)]
+        metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
+        packed = encoded.withColumn(name, values).drop(*self.slots)
+        return packed.withColumn(name, vector.alias(name, metadata=metadata))
+
+    def assemble(self, rows: DataFrame, name: str = FEATURES) -> DataFrame:
+        """Add each row's feature vector."""
+        return self.pack(self.encode(rows), name)
 
     def unpack(self, assembled: DataFrame, key: str) -> DataFrame:
         """One row per ``key`` and vector ``slot``, with ``feature_name`` and ``feature_value``."""
@@ -114,7 +119,7 @@ class FeatureEncoder:
         else:
             # Training had no value at all, which tells a model as little as a constant does.
             return F.lit(MIDPOINT)
-        return F.coalesce(value, F.raise_error(F.lit(f"the feature {feature!r} is null or NaN")))
+        return F.coalesce(value, F.lit(math.nan))
 
 
 def _slot_names(roles: ColumnRoles) -> dict[str, str]:

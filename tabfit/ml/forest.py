@@ -117,8 +117,8 @@ class Classifier:
         ``probability_0`` and ``probability_1`` their shares. ``prediction`` is the index with
         more votes, 0 on a tie, and ``predicted_label`` that index's label.
         """
-        encoded = self.encoder.encode(rows).withColumn(VECTOR, self.encoder.vector)
-        voted = self.forest.transform(encoded).withColumn(VOTES, vector_to_array(VOTES))
+        voted = self.forest.transform(self.encoder.assemble(rows, VECTOR))
+        voted = voted.withColumn(VOTES, vector_to_array(VOTES))
 
         votes = F.col(VOTES)[0], F.col(VOTES)[1]
         prediction = (votes[1] > votes[0]).cast("int")
@@ -130,7 +130,7 @@ class Classifier:
             "prediction": prediction,
             "predicted_label": self.label_index.decode(prediction),
         }
-        return voted.withColumns(verdict).drop(VOTES, LEAVES, VECTOR, *self.encoder.slots)
+        return voted.withColumns(verdict).drop(VOTES, LEAVES, VECTOR)
 
     def probability_of(self, label: str | None = None) -> Column:
         """The column of :meth:`score` that holds the chance of ``label``.

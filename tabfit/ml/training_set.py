@@ -31,7 +31,7 @@ MAX_CELL_SHARE = 1e-4
 
 # Every task sends statistics for every tree node, so tasks must not be too small.
 MIN_CELLS_PER_TASK = 1_500
-MAX_CELLS_PER_TASK = 100_000
+MAX_CELLS_PER_TASK = 250_000
 
 _PART = "_part"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -63,12 +63,9 @@ class TrainingSet:
         self._counts = pin(_condense(rows, roles, self._edges.values()))
         self.labels = LabelIndex.fit_two_classes(self._counts, roles.label, WEIGHT)
 
-        self._cells, self._rows, self._classes = Counter(), Counter(), Counter()
-        by_class = self._counts.groupBy(_PART, column(roles.label)).agg(F.count("*"), F.sum(WEIGHT))
-        for part, _, cell_count, row_count in by_class.collect():
-            self._cells[part] += cell_count
-            self._rows[part] += row_count
-            self._classes[part] += 1
+        parts = self._counts.groupBy(_PART).agg(F.count("*"), F.sum(WEIGHT)).collect()
+        self._cells = Counter({part: cell_count for part, cell_count, _ in parts})
+        self._rows = Counter({part: row_count for part, _, row_count in parts})
 
     def fold_size(self, fold: int) -> int:
         """How many rows a fold has."""
@@ -83,28 +80,28 @@ class TrainingSet:
             if part == held_out
         }
 
-    def cells(self, encoder: FeatureEncoder, held_out: int | None = None, fits: int = 1) -> DataFrame:
+    def cells(
+        self, encoder: FeatureEncoder, held_out: int | None = None, fits: int = 1
+    ) -> DataFrame:
         """What a forest is grown on: a vector, a label index and a weight per cell, pinned.
 
         ``fits`` is how many forests will be sharing the cluster while these cells are in use.
         """
-        key = [*encoder.slots, LABEL]
-        cores = math.ceil(self._counts.sparkSession.sparkContext.defaultParallelism / fits)
-        tasks = _task_count(self._cells.total() - self._cells[held_out], cores)
-        encoded = self._encode(encoder, self._without(held_out)).repartition(tasks, *key)
+        tasks = self._task_count(self._cells.total() - self._cells[held_out], fits)
+        merged = self._merge(encoder, self._without(held_out), tasks)
         # MLlib draws its samples by position, so a fixed order makes the forest repeatable.
-        cells = encoded.groupBy(*key).agg(F.sum(WEIGHT).alias(WEIGHT)).sortWithinPartitions(*key)
+        cells = merged.sortWithinPartitions(*encoder.slots, LABEL)
 
         row_count = self._rows.total() - self._rows[held_out]
         pieces = F.ceil(F.col(WEIGHT) / max(1, math.floor(row_count * MAX_CELL_SHARE)))
         weights = F.explode(F.array_repeat(F.col(WEIGHT) / pieces, pieces.cast("int")))
         return pin(_for_mllib(encoder, cells.withColumn(WEIGHT, weights)))
 
-    def fold_cells(self, encoder: FeatureEncoder, fold: int) -> DataFrame | None:
-        """A fold's cells to measure a forest on; ``None`` unless the fold has both classes."""
-        if self._classes[fold] < 2:
-            return None
-        return _for_mllib(encoder, self._encode(encoder, self._counts.where(F.col(_PART) == fold)))
+    def fold_cells(self, encoder: FeatureEncoder, fold: int, fits: int = 1) -> DataFrame:
+        """A fold's cells, to measure a forest on."""
+        counts = self._counts.where(F.col(_PART) == fold)
+        tasks = self._task_count(self._cells[fold], fits)
+        return _for_mllib(encoder, self._merge(encoder, counts, tasks))
 
     def other_cells(self, encoder: FeatureEncoder, rows: DataFrame) -> DataFrame:
         """The rows of another table that have one of the two labels, each as a cell."""
@@ -119,6 +116,18 @@ class TrainingSet:
     def _encode(self, encoder: FeatureEncoder, rows: DataFrame) -> DataFrame:
         return encoder.encode(rows).withColumn(LABEL, self.labels.encode(column(self.roles.label)))
 
+    def _merge(self, encoder: FeatureEncoder, counts: DataFrame, tasks: int) -> DataFrame:
+        """Add up the counts that this encoder's bins no longer tell apart."""
+        key = [column(name) for name in (*encoder.slots, LABEL)]
+        encoded = self._encode(encoder, counts).repartition(tasks, *key)
+        return encoded.groupBy(*key).agg(F.sum(WEIGHT).alias(WEIGHT))
+
+    def _task_count(self, cell_count: int, fits: int) -> int:
+        # With at least two tasks each, forests that share few cores still load them evenly.
+        cores = max(2, self._counts.sparkSession.sparkContext.defaultParallelism // fits)
+        worthwhile = min(cores, cell_count // MIN_CELLS_PER_TASK)
+        return max(1, worthwhile, math.ceil(cell_count / MAX_CELLS_PER_TASK))
+
 
 def _condense(rows: DataFrame, roles: ColumnRoles, edge_sets: Iterable[Edges]) -> DataFrame:
     """One weighted row for all rows that none of the sets of edges tells apart.
@@ -138,9 +147,4 @@ def _condense(rows: DataFrame, roles: ColumnRoles, edge_sets: Iterable[Edges]) -
 
 def _for_mllib(encoder: FeatureEncoder, encoded: DataFrame) -> DataFrame:
     label = F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES)
-    return encoded.select(encoder.vector.alias(VECTOR), label, WEIGHT)
-
-
-def _task_count(cell_count: int, cores: int) -> int:
-    worthwhile = min(cores, cell_count // MIN_CELLS_PER_TASK)
-    return max(1, worthwhile, math.ceil(cell_count / MAX_CELLS_PER_TASK))
+    return encoder.pack(encoded, VECTOR).select(VECTOR, label, WEIGHT)

@@ -1,5 +1,6 @@
 """Dropping sparse columns, and the whole cleaning sequence: count nulls, drop, fill."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.columns import column
 from tabfit.operators.imputation import FillValues
+from tabfit.operators.schema import discrete_columns
 from tabfit.operators.splits import require_fraction
 
+log = logging.getLogger(__name__)
+
 DEFAULT_MAX_NULL_FRACTION = 0.05
 
 
@@ -67,15 +71,21 @@ class Cleaning:
         max_null_fraction: float = DEFAULT_MAX_NULL_FRACTION,
         exempt: Collection[str] = (),
         untouched: Collection[str] = (),
+        for_later_rows: bool = True,
     ) -> "Cleaning":
         """Count the nulls, choose the sparse columns and learn fill values for the rest.
 
         ``exempt`` columns are filled however sparse they are. ``untouched`` ones, such as ids and
-        the label, are neither dropped nor filled.
+        the label, are neither dropped nor filled. If only ``table`` itself is to be cleaned, turn
+        off ``for_later_rows``: that spares counting the values of columns that have no gap.
         """
         nulls = NullCounts.of(table)
         dropped = nulls.sparse(max_null_fraction, {*exempt, *untouched})
-        return cls(nulls, dropped, FillValues.fit(table, exclude={*dropped, *untouched}))
+        log.info("Nulls in %d rows: %s. Dropping %s", nulls.row_count, nulls.by_column, dropped)
+        unfilled = {*dropped, *untouched}
+        if not for_later_rows:
+            unfilled |= {name for name in discrete_columns(table) if not nulls.by_column[name]}
+        return cls(nulls, dropped, FillValues.fit(table, exclude=unfilled))
 
     @classmethod
     def from_dict(cls, saved: dict) -> "Cleaning":

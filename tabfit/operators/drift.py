@@ -20,7 +20,10 @@ def compare_profiles(train: DataFrame, test: DataFrame, exclude: Collection[str]
 
 def count_by_side(marked: DataFrame, by: Sequence[str]) -> DataFrame:
     """``train_count`` and ``test_count`` for each group of a stacked table."""
-    counts = [F.count_if(F.col(MARKER) == side).alias(f"{side}_count") for side in (TRAIN, TEST)]
+    # Not count_if, which keeps Spark from reusing the shuffle when the result is read twice.
+    counts = [
+        F.count(F.when(F.col(MARKER) == side, 1)).alias(f"{side}_count") for side in (TRAIN, TEST)
+    ]
     return marked.groupBy(*map(column, by)).agg(*counts)
 
 

@@ -7,7 +7,7 @@ counts its own rows first, so a value that fills a third of the table costs one
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.columns import as_rows, column
@@ -66,7 +66,7 @@ def commonest(value: str, count: str) -> Column:
 
 def column_modes(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``mode_value`` and ``mode_count`` per column; null and 0 for a column without values."""
-    no_values = column_names(table, columns).withColumn("row_count", F.lit(0))
+    no_values = column_names(table.sparkSession, columns).withColumn("row_count", F.lit(0))
     counts = category_counts(table, columns).unionByName(no_values, allowMissingColumns=True)
     return counts.groupBy("column_name").agg(
         commonest("category", "row_count").alias("mode_value"),
@@ -74,9 +74,9 @@ def column_modes(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def column_names(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     """One ``column_name`` row per column, for reports that must list columns without values."""
-    return small_table(table.sparkSession, [(name,) for name in columns], "column_name string")
+    return small_table(spark, [(name,) for name in columns], "column_name string")
 
 
 def approx_category_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -73,7 +73,7 @@ class CategoryIndex:
         for name, size in self.sizes.items():
             output = outputs[name] if outputs else f"{name}_index"
             if name in self.inline:
-                known = _position(self.inline[name], column(name))
+                known = F.pmod(_position(self.inline[name], column(name)), size + 1)
             else:
                 table, known = self._look_up(table, name, output), column(output)
             indexes[output] = F.coalesce(known, F.lit(size))
@@ -127,7 +127,7 @@ class LabelIndex:
 
     def encode(self, label: Column) -> Column:
         """The index of a label; null for one that is null or unknown."""
-        return _position(self.labels, label).cast("int")
+        return F.nullif(_position(self.labels, label), F.lit(-1)).cast("int")
 
     def decode(self, index: Column) -> Column:
         """The label text that belongs to an index."""
@@ -135,8 +135,8 @@ class LabelIndex:
 
 
 def _position(texts: Sequence[str], value: Column) -> Column:
-    """Where ``value`` stands in ``texts``, or null. The commonest come first, so scans are short."""
-    return F.nullifzero(F.array_position(literal_array(texts, "string"), value.cast("string"))) - 1
+    """Where ``value`` stands in ``texts``, or -1. The commonest come first, so scans are short."""
+    return F.array_position(literal_array(texts, "string"), value.cast("string")) - 1
 
 
 def _index_order(entry: Row) -> tuple[int, str]:

@@ -1,14 +1,14 @@
 """Looking rows up in a table of any size, by keys of any skew."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tabfit.functions.columns import column
 from tabfit.operators.frequencies import approx_frequent_values
+from tabfit.settings import broadcast_limit, shuffle_partitions
 
 # A key is spread over several tasks if it holds this share of the rows.
 HOT_KEY_SHARE = 0.001
@@ -47,7 +47,7 @@ def recode_by_table(rows: DataFrame, dictionary: DataFrame, key: str) -> DataFra
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table``, measured row by row, is within the session's broadcast threshold."""
-    limit = _broadcast_limit(table.sparkSession)
+    limit = broadcast_limit(table.sparkSession)
     if limit <= 0:
         return False
     row_bytes = sum(_field_bytes(field) for field in table.schema)
@@ -60,7 +60,7 @@ def _salted_join(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> Data
     # No hot key is missed, and at most 2 / HOT_KEY_SHARE are reported.
     hot = approx_frequent_values(hashes, ["key_hash"], HOT_KEY_SHARE, HOT_KEY_SHARE / 4).collect()
     is_hot = key_hash.isin([int(found.column_value) for found in hot])
-    salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
 
     # The input partition is a salt that separates exact copies and is the same on a retry.
     salted_rows = rows.withColumn(
@@ -80,10 +80,3 @@ def _field_bytes(field: StructField) -> Column:
         return F.lit(_BYTES_PER_FIELD)
     # A nested value has fewer fields than its text has characters.
     return (F.zeroifnull(F.length(value.cast("string"))).cast("bigint") + 1) * _BYTES_PER_FIELD
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The threshold in bytes; Spark accepts forms such as ``-1``, ``1048576b`` and ``10MB``."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

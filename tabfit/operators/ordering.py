@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions.columns import column
+from tabfit.settings import shuffle_partitions
 from tabfit.sources.workspace import pin
 
 
@@ -19,8 +20,9 @@ def running_sums(
     their total added. ``order`` must leave no ties within a group.
     """
     group = [column(name) for name in by]
+    tasks = shuffle_partitions(table.sparkSession)
     # Range bounds come from a sample, so they are fixed before two branches rely on them.
-    ranged = table.repartitionByRange(*group, *order)
+    ranged = table.repartitionByRange(tasks, *group, *order)
     ranged = pin(ranged.withColumn("_range", F.spark_partition_id()))
 
     earlier = (
@@ -46,8 +48,7 @@ def running_sums(
         (F.sum(value).over(so_far) + F.zeroifnull(F.col("_carried")[name])).alias(name)
         for name, value in sums.items()
     ]
-    one_range_per_task = ranged.repartitionById(ranged.rdd.getNumPartitions(), "_range")
-    pieces = one_range_per_task.withColumn("_piece", F.struct(*group, "_range"))
+    pieces = ranged.repartitionById(tasks, "_range").withColumn("_piece", F.struct(*group, "_range"))
     # Only the first group of a range can have begun earlier: one broadcast row per range at most.
     return pieces.join(F.broadcast(carried), "_piece", "left").select(
         *map(column, table.columns), *totals

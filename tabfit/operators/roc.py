@@ -1,23 +1,23 @@
 """ROC curves and the area under them.
 
-Rows are first counted per distinct score, and those counts are summed in score order across
-tasks. No pairs are formed, and no group, however large, is sorted in one task. ``is_positive`` is
-true for the positive class, false for the negative one, and null for rows to leave out. Rows
-whose score is null or NaN are left out too.
+Rows are first counted per distinct score, and those counts are summed in score order. No pairs
+are formed, and no group of unbounded size is sorted in one task. ``is_positive`` is true for the
+positive class, false for the negative one, and null for rows to leave out. Rows whose score is
+null or NaN are left out too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabfit.functions.columns import column
+from tabfit.functions.columns import as_number, column
 from tabfit.operators.binning import quantile_edges, with_bin
 from tabfit.operators.frequencies import column_names
 from tabfit.operators.ordering import running_sums
-from tabfit.operators.profile import usable_number
 
 DEFAULT_BINS = 1000
+PROBABILITY_STEPS = 1_000_000
 
 
 def class_flag(label: Column, positive: object = 1, negative: object = 0) -> Column:
@@ -27,10 +27,10 @@ def class_flag(label: Column, positive: object = 1, negative: object = 0) -> Col
 
 def roc_curve(table: DataFrame, score: str, is_positive: Column) -> DataFrame:
     """The true and false positives, and their rates, with each distinct score as ``threshold``."""
-    counts = _score_counts(table, score, is_positive, by=[])
+    scored = _by_class(table, is_positive, [as_number(score).alias("score")])
     at_or_above = {"true_positives": F.col("positives"), "false_positives": F.col("negatives")}
-    points = running_sums(counts, [], [F.desc("score")], at_or_above)
-    totals = counts.agg(F.struct(F.sum("positives").alias("p"), F.sum("negatives").alias("n")))
+    points = running_sums(_per_score(scored, by=[]), [], [F.desc("score")], at_or_above)
+    totals = points.agg(F.struct(F.sum("positives").alias("p"), F.sum("negatives").alias("n")))
     return points.withColumn("totals", totals.scalar()).select(
         F.col("score").alias("threshold"),
         *at_or_above,
@@ -44,21 +44,20 @@ def roc_auc(table: DataFrame, score: str, is_positive: Column, by: Sequence[str]
 
     The area is the share of pairs in which the positive row scores higher, a tie counting half.
     """
-    counts = _score_counts(table, score, is_positive, by)
-    ranked = running_sums(counts, by, [F.col("score")], {"negatives_so_far": F.col("negatives")})
-    return _area(ranked, by)
+    kept = [*map(column, by), as_number(score).alias("score")]
+    return _area_of_any_scores(_by_class(table, is_positive, kept), by)
 
 
 def auc_by_column(table: DataFrame, scores: Sequence[str], is_positive: Column) -> DataFrame:
     """The exact area for each of several score columns, named in ``score_column``, in one scan."""
-    cells = _score_cells(_score_table(table, scores, is_positive), scores)
-    return _for_every_column(roc_auc(cells, "score", F.col("positive"), ["score_column"]), scores)
+    scored = _stacked(table, {name: as_number(name) for name in scores}, is_positive)
+    return _for_every_column(_area_of_any_scores(scored, ["score_column"]), scores)
 
 
 def binned_auc_by_column(
     table: DataFrame, scores: Sequence[str], is_positive: Column, bins: int = DEFAULT_BINS
 ) -> DataFrame:
-    """Like :func:`auc_by_column`, from at most ``bins`` counts per column and without a sort.
+    """Like :func:`auc_by_column`, from at most ``bins`` counts per column.
 
     Every quantile of the negative rows gets a bin to itself, and so does each stretch between two.
     Only pairs within a stretch are misjudged, each by a half. The error is therefore at most
@@ -66,30 +65,67 @@ def binned_auc_by_column(
     """
     if bins < 4:
         raise ValueError(f"at least 4 bins are needed, not {bins}")
-    scored = _score_table(table, scores, is_positive)
-    slots = scored.drop("positive").columns
+    slots = {name: f"_bin_{position}" for position, name in enumerate(scores)}
+    negatives = table.where(~is_positive).select([as_number(n).alias(slots[n]) for n in scores])
     stretches = bins // 2
-    quantiles = scored.where(~F.col("positive")).approxQuantile(
-        slots, [step / stretches for step in range(1, stretches)], 0.1 / bins
-    )
-    for slot, values in zip(slots, quantiles, strict=True):
-        scored = with_bin(scored, F.col(slot), quantile_edges(values, isolate_all=True), slot)
+    shares = [step / stretches for step in range(1, stretches)]
+    quantiles = negatives.approxQuantile(negatives.columns, shares, 0.1 / bins)
+
+    for name, values in zip(scores, quantiles, strict=True):
+        edges = quantile_edges(values, isolate_all=True)
+        table = with_bin(table, as_number(name), edges, slots[name])
+    scored = _stacked(table, {name: F.col(slots[name]) for name in scores}, is_positive)
+    return _for_every_column(_area_of_few_scores(scored), scores)
 
-    by = ["score_column"]
-    counts = _score_counts(_score_cells(scored, scores), "score", F.col("positive"), by)
-    # Each window holds at most `bins` rows.
-    so_far = F.sum("negatives").over(Window.partitionBy(*by).orderBy("score"))
-    return _for_every_column(_area(counts.withColumn("negatives_so_far", so_far), by), scores)
 
+def probability_aucs(
+    table: DataFrame, probabilities: Mapping[str, Column], is_positive: Column, weight: Column
+) -> DataFrame:
+    """The area for each of several named probabilities, where a row stands for ``weight`` rows.
+
+    Probabilities count as equal if they agree to six places, which bounds their number without
+    a pass to find bins.
+    """
+    steps = {name: F.floor(chance * PROBABILITY_STEPS) for name, chance in probabilities.items()}
+    return _area_of_few_scores(_stacked(table, steps, is_positive, weight))
 
-def _score_counts(table: DataFrame, score: str, is_positive: Column, by: Sequence[str]) -> DataFrame:
-    value = usable_number(table.schema[score])
-    usable = table.where(value.isNotNull() & is_positive.isNotNull())
-    return usable.groupBy(*map(column, by), value.alias("score")).agg(
-        F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+
+def _by_class(
+    table: DataFrame, is_positive: Column, kept: Sequence[Column], weight: Column | int = 1
+) -> DataFrame:
+    return table.where(is_positive.isNotNull()).select(
+        *kept,
+        F.when(is_positive, weight).otherwise(0).alias("positives"),
+        F.when(is_positive, 0).otherwise(weight).alias("negatives"),
+    )
+
+
+def _stacked(
+    table: DataFrame, scores: Mapping[str, Column], is_positive: Column, weight: Column | int = 1
+) -> DataFrame:
+    named = [score.alias(name) for name, score in scores.items()]
+    return _by_class(table, is_positive, named, weight).unpivot(
+        ["positives", "negatives"], None, "score_column", "score"
     )
 
 
+def _per_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("positives", "negatives")]
+    return scored.where(F.col("score").isNotNull()).groupBy(*map(column, by), "score").agg(*counts)
+
+
+def _area_of_any_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    so_far = {"negatives_so_far": F.col("negatives")}
+    return _area(running_sums(_per_score(scored, by), by, [F.col("score")], so_far), by)
+
+
+def _area_of_few_scores(scored: DataFrame) -> DataFrame:
+    """For stacked scores with a bounded number of distinct values, which fit one window."""
+    by = ["score_column"]
+    so_far = F.sum("negatives").over(Window.partitionBy(*by).orderBy("score"))
+    return _area(_per_score(scored, by).withColumn("negatives_so_far", so_far), by)
+
+
 def _area(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     # Pairs are counted in doubles, since their number can pass 64 bits.
     negatives_beaten = F.col("negatives_so_far") - F.col("negatives") / 2
@@ -101,18 +137,8 @@ def _area(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _score_table(table: DataFrame, scores: Sequence[str], is_positive: Column) -> DataFrame:
-    slots = [usable_number(table.schema[name]).alias(f"slot_{i}") for i, name in enumerate(scores)]
-    return table.select(is_positive.alias("positive"), *slots)
-
-
-def _score_cells(scored: DataFrame, scores: Sequence[str]) -> DataFrame:
-    named = [F.col(f"slot_{i}").alias(name) for i, name in enumerate(scores)]
-    return scored.unpivot("positive", named, "score_column", "score")
-
-
 def _for_every_column(areas: DataFrame, scores: Sequence[str]) -> DataFrame:
-    names = column_names(areas, scores).toDF("score_column")
+    names = column_names(areas.sparkSession, scores).toDF("score_column")
     # The broadcast side has one row per column.
     listed = names.join(F.broadcast(areas), "score_column", "left")
     return listed.fillna(0, ["positives", "negatives"])

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from tabfit.functions.columns import as_rows, column
 from tabfit.functions.hashing import DEFAULT_SEED, HASH_RANGE, key_hash
 from tabfit.operators.schema import require_columns, require_same_columns
-from tabfit.sources.workspace import pin
+from tabfit.sources.workspace import pin, pin_as_parquet
 
 MARKER = "mark"
 TRAIN = "train"
@@ -103,7 +103,8 @@ def folds_at_random(
     table: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add a pinned, random ``fold``. Folds are about equal even if many rows are copies."""
-    return pin(_with_new_column(table, FOLD, F.floor(_draw("folds", seed) * folds).cast("int")))
+    fold = F.floor(_draw("folds", seed) * folds).cast("int")
+    return pin_as_parquet(_with_new_column(table, FOLD, fold))
 
 
 def folds_by_key(

@@ -53,7 +53,8 @@ def add_summaries(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def column_statistics(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_count``, ``null_count``, ``mean``, ``mode_value`` and ``mode_count`` per column."""
-    complete = summary.unionByName(column_names(summary, columns), allowMissingColumns=True)
+    every_column = column_names(summary.sparkSession, columns)
+    complete = summary.unionByName(every_column, allowMissingColumns=True)
     is_totals = F.col("value").isNull()
     return complete.groupBy("column_name").agg(
         F.zeroifnull(F.sum(F.when(is_totals, F.col("row_count")))).alias("row_count"),

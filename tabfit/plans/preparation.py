@@ -41,10 +41,11 @@ def add_derived_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_cleaning(rows: DataFrame) -> Cleaning:
+def fit_cleaning(rows: DataFrame, for_later_rows: bool = True) -> Cleaning:
     """Choose the sparse columns and the fill values of a passenger list."""
     untouched = (PASSENGER_ID, OUTCOME, MARKER)
-    return Cleaning.fit(rows.drop("ticket"), MAX_NULL_FRACTION, ALWAYS_KEPT, untouched)
+    used = rows.drop("ticket")
+    return Cleaning.fit(used, MAX_NULL_FRACTION, ALWAYS_KEPT, untouched, for_later_rows)
 
 
 def prepare_rows(rows: DataFrame, cleaning: Cleaning) -> DataFrame:
@@ -60,7 +61,7 @@ def model_table(train: DataFrame, test: DataFrame | None = None) -> DataFrame:
     """
     require_columns(train, [OUTCOME])
     rows = train if test is None else combine(train, test, OUTCOME)
-    prepared = prepare_rows(rows, fit_cleaning(rows))
+    prepared = prepare_rows(rows, fit_cleaning(rows, for_later_rows=False))
     is_labelled = F.col(LABEL).isNotNull()
     return prepared.where(is_labelled if test is None else is_labelled | (F.col(MARKER) == TEST))
 

@@ -94,8 +94,8 @@ SELECT passenger_id, {sql_all_filled(PASSENGER_TYPES, "passengers_train")} FROM
 def clean_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned questionnaires in their original layout, where a dropped column is all null."""
     forms = read_table(spark, data_dir, "voyage_surveys")
-    cleaned = cleaning.Cleaning.fit(forms, untouched=[*FORM_IDS, FORM_LABEL]).apply(forms)
-    return cleaned.to(forms.schema)
+    fitted = cleaning.Cleaning.fit(forms, untouched=[*FORM_IDS, FORM_LABEL], for_later_rows=False)
+    return fitted.apply(forms).to(forms.schema)
 
 
 _FILLED_ANSWERS = {c: sql_filled(c, kind, "voyage_surveys") for c, kind in FORM_ANSWER_TYPES.items()}

@@ -118,7 +118,6 @@ def stream_score_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, StreamConfig]:
     """The feed as a stream, a path for the job's table, and its config."""
-    # As a glob, the path may be one file as well as a folder.
-    feed = read_parquet_stream(spark, f"{data_dir}/{{boarding_feed.parquet}}", MESSAGE_SCHEMA)
+    feed = read_parquet_stream(spark, f"{data_dir}/boarding_feed.parquet", MESSAGE_SCHEMA)
     folder = new_folder(spark, "stream")
     return feed, f"{folder}/table", StreamConfig(f"{folder}/checkpoint")

@@ -1,0 +1,19 @@
+"""The session settings by which operators size their work."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast, from forms such as ``-1``, ``512b`` and ``10MB``."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** _BYTE_UNITS.index(unit)

@@ -3,6 +3,7 @@
 import json
 import threading
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def first_stranger(spark: SparkSession, path: str, prefixes: Sequence[str]) -> str | None:
+    """The name of an entry at ``path`` that starts with none of ``prefixes``, if there is one."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    names = (entry.getPath().getName() for entry in entries)
+    return next((name for name in names if not name.startswith(tuple(prefixes))), None)
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The document at ``path``."""
     file_system, location = _locate(spark, path)
@@ -41,11 +50,16 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._appending = threading.Lock()
+        self._lock = threading.RLock()
+        file_system, location = _locate(spark, path)
+        self._count = len(file_system.globStatus(location.suffix("/*.json")) or ())
 
     def __len__(self) -> int:
-        file_system, location = _locate(self._spark, self._path)
-        return len(file_system.globStatus(location.suffix("/*.json")) or ())
+        """The number of records now. Only new ones are looked for, so a long history is free."""
+        with self._lock:
+            while exists(self._spark, self._file(self._count + 1)):
+                self._count += 1
+            return self._count
 
     def record(self, number: int) -> dict:
         """The record with that number."""
@@ -62,7 +76,7 @@ class Journal:
 
     def append(self, record: dict) -> None:
         """Add a record under the next number."""
-        with self._appending:
+        with self._lock:
             write_json(self._spark, self._file(len(self) + 1), record)
 
     def _file(self, number: int) -> str:

@@ -14,6 +14,7 @@ from tabfit.streaming.runtime import (
     MESSAGE_ORDER,
     StreamConfig,
     append_to_parquet,
+    awaited,
     file_reader,
     for_each_batch,
     once_each,
@@ -34,7 +35,7 @@ def ingest_csv(
     need not exist yet.
     """
     schema = as_struct(schema)
-    fields = read_fields(file_reader(spark, files_per_batch), f"{folder}/*", schema.names, RAW)
+    fields = read_fields(file_reader(spark, files_per_batch), awaited(folder), schema.names, RAW)
     records = fields.select(*typed(schema, RAW), F.col("_metadata.file_path").alias("source_file"))
     return append_to_parquet(records, path, config)
 

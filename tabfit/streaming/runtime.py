@@ -49,8 +49,14 @@ def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> Data
 def read_parquet_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder or match a glob."""
-    return file_reader(spark, files_per_batch).schema(schema).parquet(path)
+    """The rows of the Parquet files that arrive at ``path``."""
+    return file_reader(spark, files_per_batch).schema(schema).parquet(awaited(path))
+
+
+def awaited(path: str) -> str:
+    """A glob that matches only ``path``, which a stream then accepts even as a file or if absent."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
 
 
 def once_each(messages: DataFrame, config: StreamConfig) -> DataFrame:

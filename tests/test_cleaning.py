@@ -78,6 +78,12 @@ def test_cleaning_spares_exempt_and_untouched_columns(gappy):
     assert_rows(cleaned, [("y", "q"), ("x", "q"), (None, "q"), (None, "q")])
 
 
+def test_modes_of_complete_columns_are_learned_only_for_later_rows(gappy):
+    complete = gappy.withColumn("name", F.lit("x"))
+    assert "name" in Cleaning.fit(complete).fill_values.by_column
+    assert "name" not in Cleaning.fit(complete, for_later_rows=False).fill_values.by_column
+
+
 def test_a_cleaning_survives_json(gappy):
     cleaning = Cleaning.fit(gappy.withColumn("price", F.col("i").cast("decimal(5,2)")), 0.5)
     assert Cleaning.from_dict(json.loads(json.dumps(asdict(cleaning)))) == cleaning

@@ -89,6 +89,14 @@ def test_an_export_replaces_the_last_and_reads_back_intact(spark, table, tmp_pat
     assert headers == [b"a,b,c,d,e,f,g"] * (1 if single_file else 3)
 
 
+def test_an_export_replaces_nothing_but_an_export(spark, tmp_path):
+    notes = put(tmp_path / "notes.txt", "keep me")
+    for path in (str(tmp_path), notes):
+        with pytest.raises(ValueError, match="notes.txt"):
+            write_csv(spark.range(1), path)
+    assert Path(notes).read_text() == "keep me\n"
+
+
 def test_each_record_is_loaded_or_set_aside_and_a_rerun_replaces_both(table, tmp_path):
     def load(*texts: str):
         lines = [(number, "pets", 1, text) for number, text in enumerate(["id,name", *texts])]

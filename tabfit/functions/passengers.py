@@ -5,15 +5,26 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.text import recode, remove_spaces, token
 
-# The seven title groups, each with the titles it covers as they read once spaces are removed.
+# The group of each known title, as the title reads once its spaces are removed.
 TITLE_GROUPS = {
-    "Officer": ("Capt", "Col", "Major"),
-    "Sir": ("Jonkheer", "Don", "Sir"),
-    "Mr": ("Dr", "Rev", "Mr"),
-    "Lady": ("theCountess", "Dona", "Lady"),
-    "Mrs": ("Mme", "Ms", "Mrs"),
-    "Miss": ("Mlle", "Miss"),
-    "Master": ("Master",),
+    "Capt": "Officer",
+    "Col": "Officer",
+    "Major": "Officer",
+    "Jonkheer": "Sir",
+    "Don": "Sir",
+    "Sir": "Sir",
+    "Dr": "Mr",
+    "Rev": "Mr",
+    "Mr": "Mr",
+    "theCountess": "Lady",
+    "Dona": "Lady",
+    "Lady": "Lady",
+    "Mme": "Mrs",
+    "Ms": "Mrs",
+    "Mrs": "Mrs",
+    "Mlle": "Miss",
+    "Miss": "Miss",
+    "Master": "Master",
 }
 
 # A mother is older than ADULT_AGE, and a family is larger than a couple.
@@ -34,8 +45,7 @@ def raw_title(full_name: Column) -> Column:
 
 def title_group(title: Column) -> Column:
     """The group of a title as written; null for a title outside ``TITLE_GROUPS``."""
-    groups = {written: group for group, titles in TITLE_GROUPS.items() for written in titles}
-    return recode(title, groups)
+    return recode(title, TITLE_GROUPS)
 
 
 def mother_flag(sex: Column, age: Column, parch: Column) -> Column:

@@ -47,7 +47,7 @@ def category_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) ->
 
 
 def positive_rates(table: DataFrame, columns: Sequence[str], is_positive: Column) -> DataFrame:
-    """``row_count``, ``positives`` and ``positive_rate`` per value of each column, null included."""
+    """``row_count``, ``positives`` and ``positive_rate`` per column and value, null included."""
     cells = column_values(table.withColumn("_positive", is_positive), columns, keep=["_positive"])
     counts = cells.groupBy("column_name", "column_value").agg(
         F.count("*").alias("row_count"), F.count_if("_positive").alias("positives")

@@ -24,6 +24,8 @@ def running_sums(
     # Range bounds come from a sample, so they are fixed before two branches rely on them.
     ranged = table.repartitionByRange(tasks, *group, *order)
     ranged = pin(ranged.withColumn("_range", F.spark_partition_id()))
+    # As a struct, the key also matches where a group column is null.
+    piece = F.struct(*group, "_range")
 
     earlier = (
         Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -32,7 +34,7 @@ def running_sums(
         ranged.groupBy(*group, "_range")
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .select(
-            F.struct(*group, "_range").alias("_piece"),
+            piece.alias("_piece"),
             F.struct(*(F.sum(name).over(earlier).alias(name) for name in sums)).alias("_carried"),
             F.count("*").over(earlier).alias("_earlier_ranges"),
         )
@@ -48,7 +50,7 @@ def running_sums(
         (F.sum(value).over(so_far) + F.zeroifnull(F.col("_carried")[name])).alias(name)
         for name, value in sums.items()
     ]
-    pieces = ranged.repartitionById(tasks, "_range").withColumn("_piece", F.struct(*group, "_range"))
+    pieces = ranged.repartitionById(tasks, "_range").withColumn("_piece", piece)
     # Only the first group of a range can have begun earlier: one broadcast row per range at most.
     return pieces.join(F.broadcast(carried), "_piece", "left").select(
         *map(column, table.columns), *totals

@@ -43,8 +43,8 @@ def rows_with_nulls(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a null in any of ``columns``, with ``null_columns`` and ``null_count``."""
     names = [F.when(column(name).isNull(), name) for name in columns]
     null_count = sum(column(name).isNull().cast("int") for name in columns)
-    flagged = table.withColumns({"null_columns": F.concat_ws(",", *names), "null_count": null_count})
-    return flagged.where(F.col("null_count") > 0)
+    gaps = {"null_columns": F.concat_ws(",", *names), "null_count": null_count}
+    return table.withColumns(gaps).where(F.col("null_count") > 0)
 
 
 def column_means(table: DataFrame, columns: Sequence[str]) -> DataFrame:

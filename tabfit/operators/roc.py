@@ -60,7 +60,7 @@ def binned_auc_by_column(
     """Like :func:`auc_by_column`, from at most ``bins`` counts per column.
 
     Every quantile of the negative rows gets a bin to itself, and so does each stretch between two.
-    Only pairs within a stretch are misjudged, each by a half. The error is therefore at most
+    Only pairs within a stretch are miscounted, each by a half. The error is therefore at most
     about ``1.1 / bins``, whatever the ties, tails or class balance.
     """
     if bins < 4:

@@ -82,7 +82,7 @@ def advance_statistics(earlier: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def fill_values_from(statistics: DataFrame) -> FillValues:
-    """The fill values that a table of column statistics, with its one row per column, stands for."""
+    """The means and modes in a result of :func:`column_statistics`, ready to be applied."""
     values = {
         row.column_name: row.mode_value if row.mean is None else row.mean
         for row in statistics.collect()

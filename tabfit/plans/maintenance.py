@@ -51,8 +51,10 @@ def add_to_summary(
     if delivery_id in summary.tags():
         return
     require_columns(delivery, columns)
-    added = summarise(delivery, columns)
-    summary.replace(add_summaries(summary.read(), added) if summary.exists() else added, delivery_id)
+    counted = summarise(delivery, columns)
+    if summary.exists():
+        counted = add_summaries(summary.read(), counted)
+    summary.replace(counted, tag=delivery_id)
 
 
 def refresh_predictions(

@@ -57,7 +57,7 @@ def prepare_rows(rows: DataFrame, cleaning: Cleaning) -> DataFrame:
 def model_table(train: DataFrame, test: DataFrame | None = None) -> DataFrame:
     """The prepared, labelled training rows and, marked as such, all prepared test rows.
 
-    Sparse columns and fill values are judged on all rows together, unlabelled ones included.
+    Sparse columns and fill values come from all rows together, unlabelled ones included.
     """
     require_columns(train, [OUTCOME])
     rows = train if test is None else combine(train, test, OUTCOME)

@@ -98,7 +98,9 @@ def clean_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.apply(forms).to(forms.schema)
 
 
-_FILLED_ANSWERS = {c: sql_filled(c, kind, "voyage_surveys") for c, kind in FORM_ANSWER_TYPES.items()}
+_FILLED_ANSWERS = {
+    name: sql_filled(name, kind, "voyage_surveys") for name, kind in FORM_ANSWER_TYPES.items()
+}
 _CLEANED_ANSWERS = ",\n".join(
     f"""CASE WHEN (SELECT 20 * (count(*) - count({name})) <= count(*) FROM voyage_surveys)
              THEN {_FILLED_ANSWERS.get(name, name)} END AS {name}"""

@@ -94,7 +94,9 @@ def sql_all_filled(types: dict[str, str], table: str) -> str:
 
 def sql_statistics(table: str, count_name: str) -> str:
     """The row count, null count, mean and mode of each passenger column."""
-    counts = f"'{{c}}' AS column_name, count(*) AS {count_name}, count(*) - count({{c}}) AS null_count"
+    counts = (
+        f"'{{c}}' AS column_name, count(*) AS {count_name}, count(*) - count({{c}}) AS null_count"
+    )
     means = f"SELECT {counts}, avg({sql_number('{c}')}) AS mean, NULL AS mode_value FROM {table}"
     modes = f"SELECT {counts}, NULL, {sql_mode('{c}', table)} FROM {table}"
     numbers, texts = sql_for_each(PASSENGER_NUMBERS, means), sql_for_each(PASSENGER_TEXTS, modes)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """``rows`` as a constant in the query plan. Unlike ``createDataFrame``, it starts no Python."""
     schema = as_struct(schema)
     records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])

@@ -22,9 +22,10 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``dataset``, ``file_id``, ``raw_line`` and a unique, ordering ``line_id``.
     """
-    headers = lines.groupBy("dataset", "file_id").agg(F.min("line_id").alias("line_id"))
+    first_lines = lines.groupBy("dataset", "file_id").agg(F.min("line_id").alias("line_id"))
+    headers = pin(first_lines.select("line_id", F.lit(True).alias("_header")))
     # Joining on the line rather than the file keeps a huge file from becoming a hot key.
-    marked = lookup(lines, pin(headers.select("line_id", F.lit(True).alias("_header"))), ["line_id"])
+    marked = lookup(lines, headers, ["line_id"])
     is_record = F.col("_header").isNull() & F.col("raw_line").rlike(_VISIBLE_CHARACTER)
     return marked.where(is_record).drop("_header")
 

@@ -88,7 +88,6 @@ def watch_unseen_categories(
     Messages are counted per category before the counts meet the training vocabulary, so that
     join has no hot key and the vocabulary may have any size.
     """
-    key = ["column_name", "category"]
     known = pin(category_counts(train, columns))
     unusual = _without_common_categories(messages, known, columns)
     counts = (
@@ -103,7 +102,11 @@ def watch_unseen_categories(
     )
     table = unseen_category_table(messages.sparkSession, path)
     table.create(counts.schema)
-    return for_each_batch(counts, lambda batch: table.upsert(batch.join(known, key, "anti")), config)
+
+    def keep_unseen(changed: DataFrame) -> None:
+        table.upsert(changed.join(known, table.key, "anti"))
+
+    return for_each_batch(counts, keep_unseen, config)
 
 
 def _without_common_categories(

@@ -54,7 +54,7 @@ def read_parquet_stream(
 
 
 def awaited(path: str) -> str:
-    """A glob that matches only ``path``, which a stream then accepts even as a file or if absent."""
+    """A glob for just ``path``, which a stream then accepts even if it is a file or absent."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     return f"{parent}{slash}{{{name}}}"
 
@@ -74,7 +74,8 @@ def once_each(messages: DataFrame, config: StreamConfig) -> DataFrame:
 
 def append_to_parquet(rows: DataFrame, path: str, config: StreamConfig) -> StreamingQuery:
     """Append to a Parquet folder. Spark's file log makes each row appear exactly once."""
-    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), config)
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return _start(rows.sparkSession, writer, config)
 
 
 def for_each_batch(

@@ -159,9 +159,8 @@ def _message(chance: random.Random, message_id: int) -> tuple:
     before_1970 = datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=UTC)
     sent_at = chance.choice([None, before_1970, START, _instant(chance), _instant(chance)])
     passenger_id = chance.choice([None, 0, 0, chance.randrange(200) ** 5, chance.randrange(50)])
-    return message_id, sent_at, _instant(chance), passenger_id, *_details(chance)[:-1], chance.choice(
-        [None, "a", "Z", "z", f"port {chance.randrange(20)}"]
-    )
+    port = chance.choice([None, "a", "Z", "z", f"port {chance.randrange(20)}"])
+    return message_id, sent_at, _instant(chance), passenger_id, *_details(chance)[:-1], port
 
 
 def _report(chance: random.Random, report_id: int) -> tuple:
@@ -190,7 +189,8 @@ def _form(chance: random.Random, response_id: int) -> tuple:
         "nights": None if response_id % 25 == 0 else -(response_id % 6),
     }
     label = chance.choice(["yes", "yes", "no", None])
-    return response_id, None, START, chance.choice([None, date(2024, 1, 1)]), label, *answers.values()
+    travel_date = chance.choice([None, date(2024, 1, 1)])
+    return response_id, None, START, travel_date, label, *answers.values()
 
 
 def _lines(chance: random.Random, rows: int) -> list[tuple]:

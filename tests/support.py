@@ -11,12 +11,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tabfit.sources.tables import read_table
+
 
 def data_dir(name: str) -> str:
     """A folder of test tables, such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def passenger_lists(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """The tables ``passengers_<name>`` of a folder."""
+    return [read_table(spark, folder, f"passengers_{name}") for name in names]
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of ``sql`` in DuckDB, with each table of ``folder`` as a view."""
     with duckdb.connect() as connection:

@@ -50,7 +50,8 @@ def test_train_and_test_get_types_that_fit_both(spark, tmp_path):
     put(tmp_path / "train.csv", "ticket,age,fare,y", "A1,30,7,1")
     put(tmp_path / "test.csv", "ticket,age,fare", "007,,7.5")
     train, test = read_train_test(spark, str(tmp_path))
-    assert test.dtypes == train.dtypes[:3] == [("ticket", "string"), ("age", "int"), ("fare", "double")]
+    assert train.dtypes[:3] == test.dtypes
+    assert test.dtypes == [("ticket", "string"), ("age", "int"), ("fare", "double")]
     assert_rows(test, [("007", None, 7.5)])
 
 

@@ -14,8 +14,7 @@ from tabfit.operators.indexing import MAX_INLINE_BYTES, CategoryIndex, LabelInde
 from tabfit.operators.scaling import Ranges
 from tabfit.operators.schema import ColumnRoles
 from tabfit.plans.preparation import PreparedPair
-from tabfit.sources.tables import read_table
-from tests.support import assert_rows, data_dir, rows_of
+from tests.support import assert_rows, data_dir, passenger_lists, rows_of
 
 
 def test_unseen_and_null_categories_come_after_the_known_ones(table):
@@ -75,7 +74,7 @@ def test_an_unfilled_number_fails_by_name(table, gap, scale):
 
 
 def test_the_vectors_equal_those_of_mllibs_own_stages(spark):
-    train, test = (read_table(spark, data_dir("sf0.001"), f"passengers_{s}") for s in ("train", "test"))
+    train, test = passenger_lists(spark, data_dir("sf0.001"), "train", "test")
     prepared = PreparedPair.of(train, test)
     roles = prepared.roles
     indexes = [f"{name}_index" for name in roles.categorical]

@@ -12,10 +12,16 @@ from tabfit.ml.forest import Classifier, ForestSettings, grow_forest
 from tabfit.ml.training_set import MAX_CELL_SHARE, WEIGHT, TrainingSet
 from tabfit.operators.schema import ColumnRoles
 from tabfit.plans.preparation import PreparedPair
-from tabfit.sources.tables import read_table
 from tabfit.sources.workspace import pin
 from tests.made_up import learnable_rows
-from tests.support import assert_rows, data_dir, pairwise_auc, physical_plan, rows_of
+from tests.support import (
+    assert_rows,
+    data_dir,
+    pairwise_auc,
+    passenger_lists,
+    physical_plan,
+    rows_of,
+)
 
 SMALL = ForestSettings(max_bins=16, max_depth=4, num_trees=8)
 
@@ -103,9 +109,10 @@ def test_cells_weigh_as_much_as_their_rows_and_copies_are_split(spark, roles):
 
 
 def test_a_forest_on_cells_is_as_good_as_one_on_rows(spark):
-    train, later = (read_table(spark, data_dir("sf0.1"), f"passengers_{s}") for s in ("train", "later"))
+    train, later = passenger_lists(spark, data_dir("sf0.1"), "train", "later")
     prepared = PreparedPair.of(train, later)
-    training, held_out = pin(prepared.train.repartition(8)), prepared.test.where("label IS NOT NULL")
+    training = pin(prepared.train.repartition(8))
+    held_out = prepared.test.where("label IS NOT NULL")
     on_cells = Classifier.fit(training, prepared.roles, ForestSettings(25, 6, 20))
 
     encoder = on_cells.encoder

@@ -108,14 +108,16 @@ def test_retraining_on_new_rows_and_late_labels(spark, sample):
     assert {(row.training_rows,) for row in rows} == set(select(labelled, sample))
     assert all(row.changed == (row.first_prediction != row.survived) for row in rows)
     predicted = {row.passenger_id: row.survived for row in rows}
-    assert len(predicted) == len(rows) == select("SELECT count(*) FROM passengers_test", sample)[0][0]
+    [(passengers,)] = select("SELECT count(*) FROM passengers_test", sample)
+    assert len(predicted) == len(rows) == passengers
     assert_clear_groups_get_their_label(sample, "passengers_test", "passenger_id", predicted)
 
 
 def test_choosing_the_forest_size(spark, sample):
     rows = tuning.choose_forest_size(spark, sample).orderBy("num_trees").collect()
     assert [row.num_trees for row in rows] == [10, 20, 40, 80, 100][: len(rows)]
-    assert [row.gain for row in rows] == [None, *(b.auc - a.auc for a, b in itertools.pairwise(rows))]
+    gains = [larger.auc - smaller.auc for smaller, larger in itertools.pairwise(rows)]
+    assert [row.gain for row in rows] == [None, *gains]
     assert all(row.gain >= 0.001 for row in rows[1:-1])
     assert rows[-1].gain < 0.001 or rows[-1].num_trees == 100
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.auc)]

@@ -61,7 +61,8 @@ def test_category_estimates_count_the_empty_string_and_not_null(spark):
         F.when(F.col("id") % 2 == 0, "").alias("blank"),
         F.lit(None).cast("string").alias("empty"),
     )
-    found = {row[0]: row[1:] for row in rows_of(frequencies.approx_category_counts(rows, rows.columns))}
+    estimates = frequencies.approx_category_counts(rows, rows.columns)
+    found = {row[0]: row[1:] for row in rows_of(estimates)}
     assert found["unique"] == (200_000, pytest.approx(200_000, rel=0.03))
     assert found["blank"] == (100_000, 1)
     assert found["empty"] == (0, 0)
@@ -100,11 +101,12 @@ def test_frequent_values_are_found_among_very_many_rare_ones(table):
 def test_frequent_values_of_the_training_list(spark, odd_tables):
     for folder in (data_dir("sf0.001"), data_dir("sf0.1"), odd_tables):
         found = rows_of(profiling.approx_frequent_values(spark, folder))
-        exact = rows_of(run_sql(profiling.VALUE_COUNTS_SQL, folder))
+        counts = f"FROM ({profiling.VALUE_COUNTS_SQL}) WHERE column_value IS NOT NULL"
+        exact = rows_of(run_sql(counts, folder))
         for name in PASSENGER_TEXTS:
             assert_within_sketch_bounds(
                 {value: n for owner, value, n in found if owner == name},
-                Counter({value: n for owner, value, n in exact if owner == name and value is not None}),
+                Counter({value: n for owner, value, n in exact if owner == name}),
             )
 
 

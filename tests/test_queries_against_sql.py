@@ -14,11 +14,13 @@ from tabfit.queries import (
 )
 from tests.support import assert_matches_sql, data_dir, physical_plan
 
+MODULES = (profiling, cleaning, splitting, features, encoding, roc, maintenance, streams)
+
 each_query = pytest.mark.parametrize(
     ("query", "sql"),
     [
         pytest.param(getattr(module, name), sql, id=name)
-        for module in (profiling, cleaning, splitting, features, encoding, roc, maintenance, streams)
+        for module in MODULES
         for constant, sql in vars(module).items()
         if constant.endswith("_SQL") and hasattr(module, name := constant[:-4].lower())
     ],

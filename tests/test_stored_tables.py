@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tabfit.ml.forest import ForestSettings
@@ -12,7 +13,7 @@ from tabfit.sources import stored
 from tabfit.sources.stored import KeyedTable, StoredTable
 from tabfit.sources.tables import read_table
 from tabfit.sources.workspace import new_folder, shared_folder
-from tests.support import assert_rows, data_dir, physical_plan, rows_of
+from tests.support import assert_rows, data_dir, passenger_lists, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -39,9 +40,9 @@ def test_a_table_that_was_never_written_says_so(store):
 def test_a_failed_write_changes_nothing_and_readers_keep_their_version(spark, store):
     store.replace(spark.range(3))
     before = store.read()
-    with pytest.raises(Exception, match="stopped halfway"):
-        store.replace(before.select(F.when(before.id < 2, 9).otherwise(F.raise_error("stopped halfway"))
-                                    .alias("id")))
+    failing = F.when(before.id < 2, 9).otherwise(F.raise_error("stopped halfway"))
+    with pytest.raises(PySparkException, match="stopped halfway"):
+        store.replace(before.withColumn("id", failing))
     assert_rows(store.read(), [(0,), (1,), (2,)])
 
     store.replace(before.where("id > 1"))
@@ -105,7 +106,7 @@ def test_a_delivery_counts_once_and_its_rows_are_not_needed_again(spark, table,
 
 
 def test_refreshed_predictions_replace_only_those_that_were_made_again(spark, store):
-    train, test = (read_table(spark, data_dir("sf0.001"), f"passengers_{s}") for s in ("train", "test"))
+    train, test = passenger_lists(spark, data_dir("sf0.001"), "train", "test")
     settings, again = ForestSettings(num_trees=5), F.col("passenger_id") % 2 == 0
     maintenance.refresh_predictions(store, train, test, settings)
     first = rows_of(store.read().select("passenger_id", "survived"))

@@ -17,7 +17,7 @@ from tabfit.plans.survival import (
 )
 from tabfit.sources.csv import EXPORTED, write_csv
 from tabfit.sources.tables import read_table
-from tests.support import assert_rows, data_dir, pairwise_auc, rows_of
+from tests.support import assert_rows, data_dir, pairwise_auc, passenger_lists, rows_of
 
 SMALL = ForestSettings(num_trees=10)
 
@@ -54,7 +54,7 @@ def test_files_with_titanic_headers_get_predictions_under_them(spark, train, tes
 
 
 def test_odd_rows_pass_through_files_and_all_get_a_prediction(spark, odd_tables, tmp_path):
-    train, test = (read_table(spark, odd_tables, f"passengers_{side}") for side in ("train", "test"))
+    train, test = passenger_lists(spark, odd_tables, "train", "test")
     write_csv(train, str(tmp_path / "train.csv"))
     write_csv(test, str(tmp_path / "test.csv"))
     run = train_and_predict(spark, str(tmp_path), grid=[SMALL], dialect=EXPORTED)

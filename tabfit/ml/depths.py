@@ -12,11 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.columns import literal_array
+from tabfit.functions.columns import column, literal_array
 from tabfit.ml.forest import LEAVES, VOTES
 from tabfit.ml.training_set import LABEL, WEIGHT
 from tabfit.operators.roc import probability_aucs
-from tabfit.sources.workspace import new_folder
+from tabfit.sources.workspace import new_folder, pin
 
 # By node id: the node's share of class index 1 and its children's ids, negative for a leaf.
 _Tree = dict[int, tuple[float, int, int]]
@@ -26,14 +26,18 @@ def held_out_aucs(
     forest: RandomForestClassificationModel, cells: DataFrame, depths: Collection[int]
 ) -> dict[int, float | None]:
     """The area under ROC on weighted cells, for the forest cut at each of ``depths``."""
-    voted = forest.transform(cells).withColumn(LEAVES, vector_to_array(LEAVES))
-    votes = dict.fromkeys(depths, vector_to_array(VOTES)[1])
-    if smaller := [depth for depth in depths if depth < forest.getMaxDepth()]:
+    if set(depths) == {forest.getMaxDepth()}:
+        votes = dict.fromkeys(depths, vector_to_array(VOTES)[1])
+    else:
         trees = _read_trees(cells.sparkSession, forest)
-        votes |= {depth: _votes_at(trees, depth) for depth in smaller}
+        votes = {depth: _votes_at(trees, depth) for depth in depths}
 
-    chances = {str(depth): total / forest.getNumTrees for depth, total in votes.items()}
-    areas = probability_aucs(voted, chances, F.col(LABEL) == 1, F.col(WEIGHT)).collect()
+    voted = forest.transform(cells).withColumn(LEAVES, vector_to_array(LEAVES))
+    shares = [(total / forest.getNumTrees).alias(str(depth)) for depth, total in votes.items()]
+    # Without the pin, the forest would be shipped again with every later stage.
+    scored = pin(voted.select(LABEL, WEIGHT, *shares))
+    chances = {str(depth): column(str(depth)) for depth in depths}
+    areas = probability_aucs(scored, chances, F.col(LABEL) == 1, F.col(WEIGHT)).collect()
     return dict.fromkeys(depths) | {int(area.score_column): area.auc for area in areas}
 
 

@@ -1,8 +1,11 @@
 """Prepare tabular data and train two-class models on it, with Spark doing all the work.
 
+Each package builds only on those listed before it.
+
+``core``       session settings, the shared working folder, small files
 ``functions``  column expressions: text, hashing and passenger features
 ``operators``  table operators: profiling, cleaning, splitting, encoding, merging and ROC
-``sources``    CSV files, stored tables and the shared working folder
+``sources``    CSV files and stored tables
 ``ml``         feature vectors, the random forest and its tuning
 ``plans``      jobs that chain the above, from files to written predictions
 ``streaming``  the same work on records that keep arriving

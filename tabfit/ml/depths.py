@@ -12,11 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.core.workspace import new_folder, pin
 from tabfit.functions.columns import column, literal_array
 from tabfit.ml.forest import LEAVES, VOTES
 from tabfit.ml.training_set import LABEL, WEIGHT
 from tabfit.operators.roc import probability_aucs
-from tabfit.sources.workspace import new_folder, pin
 
 # By node id: the node's share of class index 1 and its children's ids, negative for a leaf.
 _Tree = dict[int, tuple[float, int, int]]

@@ -8,12 +8,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.core.files import read_json, write_json
 from tabfit.functions.columns import as_number, column, literal_array
 from tabfit.operators.binning import Edges, with_bin
 from tabfit.operators.indexing import CategoryIndex
 from tabfit.operators.scaling import MIDPOINT, Ranges
 from tabfit.operators.schema import ColumnRoles, require_columns
-from tabfit.sources.files import read_json, write_json
 
 FEATURES = "features"
 

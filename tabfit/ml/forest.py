@@ -8,12 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.core.files import read_json, write_json
 from tabfit.functions.hashing import DEFAULT_SEED
 from tabfit.ml.features import FeatureEncoder
 from tabfit.ml.training_set import LABEL, VECTOR, WEIGHT, TrainingSet
 from tabfit.operators.indexing import LabelIndex
 from tabfit.operators.schema import ColumnRoles
-from tabfit.sources.files import read_json, write_json
 
 VOTES = "_votes"
 LEAVES = "_leaves"

@@ -13,13 +13,13 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.core.workspace import pin
 from tabfit.functions.columns import as_number, column
 from tabfit.ml.features import FeatureEncoder
 from tabfit.operators.binning import Edges, fit_edges, with_bin
 from tabfit.operators.indexing import LabelIndex
 from tabfit.operators.schema import ColumnRoles
 from tabfit.operators.splits import FOLD
-from tabfit.sources.workspace import pin
 
 VECTOR = "_vector"
 LABEL = "_label"

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.core.literals import small_table
 from tabfit.functions.columns import as_rows, column
-from tabfit.sources.literals import small_table
 
 # Sketches are merged in this many groups first, so that no task merges one per input split.
 SKETCH_MERGE_GROUPS = 256

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.core.files import read_json, write_json
+from tabfit.core.workspace import pin
 from tabfit.functions.columns import column, literal_array
 from tabfit.operators.frequencies import category_counts
 from tabfit.operators.lookup import lookup
 from tabfit.operators.ordering import running_sums
-from tabfit.sources.files import read_json, write_json
-from tabfit.sources.workspace import pin
 
 # A vocabulary within both limits travels with the query plan. Any other stays a table.
 MAX_INLINE_CATEGORIES = 1000

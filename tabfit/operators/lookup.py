@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from tabfit.core.settings import broadcast_limit, shuffle_partitions
 from tabfit.functions.columns import column
 from tabfit.operators.frequencies import approx_frequent_values
-from tabfit.settings import broadcast_limit, shuffle_partitions
 
 # A key is spread over several tasks if it holds this share of the rows.
 HOT_KEY_SHARE = 0.001

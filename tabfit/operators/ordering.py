@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabfit.core.settings import shuffle_partitions
+from tabfit.core.workspace import pin
 from tabfit.functions.columns import column
-from tabfit.settings import shuffle_partitions
-from tabfit.sources.workspace import pin
 
 
 def running_sums(

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from tabfit.core.literals import small_table
 from tabfit.functions.columns import as_rows, column, without_nan
 from tabfit.operators.frequencies import category_counts
 from tabfit.operators.schema import role_of
-from tabfit.sources.literals import small_table
 
 
 def measure_columns(

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tabfit.core.workspace import pin, pin_as_parquet
 from tabfit.functions.columns import as_rows, column
 from tabfit.functions.hashing import DEFAULT_SEED, HASH_RANGE, key_hash
 from tabfit.operators.schema import require_columns, require_same_columns
-from tabfit.sources.workspace import pin, pin_as_parquet
 
 MARKER = "mark"
 TRAIN = "train"

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.core.workspace import pin
 from tabfit.ml.forest import DEFAULT_SETTINGS, ForestSettings
 from tabfit.operators.lookup import lookup
 from tabfit.operators.merge import MERGE_ACTION, latest_per_key, upsert
@@ -13,7 +14,6 @@ from tabfit.operators.summary import add_summaries, summarise
 from tabfit.plans.preparation import OUTCOME, PASSENGER_ID
 from tabfit.plans.survival import SurvivalRun, predict_survival
 from tabfit.sources.stored import StoredTable
-from tabfit.sources.workspace import pin
 
 # Of several reports on one passenger, the last in this order decides.
 REPORT_ORDER = ("reported_at", "report_id")

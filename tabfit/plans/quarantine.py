@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabfit.core.workspace import pin
+from tabfit.sources.csv_lines import check_lines, record_lines
 from tabfit.sources.stored import StoredTable
-from tabfit.sources.validation import check_lines, record_lines
-from tabfit.sources.workspace import pin
 
 QUARANTINE = "quarantine"
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabfit.core.literals import small_table
 from tabfit.operators import cleaning
 from tabfit.operators.imputation import FillValues, fill_gaps
 from tabfit.operators.schema import discrete_columns, numeric_columns
@@ -18,7 +19,6 @@ from tabfit.queries.common import (
     sql_filled,
 )
 from tabfit.queries.profiling import NULL_PROFILE_SQL
-from tabfit.sources.literals import small_table
 from tabfit.sources.tables import read_table
 
 THRESHOLD_PERCENTS = (5, 50)

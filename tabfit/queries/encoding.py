@@ -7,9 +7,9 @@ from tabfit.ml.features import FeatureEncoder
 from tabfit.operators.frequencies import category_counts
 from tabfit.operators.indexing import CategoryIndex, LabelIndex, rank_categories
 from tabfit.operators.scaling import Ranges
-from tabfit.operators.splits import stack
+from tabfit.operators.splits import split_by_marker, stack
 from tabfit.plans.any_table import vectorise
-from tabfit.plans.preparation import PreparedPair
+from tabfit.plans.preparation import model_roles, model_table
 from tabfit.queries.common import (
     FORM_ANSWER_TYPES,
     FORM_CATEGORIES,
@@ -107,12 +107,14 @@ SELECT passenger_id, {", ".join(map(_sql_scaled, PASSENGER_NUMBERS))} FROM passe
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled feature vector of each prepared test passenger, slot by slot."""
-    prepared = PreparedPair.of(
+    prepared = model_table(
         read_table(spark, data_dir, "passengers_train"),
         read_table(spark, data_dir, "passengers_test"),
     )
-    encoder = FeatureEncoder.fit(prepared.train, prepared.roles, scale=False)
-    return encoder.unpack(encoder.assemble(prepared.test), "passenger_id")
+    train, _ = split_by_marker(prepared)
+    encoder = FeatureEncoder.fit(train, model_roles(prepared), scale=False)
+    _, test_vectors = split_by_marker(encoder.assemble(prepared))
+    return encoder.unpack(test_vectors, "passenger_id")
 
 
 _CATEGORICAL = ("sex", "cabin", "embarked", "title", "mother", "family")

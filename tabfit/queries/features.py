@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.core.literals import as_struct
 from tabfit.functions.passengers import raw_title, surname, title_group
 from tabfit.functions.text import remove_spaces
-from tabfit.operators.drift import count_by_side, positive_rates
+from tabfit.operators.comparison import count_by_side, positive_rates
 from tabfit.operators.lookup import recode_by_table
 from tabfit.operators.splits import split_by_marker, stack
 from tabfit.plans.preparation import add_derived_features, model_table
 from tabfit.queries.common import PASSENGER_TYPES, sql_cells, sql_filled, sql_number
 from tabfit.queries.splitting import COMBINE_UNLABELLED_TEST_SQL
-from tabfit.sources.literals import as_struct
 from tabfit.sources.tables import read_table
 
 MODEL_TABLE_SCHEMA = (

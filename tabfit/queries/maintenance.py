@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.core.workspace import new_folder, pin_as_parquet
 from tabfit.operators.merge import MERGE_ACTION, upsert
 from tabfit.operators.summary import column_statistics
 from tabfit.plans import maintenance
@@ -11,7 +12,6 @@ from tabfit.queries.common import sql_statistics
 from tabfit.queries.splitting import COMBINE_LABELLED_TEST_SQL
 from tabfit.sources.stored import StoredTable
 from tabfit.sources.tables import DETAIL_COLUMNS, TEST_SCHEMA, TRAIN_SCHEMA, read_table
-from tabfit.sources.workspace import new_folder, pin_as_parquet
 
 
 def csv_quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

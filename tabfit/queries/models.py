@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.core.literals import small_table
+from tabfit.core.workspace import new_folder
 from tabfit.ml.forest import DEFAULT_SETTINGS, Classifier
 from tabfit.ml.validation import CrossValidation
 from tabfit.plans.preparation import PreparedPair, model_roles, model_table
 from tabfit.plans.survival import SurvivalModel
-from tabfit.sources.literals import small_table
 from tabfit.sources.tables import read_table
-from tabfit.sources.workspace import new_folder
 
 
 def score_labelled_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit.operators import drift, frequencies, profile
+from tabfit.operators import comparison, frequencies, profile
 from tabfit.operators.schema import discrete_columns, numeric_columns
 from tabfit.queries.common import (
     FORM_COLUMNS,
@@ -160,7 +160,7 @@ def compare_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, means and ranges of the training and the test list, side by side."""
     train = read_table(spark, data_dir, "passengers_train")
     test = read_table(spark, data_dir, "passengers_test")
-    return drift.compare_profiles(train, test, exclude=["passenger_id"])
+    return comparison.compare_profiles(train, test, exclude=["passenger_id"])
 
 
 COMPARE_TRAIN_TEST_SQL = "\nUNION ALL\n".join(
@@ -180,7 +180,7 @@ def category_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category frequencies in the training and the test list, and those a model has never seen."""
     train = read_table(spark, data_dir, "passengers_train")
     test = read_table(spark, data_dir, "passengers_test")
-    return drift.category_shift(train, test, PASSENGER_CATEGORIES)
+    return comparison.category_shift(train, test, PASSENGER_CATEGORIES)
 
 
 CATEGORY_SHIFT_SQL = f"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabfit.core.workspace import new_folder
 from tabfit.operators.imputation import FillValues
 from tabfit.plans.survival import SurvivalModel
 from tabfit.queries.common import (
@@ -14,7 +15,6 @@ from tabfit.queries.common import (
 from tabfit.queries.features import DERIVED_COLUMNS
 from tabfit.sources.stored import StoredTable
 from tabfit.sources.tables import DETAIL_COLUMNS, MESSAGE_SCHEMA, read_table
-from tabfit.sources.workspace import new_folder
 from tabfit.streaming import ingest, monitors, scoring
 from tabfit.streaming.runtime import StreamConfig, read_parquet_stream
 

@@ -1 +1 @@
-"""Reading and writing: CSV files, Parquet tables and the shared working folder."""
+"""Reading and writing: CSV files, the passenger tables, and stored tables that get updated."""

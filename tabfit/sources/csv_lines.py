@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from tabfit.core.literals import as_struct
+from tabfit.core.workspace import pin
 from tabfit.operators.lookup import lookup
 from tabfit.sources.csv import QUOTING, RAW, parse, text_schema
-from tabfit.sources.literals import as_struct
-from tabfit.sources.workspace import pin
 
 # A field in quotes. The quantifiers are possessive, so a long text cannot exhaust the stack.
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'

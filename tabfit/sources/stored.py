@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tabfit.core.files import Journal
 from tabfit.operators.merge import latest_per_key
-from tabfit.sources.files import Journal
 
-MAX_CHANGE_FOLDERS = 16
+# How many folders of changes are merged into one at a time.
+MERGE_WIDTH = 16
 
 
 class StoredTable:
@@ -32,7 +33,7 @@ class StoredTable:
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
-            self._commit(schema, [])
+            self._commits.append({"schema": schema.jsonValue(), "folders": [], "tags": []})
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the result."""
@@ -41,7 +42,9 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the table's content, recording ``tag`` in the same commit."""
-        self._commit(rows.schema, [self._write(rows)], tag)
+        tags = self.tags() + ([] if tag is None else [tag])
+        folders = [self._write(rows)]
+        self._commits.append({"schema": rows.schema.jsonValue(), "folders": folders, "tags": tags})
 
     def tags(self) -> list[str]:
         """The tags of all writes so far, by which a rerun can tell what is already done."""
@@ -67,10 +70,6 @@ class StoredTable:
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _commit(self, schema: StructType, folders: list[str], tag: str | None = None) -> None:
-        tags = self.tags() + ([] if tag is None else [tag])
-        self._commits.append({"schema": schema.jsonValue(), "folders": folders, "tags": tags})
-
 
 class KeyedTable(StoredTable):
     """A stored table with one row per ``key``: the one that sorts last by ``order``.
@@ -84,11 +83,8 @@ class KeyedTable(StoredTable):
         self.key = key
         self.order = order
 
-    def read(self) -> DataFrame:
-        commit = self._latest()
-        return self._winners(commit, commit["folders"])
-
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Make the winners among ``rows`` the table's content."""
         super().replace(latest_per_key(rows, self.key, self.order), tag)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -96,15 +92,19 @@ class KeyedTable(StoredTable):
         commit = self._latest()
         schema = StructType.fromJson(commit["schema"]).toNullable()
         changes = latest_per_key(rows, self.key, self.order).to(schema)
-        base, *recent = [*commit["folders"], self._write(changes)]
-        if len(recent) > MAX_CHANGE_FOLDERS:
-            recent = [self._write(self._winners(commit, recent))]
-        self._commit(schema, [base, *recent])
+        folders = [*commit["folders"], self._write(changes)]
+
+        # Folders merge as the digits of a counter carry, so few pile up and few are rewritten.
+        upserts = carry = commit.get("upserts", 0) + 1
+        while carry % MERGE_WIDTH == 0:
+            folders[-MERGE_WIDTH:] = [self._write(self._scan(commit, folders[-MERGE_WIDTH:]))]
+            carry //= MERGE_WIDTH
+        self._commits.append(commit | {"folders": folders, "upserts": upserts})
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which is then read without a shuffle."""
         super().replace(self.read())
 
-    def _winners(self, commit: dict, folders: Sequence[str]) -> DataFrame:
-        rows = self._scan(commit, folders)
+    def _scan(self, commit: dict, folders: Sequence[str]) -> DataFrame:
+        rows = super()._scan(commit, folders)
         return latest_per_key(rows, self.key, self.order) if len(folders) > 1 else rows

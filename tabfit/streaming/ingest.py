@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tabfit.core.literals import as_struct
 from tabfit.operators.imputation import FillValues
 from tabfit.plans.preparation import PASSENGER_ID, add_derived_features
 from tabfit.sources.csv import RAW, read_fields, typed
-from tabfit.sources.literals import as_struct
 from tabfit.sources.stored import KeyedTable
 from tabfit.streaming.runtime import (
     MESSAGE_ORDER,

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabfit.core.literals import small_table
+from tabfit.core.workspace import pin
 from tabfit.functions.columns import column
 from tabfit.operators.frequencies import category_counts, column_values
 from tabfit.operators.profile import null_profile
 from tabfit.operators.summary import advance_statistics, column_statistics, summarise
 from tabfit.plans.preparation import MAX_NULL_FRACTION
-from tabfit.sources.literals import small_table
 from tabfit.sources.stored import KeyedTable, StoredTable
-from tabfit.sources.workspace import pin
 from tabfit.streaming.runtime import MESSAGE_ID, StreamConfig, for_each_batch, once_each
 
 # Messages that hold nothing but the commonest known categories are dropped before any shuffle.

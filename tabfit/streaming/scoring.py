@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tabfit.core.files import Journal
+from tabfit.core.workspace import pin_as_parquet
 from tabfit.ml.forest import DEFAULT_SETTINGS, ForestSettings
 from tabfit.operators.merge import latest_per_key
 from tabfit.plans.maintenance import REPORT_ORDER, relabel
 from tabfit.plans.preparation import OUTCOME, PASSENGER_ID
 from tabfit.plans.survival import SurvivalModel
-from tabfit.sources.files import Journal
 from tabfit.sources.stored import KeyedTable
-from tabfit.sources.workspace import pin_as_parquet
 from tabfit.streaming.ingest import passenger_table
 from tabfit.streaming.runtime import MESSAGE_ID, MESSAGE_ORDER, StreamConfig, for_each_batch
 

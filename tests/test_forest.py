@@ -7,12 +7,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from tabfit.core.workspace import pin
 from tabfit.ml.depths import held_out_aucs
 from tabfit.ml.forest import Classifier, ForestSettings, grow_forest
 from tabfit.ml.training_set import MAX_CELL_SHARE, WEIGHT, TrainingSet
 from tabfit.operators.schema import ColumnRoles
 from tabfit.plans.preparation import PreparedPair
-from tabfit.sources.workspace import pin
 from tests.made_up import learnable_rows
 from tests.support import (
     assert_rows,

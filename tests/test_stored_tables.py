@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tabfit.core.workspace import new_folder, shared_folder
 from tabfit.ml.forest import ForestSettings
 from tabfit.operators.summary import column_statistics
 from tabfit.plans import maintenance
 from tabfit.sources import stored
 from tabfit.sources.stored import KeyedTable, StoredTable
 from tabfit.sources.tables import read_table
-from tabfit.sources.workspace import new_folder, shared_folder
 from tests.support import assert_rows, data_dir, passenger_lists, physical_plan, rows_of
 
 
@@ -51,7 +51,7 @@ def test_a_failed_write_changes_nothing_and_readers_keep_their_version(spark, st
 
 
 def test_upserts_may_repeat_and_come_in_any_order(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
     schema = "key int, version int, value string"
     keyed = KeyedTable(spark, str(tmp_path), ["key"], ["version"])
     keyed.replace(table(schema, [(1, None, "start"), (2, None, "start")]))

@@ -55,7 +55,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _salted_join(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame:
-    key_hash = F.xxhash64(*map(column, on))
+    # Equal keys of different types hash differently, so both sides use the rows' types.
+    key_hash = F.xxhash64(*(column(name).try_cast(rows.schema[name].dataType) for name in on))
     hashes = rows.select(key_hash.alias("key_hash"))
     # No hot key is missed, and at most 2 / HOT_KEY_SHARE are reported.
     hot = approx_frequent_values(hashes, ["key_hash"], HOT_KEY_SHARE, HOT_KEY_SHARE / 4).collect()

@@ -17,7 +17,7 @@ def running_sums(
 
     A plain window would sort each group in one task. Here the table is cut into even, ordered
     ranges, each range is summed on its own, and a group that spills over from earlier ranges gets
-    their total added. ``order`` must leave no ties within a group.
+    their total added. ``order`` must leave no ties within a group, and no summand may be null.
     """
     group = [column(name) for name in by]
     tasks = shuffle_partitions(table.sparkSession)
@@ -27,6 +27,7 @@ def running_sums(
     # As a struct, the key also matches where a group column is null.
     piece = F.struct(*group, "_range")
 
+    # This window sees one row per range of a group, however many rows the group has.
     earlier = (
         Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -33,6 +33,11 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, entries, hot_key
     assert largest_partition_share(found.where(~F.col("value").eqNullSafe(1))) < 0.3
 
 
+def test_a_hot_key_finds_an_entry_of_a_wider_type(spark, as_if_large, entries):
+    rows = spark.range(0, 80, numPartitions=8).select(F.lit(4).alias("key"))
+    assert_rows(lookup(rows, entries, ["key"]), [(4, -4)] * 80)
+
+
 def test_small_entries_are_broadcast_and_the_rows_stay_put(spark, entries):
     plan = physical_plan(lookup(spark.range(10).toDF("key"), entries, ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -12,6 +12,7 @@ from tabfit.operators.cleaning import DEFAULT_MAX_NULL_FRACTION, Cleaning
 from tabfit.operators.profile import null_profile
 from tabfit.operators.splits import DEFAULT_TRAIN_FRACTION
 from tabfit.plans.survival import PREDICTION_FILE, TITANIC_HEADERS, SurvivalModel, train_and_predict
+from tabfit.queries.catalog import available_queries
 from tabfit.sources.csv import EXPORTED, RAW, read_csv, write_csv
 
 
@@ -65,6 +66,14 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Dropped as sparse: {', '.join(cleaning.dropped) or 'nothing'}")
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = available_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
 def _input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_csv(spark, args.csv, args.schema, args.dialect)
 
@@ -130,4 +139,11 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--max-null-fraction", type=float, default=DEFAULT_MAX_NULL_FRACTION)
     clean.add_argument("--exempt", nargs="+", default=(), help="columns that are never dropped")
     clean.add_argument("--untouched", nargs="+", default=(), help="columns left as they are")
+
+    query = command("query", _query, "run a ready-made query over the passenger tables")
+    names = query.add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in available_queries().items():
+        named = names.add_parser(name, help=function.__doc__, description=function.__doc__)
+        named.add_argument("data_dir", help="holds one <table>.parquet per table")
+        named.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")
     return parser

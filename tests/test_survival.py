@@ -139,3 +139,11 @@ def test_the_nulls_and_clean_commands(spark, tmp_path, capsys):
     assert "0.666" in capsys.readouterr().out
     cli.main(["clean", str(source), str(tmp_path / "out"), "--max-null-fraction", "0.5"])
     assert sorted(only_file(tmp_path / "out")) == [["1"], ["2"], ["4"], ["a"]]
+
+
+def test_the_query_command(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "stream_score_passengers" in capsys.readouterr().out
+    cli.main(["query", "assign_folds", data_dir("sf0.001"), "--output", f"{tmp_path}/folds"])
+    assert spark.read.parquet(f"{tmp_path}/folds").count() == 4

@@ -1,4 +1,4 @@
-"""Small JSON documents on any file system that Spark can reach."""
+"""Small files and JSON documents on any file system that Spark can reach."""
 
 import json
 import threading
@@ -34,12 +34,17 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a new document, which readers see either whole or not at all."""
+    write_bytes(spark, path, json.dumps(document, indent=1).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file, which readers see either whole or not at all."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(json.dumps(document, indent=1).encode())
+        stream.write(content)
     if not file_system.rename(draft, location):
         raise OSError(f"could not publish {path}")
 

@@ -140,8 +140,8 @@ class QualityFilter:
         """Learn from the result of :func:`text_features` and ``labels`` (``doc_id``, ``label``).
 
         The quantile is taken over all documents. Unless ``reject_share`` fixes its level, the level
-        is the one that contradicts the fewest labels. Equal strengths are never parted, and
-        without both labels there is no ranking and nothing is rejected.
+        is the one that contradicts the fewest labels, and among those the one in the widest gap.
+        Equal strengths are never parted. Without both labels nothing is ranked or rejected.
         """
         labels = labels.select("doc_id", "label").where(F.col("label").isin(0, 1)).distinct()
         labelled = pin_as_parquet(features.join(labels, "doc_id"))
@@ -149,10 +149,12 @@ class QualityFilter:
         if not ranker.weights:
             return cls(ranker, 0.0, -1.0)
 
-        cuts, shares = _quantiles(ranker, features)
+        shares, cuts, margins = _quantiles(ranker, features)
         if reject_share is None:
-            reject_share = _best_share(ranker, labelled, cuts, shares)
-        level = int(np.abs(shares - reject_share).argmin())
+            errors = _below(ranker, labelled, 1, cuts) - _below(ranker, labelled, 0, cuts)
+        else:
+            errors = np.abs(shares - reject_share)
+        level = np.lexsort((-margins, errors))[0]
         return cls(ranker, float(shares[level]), float(cuts[level]))
 
     def score(self, features: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
@@ -176,22 +178,18 @@ def _histogram(ranker: Ranker, features: DataFrame) -> tuple[np.ndarray, np.ndar
     return (steps + 0.5) / _STEPS_PER_UNIT, counts
 
 
-def _quantiles(ranker: Ranker, features: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A cut in every gap between the corpus's strengths, and the share of rows below each."""
+def _quantiles(ranker: Ranker, features: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every gap between the corpus's strengths: the share below it, its middle, its width."""
     middles, counts = _histogram(ranker, features)
-    cuts = np.concatenate([middles[:1] - 1, (middles[:-1] + middles[1:]) / 2, middles[-1:] + 1])
-    return cuts, np.cumulative_sum(counts, include_initial=True) / counts.sum()
+    edges = np.concatenate([middles[:1] - 1, middles, middles[-1:] + 1])
+    shares = np.cumulative_sum(counts, include_initial=True) / counts.sum()
+    return shares, (edges[:-1] + edges[1:]) / 2, np.diff(edges)
 
 
-def _best_share(ranker: Ranker, labelled: DataFrame, cuts: np.ndarray, shares: np.ndarray) -> float:
-    def rejected(label: int) -> np.ndarray:
-        middles, counts = _histogram(ranker, labelled.where(F.col("label") == label))
-        return np.cumulative_sum(counts, include_initial=True)[np.searchsorted(middles, cuts)]
-
-    excess_errors = rejected(1) - rejected(0)
-    best = np.flatnonzero(excess_errors == excess_errors.min())
-    centre = (cuts[best[0]] + cuts[best[-1]]) / 2
-    return shares[best[np.abs(cuts[best] - centre).argmin()]]
+def _below(ranker: Ranker, labelled: DataFrame, label: int, cuts: np.ndarray) -> np.ndarray:
+    """How many rows with that label each of the cuts would reject."""
+    middles, counts = _histogram(ranker, labelled.where(F.col("label") == label))
+    return np.cumulative_sum(counts, include_initial=True)[np.searchsorted(middles, cuts)]
 
 
 def _features(spark: SparkSession, text_column: str) -> Column:

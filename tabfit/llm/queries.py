@@ -111,9 +111,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_VECTORS_SQL = f"""
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor({VECTOR_SCALE} * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor({VECTOR_SCALE} * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT query.vec_id AS query_id, other.vec_id,
            list_dot_product(query.vector, other.vector)::BIGINT AS score

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import cycle
+from itertools import accumulate, cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from tabfit.operators.ordering import running_sums
 # The flow and the broadcast of its cut points have one entry per pattern.
 MAX_PATTERNS = 100_000
 
-_STRETCHES = "array<struct<source string, passes int, last_draw bigint>>"
+_STRETCHES = "array<struct<source string, passes int, last_draw bigint, filler bigint>>"
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class SourceMix:
     """How often each document is taken, and for which source.
 
     ``stretches`` has, for each pattern, where its sources' stretches end: after so many whole
-    passes, and then at the document with a certain draw.
+    passes, at the document with a certain draw, and with one more that best fills what is left.
     """
 
     quotas: dict[Source, Quota]
@@ -74,7 +74,7 @@ class SourceMix:
         point order with null last. No document is taken more than ``max_repeats`` times, so
         targets stop at that multiple of their source and the excess goes to the others.
 
-        Documents are taken whole, so each end of a stretch is off by at most half a document. A
+        Documents are taken whole, so each end of a stretch may be off by a part of a document. A
         null or negative size counts as 0. Rows that share their sources and id, null included,
         are taken or left together. An empty table gives a mix that takes nothing.
         """
@@ -93,10 +93,11 @@ class SourceMix:
         quotas, flow = _route(sizes, weights, budget, max_repeats)
         ends = []
         for pattern, name in names.items():
-            played = 0
-            for source in (source for source in pattern if flow[source][pattern]):
-                played += flow[source][pattern]
-                ends.append((name, source, *divmod(played, sizes[pattern])))
+            sources = [source for source in pattern if flow[source][pattern]]
+            lengths = [flow[source][pattern] for source in sources]
+            following = [*lengths[1:], sizes[pattern]]
+            for source, played, room in zip(sources, accumulate(lengths), following):
+                ends.append((name, source, *divmod(played, sizes[pattern]), room))
         return cls(quotas, _find_stretches(tape, ends), id_column, source_column, seed)
 
     def assign(self, docs: DataFrame, name: str = "taken_for") -> DataFrame:
@@ -110,7 +111,8 @@ class SourceMix:
         draw = _draw(self.id_column, self.seed)
 
         def play(taken: Column, end: Column) -> Column:
-            so_far = end["passes"] + F.when(draw <= end["last_draw"], 1).otherwise(0)
+            in_last_pass = (draw <= end["last_draw"]) | (draw == end["filler"])
+            so_far = end["passes"] + F.when(in_last_pass, 1).otherwise(0)
             return F.concat(taken, F.array_repeat(end["source"], so_far - F.size(taken)))
 
         nothing = F.array().cast("array<string>")
@@ -166,18 +168,30 @@ def _route(
 
 
 def _find_stretches(tape: DataFrame, ends: Sequence[tuple]) -> dict[str, list[dict]]:
-    """Turn each end's offset on the tape into the draw of the last document mostly before it."""
-    schema = "pattern string, source string, passes int, offset bigint"
+    """Turn each end's offset on the tape into the draws of its last document and its filler.
+
+    The filler comes from the ``room`` after the end, so that it leaves the next stretch right too.
+    """
+    spark = tape.sparkSession
     played = running_sums(tape, ["pattern"], [F.col("draw")], {"end": F.col("size")})
-    found = (
-        played.join(F.broadcast(small_table(tape.sparkSession, ends, schema)), "pattern")
-        .where(2 * F.col("end") - F.col("size") < 2 * F.col("offset"))
-        .groupBy("pattern", "source")
-        .max("draw")
+    played = pin_as_parquet(played)
+    schema = "pattern string, source string, passes int, offset bigint, room bigint"
+
+    def per_end(rows: list[tuple], columns: str, where: str, choice: str) -> dict:
+        beside = played.join(F.broadcast(small_table(spark, rows, columns)), "pattern")
+        chosen = beside.where(where).groupBy("pattern", "source").agg(F.expr(choice))
+        return {(pattern, source): value for pattern, source, value in chosen.collect()}
+
+    last = defaultdict(lambda: (0, None))
+    last |= per_end(ends, schema, "end <= offset", "max(struct(end, draw))")
+    fillers = per_end(
+        [(*end, end[3] - last[end[:2]][0]) for end in ends],
+        f"{schema}, gap bigint",
+        "end > offset AND end <= offset + room AND abs(size - gap) < gap",
+        "min_by(draw, struct(abs(size - gap), draw))",
     )
-    last_draws = {(pattern, source): draw for pattern, source, draw in found.collect()}
     stretches = defaultdict(list)
-    for pattern, source, passes, _ in ends:
-        last_draw = last_draws.get((pattern, source))
-        stretches[pattern].append({"source": source, "passes": passes, "last_draw": last_draw})
+    for pattern, source, passes, _, _ in ends:
+        draws = {"last_draw": last[pattern, source][1], "filler": fillers.get((pattern, source))}
+        stretches[pattern].append({"source": source, "passes": passes, **draws})
     return dict(stretches)

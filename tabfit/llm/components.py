@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.core.workspace import pin_as_parquet
@@ -26,7 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         picks.append(_pick_first_neighbours(links, step // _STEPS_PER_ORDER))
-        links = _between_different_nodes(_moved(_moved(links, "left", picks[-1]), "right", picks[-1]))
+        for end in ("left", "right"):
+            links = _moved(links, end, picks[-1])
+        links = _between_different_nodes(links)
 
     roots = picks.pop() if picks else links.toDF("node", "root")
     for earlier in reversed(picks):
@@ -40,12 +42,13 @@ def _between_different_nodes(links: DataFrame) -> DataFrame:
 
 
 def _pick_first_neighbours(links: DataFrame, order: int) -> DataFrame:
-    def place(name: str):
+    def place(name: str) -> Column:
         return F.xxhash64(F.lit(order), name) if order else F.col(name)
 
     first = F.when(place("left") < place("right"), F.col("left")).otherwise(F.col("right"))
     offers = links.select(F.explode(F.array("left", "right")).alias("node"), first.alias("first"))
-    return pin_as_parquet(offers.groupBy("node").agg(F.min_by("first", place("first")).alias("root")))
+    root = F.min_by("first", place("first")).alias("root")
+    return pin_as_parquet(offers.groupBy("node").agg(root))
 
 
 def _moved(table: DataFrame, name: str, picks: DataFrame) -> DataFrame:

@@ -167,8 +167,8 @@ def _words_around(scheme: SeedScheme) -> list[Column]:
 def _benchmark_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
     seeds = _seeds(benchmark.select("item_id", text_of("text").alias("text")), scheme)
     needed = F.least(F.size("words"), F.lit(scheme.window - scheme.substitutions)).alias("needed")
-    placed = seeds.select("item_id", "seed", F.array(*_words_around(scheme)).alias("around"), needed)
-    return placed.groupBy("seed", "around", "needed").agg(F.min("item_id").alias("item_id"))
+    around = F.array(*_words_around(scheme)).alias("around")
+    return seeds.groupBy("seed", around, needed).agg(F.min("item_id").alias("item_id"))
 
 
 def _verified(corpus: DataFrame, seeds: DataFrame, scheme: SeedScheme) -> DataFrame:

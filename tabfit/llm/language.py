@@ -14,7 +14,6 @@ text counts once. Long texts thus decide for themselves, and short ones follow t
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +59,8 @@ _DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*+=\s*+["']?([a-z]++)"""
 
 # Letters in lower case and bytes beyond ASCII stay; everything else becomes a space.
 _FOLDED = np.array(
-    [b if b > 127 or chr(b) in ascii_lowercase else 32 for b in bytes(range(256)).lower()], np.uint32
+    [byte if byte > 127 or chr(byte).islower() else 32 for byte in bytes(range(256)).lower()],
+    np.uint32,
 )
 
 
@@ -79,7 +79,8 @@ class TextModel:
         ship_library(docs.sparkSession)
         language = column(language_column).cast("string")
         labelled = docs.where(language.isNotNull())
-        names = sorted(row[0] for row in labelled.select(language).distinct().take(MAX_LANGUAGES + 1))
+        found = labelled.select(language).distinct().take(MAX_LANGUAGES + 1)
+        names = sorted(name for (name,) in found)
         if len(names) > MAX_LANGUAGES:
             raise ValueError(f"'{language_column}' has over {MAX_LANGUAGES} languages")
 
@@ -152,13 +153,14 @@ def identify_languages(
         place = F.array_position(name, F.array_max(name)).cast("int")
         return F.when(F.array_max(name) > 0, F.get(names, place - 1))
 
+    total = F.aggregate("posterior", F.lit(0.0), _plus)
     return rows.select(
         F.col("id").alias(id_column),
         "host",
         "declared_lang",
         likeliest("own").alias("text_lang"),
         likeliest("posterior").alias("lang"),
-        (F.array_max("posterior") / _total(F.col("posterior"))).alias("probability"),
+        (F.array_max("posterior") / total).alias("probability"),
     )
 
 
@@ -174,16 +176,15 @@ def _with_posterior(
 
     rows = lookup(rows, _host_votes(rows, size), ["host"])
     suffix = F.substring_index("host", ".", -1)
-    odds = [
-        F.when(suffix.isin(*suffixes.get(name, ())), SUFFIX_ODDS).otherwise(1.0) for name in languages
-    ]
-    prior = _smoothed(crawl, F.array_repeat(F.lit(1.0), size))
-    prior = F.zip_with(prior, F.array(*odds), lambda share, factor: share * factor)
+    favoured = F.array(*(suffix.isin(*suffixes.get(name, ())) for name in languages))
+    overall = _smoothed(crawl, F.array_repeat(F.lit(1.0), size))
+    odds = F.transform(favoured, lambda is_local: F.when(is_local, SUFFIX_ODDS).otherwise(1.0))
+    rows = rows.withColumn("prior", F.zip_with(overall, odds, lambda share, factor: share * factor))
     for level in ("suffix_votes", "domain_votes", "host_votes"):
-        prior = _smoothed(_without_own(F.col(level)), prior)
+        rows = rows.withColumn("prior", _smoothed(_without_own(F.col(level)), F.col("prior")))
 
     alike = F.get(literal_array(by_declared.tolist(), "array<double>"), F.col("declared"))
-    rows = rows.withColumns({"prior": prior, "crawl": crawl, "alike": _without_own(alike)})
+    rows = rows.withColumns({"crawl": crawl, "alike": _without_own(alike)})
 
     def posterior(prior: Column, place: Column) -> Column:
         mistake = (1 - DECLARATION_TRUST) / max(size - 1, 1)
@@ -216,17 +217,15 @@ def _without_own(votes: Column) -> Column:
 
 def _smoothed(votes: Column, parent: Column) -> Column:
     """``votes`` plus ``PRIOR_PAGES`` more that are spread in the proportions of ``parent``."""
-    return F.aggregate(
-        F.array(parent),
-        votes,
-        lambda own, shares: F.zip_with(
-            own, shares, lambda vote, share: vote + PRIOR_PAGES * share / _total(shares)
-        ),
-    )
+
+    def spread(total: Column) -> Column:
+        return F.zip_with(votes, parent, lambda vote, share: vote + PRIOR_PAGES * share / total)
+
+    return F.aggregate(parent, F.lit(0.0), _plus, spread)
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def _plus(so_far: Column, value: Column) -> Column:
+    return so_far + value
 
 
 def _padded(text: Column) -> Column:

@@ -5,6 +5,8 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 embedding). Where SQL can state a result, a constant beside the function does so for DuckDB.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from tabfit.llm.token_shards import TokenShards
 from tabfit.llm.url_filter import ALLOW, BLOCK, WrittenRule, judge_urls
 from tabfit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The sources weigh this in turn, and share this multiple of the corpus.
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
@@ -172,7 +176,8 @@ def write_and_verify_shards(docs: DataFrame, folder: str | None = None) -> DataF
     """Write shards, by default to the shared folder; then each document's place and checksum."""
     folder = folder or new_folder(docs.sparkSession, "tokens")
     shards = TokenShards.write(docs, folder, tokenizer_path(TRAINING_VOCABULARY), END_ID)
-    return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    log.info("Wrote %d tokens to %s", shards.n_tokens, folder)
+    return shards.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def _is_held_out() -> Column:

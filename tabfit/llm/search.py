@@ -87,7 +87,8 @@ def top_k(
 
 
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = table.select(column(id_column).cast("bigint"), column(vector_column)).toDF("id", "vector")
+    own_id = column(id_column).cast("bigint")
+    rows = table.select(own_id.alias("id"), column(vector_column).alias("vector"))
     if not isinstance(rows.schema["vector"].dataType.elementType, IntegralType):
         raise TypeError(f"'{vector_column}' must hold integers; quantise it first")
     whole = rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))

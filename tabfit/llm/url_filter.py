@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabfit.core.literals import small_table
 from tabfit.core.workspace import pin_as_parquet
 from tabfit.functions.columns import column
-from tabfit.llm.columns import text_of, url_host, url_path
+from tabfit.llm.columns import spare_name, text_of, url_host, url_path
 from tabfit.operators.lookup import lookup
 
 ALLOW = "allow"
@@ -93,7 +93,7 @@ class MinedRules:
             schema = "rule string, tokens array<string>, support double, confidence double"
             return cls((), small_table(labelled.sparkSession, [], schema))
 
-        signature = _signature(F.col("tokens"), vocabulary).alias("signature")
+        signature = _signature("tokens", vocabulary).alias("signature")
         candidates = _frequent_combinations(blocked.select(signature), settings)
         tallies = rows.groupBy(signature).agg(
             F.count("*").alias("matched"), F.count_if("blocked").alias("right")
@@ -103,24 +103,28 @@ class MinedRules:
             .groupBy("rule")
             .agg(F.sum("right").alias("right"), F.sum("matched").alias("matched"))
         )
-        confidence = (F.col("right") / F.col("matched")).alias("confidence")
-        sound = measured.where((F.col("right") >= min_count) & (confidence >= settings.min_confidence))
-        support = (F.col("right") / n_blocked).alias("support")
-        sound = sound.select("rule", F.split("rule", " ").alias("tokens"), support, confidence)
-        return cls(vocabulary, _most_general(pin_as_parquet(sound)))
-
-    def match(self, urls: DataFrame) -> DataFrame:
-        """Add ``mined_rule`` to a table with ``url``: its most confident rule, or null."""
-        signed = urls.withColumn("signature", _signature(url_tokens(text_of("url")), self.vocabulary))
-        signed = pin_as_parquet(signed.drop("mined_rule"))
-        matched = _matches(signed.select("signature").distinct(), self.rules)
+        rated = measured.where(F.col("right") >= min_count).select(
+            "rule",
+            F.split("rule", " ").alias("tokens"),
+            (F.col("right") / n_blocked).alias("support"),
+            (F.col("right") / F.col("matched")).alias("confidence"),
+        )
+        sound = pin_as_parquet(rated.where(F.col("confidence") >= settings.min_confidence))
+        return cls(vocabulary, _most_general(sound))
+
+    def match(self, pages: DataFrame, url_column: str = "url") -> DataFrame:
+        """``pages`` with ``mined_rule`` set to the most confident rule that matches, or null."""
+        key = spare_name(pages, "signature")
+        tokenised = pages.drop("mined_rule").withColumn(key, url_tokens(text_of(url_column)))
+        signed = pin_as_parquet(tokenised.withColumn(key, _signature(key, self.vocabulary)))
+        matched = _matches(signed.select(key).toDF("signature").distinct(), self.rules)
         order = F.struct(-F.col("confidence"), -F.col("support"), "rule")
         best = (
             matched.join(F.broadcast(self.rules), "rule")
-            .groupBy("signature")
+            .groupBy(F.col("signature").alias(key))
             .agg(F.min_by("rule", order).alias("mined_rule"))
         )
-        return lookup(signed, pin_as_parquet(best), ["signature"]).drop("signature")
+        return lookup(signed, pin_as_parquet(best), [key]).drop(key)
 
 
 def url_tokens(url: Column) -> Column:
@@ -186,9 +190,11 @@ def judge_urls(
     )
 
 
-def _signature(tokens: Column, vocabulary: Sequence[str]) -> Column:
+def _signature(name: str, vocabulary: Sequence[str]) -> Column:
     """The tokens that rules can ask for. Addresses that agree in them are matched only once."""
-    return F.filter(tokens, lambda token: token.isin(*vocabulary))
+    # As text, thousands of literals cost one call into the JVM. A token holds no quote to escape.
+    listed = "', '".join(vocabulary)
+    return F.expr(f"filter({name}, token -> token IN ('{listed}'))")
 
 
 def _frequent_combinations(blocked: DataFrame, settings: MiningSettings) -> DataFrame:
@@ -201,7 +207,8 @@ def _frequent_combinations(blocked: DataFrame, settings: MiningSettings) -> Data
 
 def _matches(signatures: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct row of ``signatures`` with each ``rule`` of which it has all the tokens."""
-    index = rules.select(F.explode("tokens").alias("token"), "rule", F.size("tokens").alias("needs"))
+    needs = F.size("tokens").alias("needs")
+    index = rules.select(F.explode("tokens").alias("token"), "rule", needs)
     hits = signatures.withColumn("token", F.explode("signature")).join(F.broadcast(index), "token")
     tallied = hits.groupBy(*signatures.columns, "rule", "needs").count()
     return tallied.where(F.col("count") == F.col("needs")).drop("count", "needs")

@@ -1,7 +1,7 @@
 """From a table's columns to a feature vector: index the categories, scale, assemble."""
 
 import math
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tabfit.core.files import read_json, write_json
 from tabfit.functions.columns import as_number, column, literal_array
-from tabfit.operators.binning import Edges, with_bin
 from tabfit.operators.indexing import CategoryIndex
 from tabfit.operators.scaling import MIDPOINT, Ranges
 from tabfit.operators.schema import ColumnRoles, require_columns
@@ -25,23 +24,13 @@ class FeatureEncoder:
     roles: ColumnRoles
     categories: CategoryIndex
     ranges: Ranges | None
-    edges: Edges = field(default_factory=dict)
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, roles: ColumnRoles, scale: bool = True, weight: str | None = None
-    ) -> "FeatureEncoder":
-        """Learn the category indexes and, if the features are to be scaled, their ranges.
-
-        ``weight`` names a column that says how many rows each row stands for.
-        """
-        categories = CategoryIndex.fit(rows, roles.categorical, weight)
+    def fit(cls, rows: DataFrame, roles: ColumnRoles, scale: bool = True) -> "FeatureEncoder":
+        """Learn the category indexes and, if the features are to be scaled, their ranges."""
+        categories = CategoryIndex.fit(rows, roles.categorical)
         return cls(roles, categories, _source_ranges(rows, roles, categories) if scale else None)
 
-    def binned(self, edges: Edges) -> "FeatureEncoder":
-        """An encoder that gives, for the numbers with ``edges``, their bin scaled from 0 to 1."""
-        return replace(self, edges=edges)
-
     @property
     def slots(self) -> list[str]:
         """The names of the columns that :meth:`encode` adds, in vector order."""
@@ -50,11 +39,7 @@ class FeatureEncoder:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add one double column per feature. Categories may be null or unseen."""
         require_columns(rows, self.roles.features)
-        slots = _slot_names(self.roles)
-        rows = self.categories.apply(rows, slots)
-        for name, edges in self.edges.items():
-            rows = with_bin(rows, as_number(name), edges, slots[name])
-        return rows.withColumns(self._values)
+        return self.categories.apply(rows, _slot_names(self.roles)).withColumns(self._values)
 
     def pack(self, encoded: DataFrame, name: str = FEATURES) -> DataFrame:
         """Replace the columns that :meth:`encode` added by one MLlib vector.
@@ -88,31 +73,28 @@ class FeatureEncoder:
         """Write the encoder to a new folder."""
         self.categories.save(spark, f"{path}/categories")
         ranges = self.ranges and self.ranges.by_column
-        saved = {"roles": asdict(self.roles), "ranges": ranges, "edges": self.edges}
-        write_json(spark, f"{path}/encoder.json", saved)
+        write_json(spark, f"{path}/encoder.json", {"roles": asdict(self.roles), "ranges": ranges})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
         """Read what :meth:`save` wrote."""
         saved = read_json(spark, f"{path}/encoder.json")
+        if saved.get("edges"):
+            raise ValueError(f"{path} holds a model of version 0.1 on binned numbers; fit it again")
         roles, ranges = saved["roles"], saved["ranges"]
         return cls(
             ColumnRoles(roles["label"], tuple(roles["categorical"]), tuple(roles["numeric"])),
             CategoryIndex.load(spark, f"{path}/categories"),
             None if ranges is None else Ranges(ranges),
-            saved["edges"],
         )
 
     @cached_property
     def _values(self) -> dict[str, Column]:
         sources = _slot_sources(self.roles)
-        slots = _slot_names(self.roles)
-        return {slot: self._value(name, slot, sources[name]) for name, slot in slots.items()}
+        return {slot: self._value(sources[name]) for name, slot in _slot_names(self.roles).items()}
 
-    def _value(self, feature: str, slot: str, source: str) -> Column:
-        if feature in self.edges:
-            value = column(slot) / len(self.edges[feature])
-        elif self.ranges is None:
+    def _value(self, source: str) -> Column:
+        if self.ranges is None:
             value = as_number(source)
         elif source in self.ranges.by_column:
             value = self.ranges.scaled(source)

@@ -1,22 +1,32 @@
 """The two-class random forest: fitting it, scoring with it and keeping it."""
 
+import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.core.files import read_json, write_json
+from tabfit.core.settings import shuffle_partitions
+from tabfit.functions.columns import column
 from tabfit.functions.hashing import DEFAULT_SEED
 from tabfit.ml.features import FeatureEncoder
-from tabfit.ml.training_set import LABEL, VECTOR, WEIGHT, TrainingSet
 from tabfit.operators.indexing import LabelIndex
 from tabfit.operators.schema import ColumnRoles
 
+VECTOR = "_vector"
+LABEL = "_label"
 VOTES = "_votes"
-LEAVES = "_leaves"
+
+# Every task sends statistics for every tree node, which outweigh the work on fewer rows.
+MIN_ROWS_PER_TASK = 25_000
+
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True, order=True)
@@ -27,6 +37,10 @@ class ForestSettings:
     max_depth: int = 5
     num_trees: int = 100
 
+    def as_params(self) -> dict[str, int]:
+        """The same under the names that MLlib uses."""
+        return {"maxBins": self.max_bins, "maxDepth": self.max_depth, "numTrees": self.num_trees}
+
 
 DEFAULT_SETTINGS = ForestSettings()
 
@@ -47,44 +61,70 @@ def settings_grid(
 DEFAULT_GRID = settings_grid()
 
 
-class _ForestModel(RandomForestClassificationModel):
-    """Wraps its trees only on request. PySpark does so after every fit, at a second per forest."""
+def labelled_rows(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """The rows that a model can learn from."""
+    return rows.where(column(roles.label).isNotNull())
 
-    @property
-    def trees(self):
-        return super().trees
-
-
-class _Forest(RandomForestClassifier):
-    def _create_model(self, java_model) -> RandomForestClassificationModel:
-        return _ForestModel(java_model)
-
-
-def grow_forest(
-    cells: DataFrame, settings: ForestSettings, seed: int = DEFAULT_SEED
-) -> RandomForestClassificationModel:
-    """Fit MLlib's forest to the result of :meth:`TrainingSet.cells`."""
-    estimator = _Forest(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        weightCol=WEIGHT,
-        rawPredictionCol=VOTES,
-        leafCol=LEAVES,
-        probabilityCol="",
-        predictionCol="",
-        maxBins=settings.max_bins,
-        maxDepth=settings.max_depth,
-        numTrees=settings.num_trees,
-        seed=seed,
-        # Remembering each cell's node halves the time, as no level walks the trees from the root.
-        cacheNodeIds=True,
-    )
-    return estimator.fit(cells)
+
+class TrainingSet(ExitStack):
+    """One min-max scaled vector per labelled row, cached for the fits within a ``with`` block.
+
+    The rows must hold exactly two classes. Pass ``labels`` and ``row_count`` if they are known.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        roles: ColumnRoles,
+        labels: LabelIndex | None = None,
+        row_count: int | None = None,
+    ):
+        super().__init__()
+        if not roles.features:
+            raise ValueError("no column is left to learn from")
+        rows = labelled_rows(rows, roles)
+        self.labels = labels or LabelIndex.fit_two_classes(rows, roles.label)
+        self.encoder = FeatureEncoder.fit(rows, roles)
+
+        worthwhile = math.ceil((row_count or rows.count()) / MIN_ROWS_PER_TASK)
+        tasks = min(worthwhile, shuffle_partitions(rows.sparkSession))
+        dealt = self._encode(rows).repartition(tasks)
+        # MLlib draws its samples by position, so a partition that is lost must come back in order.
+        self.vectors = self._cache(dealt.sortWithinPartitions(*dealt.columns))
+
+    def vectors_of(self, rows: DataFrame) -> DataFrame:
+        """The cached vectors of those other ``rows`` that have one of the two labels."""
+        return self._cache(self._encode(rows).where(F.col(LABEL).isNotNull()))
+
+    def fit(self, settings: ForestSettings, seed: int = DEFAULT_SEED) -> "Classifier":
+        """Grow MLlib's forest on the vectors."""
+        estimator = RandomForestClassifier(
+            featuresCol=VECTOR,
+            labelCol=LABEL,
+            rawPredictionCol=VOTES,
+            probabilityCol="",
+            predictionCol="",
+            seed=seed,
+            # Remembering each row's node halves the time, as no level starts from the roots.
+            cacheNodeIds=True,
+            **settings.as_params(),
+        )
+        return Classifier(self.encoder, self.labels, settings, estimator.fit(self.vectors))
+
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        label = self.labels.encode(column(self.encoder.roles.label)).cast("double")
+        indexed = label.alias(LABEL, metadata=_TWO_CLASSES)
+        return self.encoder.encode(rows).select(*self.encoder.slots, indexed)
+
+    def _cache(self, encoded: DataFrame) -> DataFrame:
+        vectors = self.encoder.pack(encoded, VECTOR).persist()
+        self.callback(vectors.unpersist)
+        return vectors
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted forest with all it needs to score rows: indexes, ranges, bins and labels."""
+    """A fitted forest with all it needs to score rows: indexes, ranges and labels."""
 
     encoder: FeatureEncoder
     label_index: LabelIndex
@@ -100,10 +140,8 @@ class Classifier:
         seed: int = DEFAULT_SEED,
     ) -> "Classifier":
         """Learn from all labelled ``rows``, which must hold exactly two classes."""
-        training = TrainingSet(rows, roles, [settings.max_bins])
-        encoder = training.encoders()[settings.max_bins]
-        forest = grow_forest(training.cells(encoder), settings, seed)
-        return cls(encoder, training.labels, settings, forest)
+        with TrainingSet(rows, roles) as training:
+            return training.fit(settings, seed)
 
     @property
     def labels(self) -> tuple[str, ...]:
@@ -130,7 +168,12 @@ class Classifier:
             "prediction": prediction,
             "predicted_label": self.label_index.decode(prediction),
         }
-        return voted.withColumns(verdict).drop(VOTES, LEAVES, VECTOR)
+        return voted.withColumns(verdict).drop(VOTES, VECTOR)
+
+    def auc(self, vectors: DataFrame) -> float:
+        """The exact area under ROC on :meth:`TrainingSet.vectors_of` rows with both classes."""
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=VOTES, labelCol=LABEL, numBins=0)
+        return evaluator.evaluate(self.forest.transform(vectors))
 
     def probability_of(self, label: str | None = None) -> Column:
         """The column of :meth:`score` that holds the chance of ``label``.

@@ -1,63 +1,16 @@
 """Cutting numbers into ordered bins at their quantiles."""
 
-import itertools
 import math
 import sys
-from collections import Counter
-from collections.abc import Collection, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tabfit.functions.columns import as_number
-from tabfit.operators.frequencies import approx_category_counts
 
-# The rising edges between the bins of each column that is binned.
-Edges = dict[str, list[float]]
-
-QUANTILE_ERROR = 1e-4
-
-
-def fit_edges(
-    table: DataFrame,
-    columns: Sequence[str],
-    bin_counts: Collection[int],
-    parts: Mapping[Hashable, Column],
-) -> dict[tuple[Hashable, int], Edges]:
-    """Edges for each of the ``parts``, which are row conditions, and each number of bins.
-
-    A column with no more distinct values than bins gets none. All this takes two passes.
-    """
-    distinct = {}
-    if columns:
-        estimates = approx_category_counts(table, columns).collect()
-        distinct = {found.column_name: found.approx_categories for found in estimates}
-    crowded = [name for name in columns if distinct[name] > min(bin_counts)]
-    wanted = list(itertools.product(parts, crowded))
-    values = [F.when(parts[part], as_number(name)) for part, name in wanted]
-    shares = sorted({step / bins for bins in bin_counts for step in range(1, bins)})
-
-    edges = {(part, bins): {} for part in parts for bins in bin_counts}
-    for (part, name), found in zip(wanted, _quantiles(table, values, shares), strict=True):
-        for bins in bin_counts:
-            if found and distinct[name] > bins:
-                cuts = [found[step / bins] for step in range(1, bins)]
-                edges[part, bins][name] = quantile_edges(cuts)
-    return edges
-
-
-def quantile_edges(quantiles: Iterable[float], isolate_all: bool = False) -> list[float]:
-    """Edges that end a bin just after each quantile.
-
-    A value common enough to be more than one quantile also starts a bin, and so has it to itself.
-    With ``isolate_all``, every quantile does. Otherwise there are no more edges than quantiles.
-    """
-    edges = set()
-    for value, repeats in Counter(quantiles).items():
-        edges.add(math.nextafter(value, math.inf))
-        if isolate_all or repeats > 1:
-            edges.add(value)
+def quantile_edges(quantiles: Iterable[float]) -> list[float]:
+    """Edges that give each quantile a bin to itself, and each stretch between two another."""
+    edges = {edge for value in quantiles for edge in (value, math.nextafter(value, math.inf))}
     return sorted({min(edge, sys.float_info.max) for edge in edges if edge > -math.inf})
 
 
@@ -68,12 +21,3 @@ def with_bin(table: DataFrame, number: Column, edges: Sequence[float], output: s
     bucketizer = Bucketizer(splits=splits, inputCol="_number", outputCol=output)
     numbers = table.withColumn("_number", number + 0.0).drop(output)
     return bucketizer.transform(numbers).drop("_number")
-
-
-def _quantiles(table: DataFrame, values: list[Column], shares: list[float]) -> list[dict]:
-    """For each expression, its quantile at each share; nothing for one that is always null."""
-    if not values:
-        return []
-    numbered = table.select([value.alias(f"value_{i}") for i, value in enumerate(values)])
-    found = numbered.approxQuantile(numbered.columns, shares, QUANTILE_ERROR)
-    return [dict(zip(shares, quantiles, strict=False)) for quantiles in found]

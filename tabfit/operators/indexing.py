@@ -1,7 +1,7 @@
 """Numbering categories and labels from 0 by falling frequency, ties by rising code point."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tabfit.core.files import read_json, write_json
 from tabfit.core.workspace import pin
 from tabfit.functions.columns import column, literal_array
 from tabfit.operators.frequencies import category_counts
-from tabfit.operators.lookup import lookup
+from tabfit.operators.lookup import HOT_KEY_SHARE, KeyProfile, lookup, total_bytes
 from tabfit.operators.ordering import running_sums
 
 # A vocabulary within both limits travels with the query plan. Any other stays a table.
@@ -33,41 +33,50 @@ class CategoryIndex:
     """The numbered categories of several columns, of which each may have any number.
 
     ``sizes`` counts the known categories of every column. Small vocabularies are listed in
-    ``inline`` in index order, and all others are rows of the table ``large``.
+    ``inline`` in index order. All others are rows of the table ``large``, and ``profiles`` has
+    what a join with them needs to know.
     """
 
     sizes: dict[str, int]
     inline: dict[str, list[str]]
     large: DataFrame | None
+    profiles: dict[str, KeyProfile]
 
     @classmethod
-    def fit(
-        cls, table: DataFrame, columns: Sequence[str], weight: str | None = None
-    ) -> "CategoryIndex":
-        """Learn the categories of all ``columns`` from one scan of rows, or of weighted rows."""
+    def fit(cls, table: DataFrame, columns: Sequence[str]) -> "CategoryIndex":
+        """Learn the categories of all ``columns`` from one scan."""
         if not columns:
-            return cls({}, {}, None)
-        counts = pin(category_counts(table, columns, weight))
+            return cls({}, {}, None, {})
+        counts = pin(category_counts(table, columns))
         measured = counts.groupBy("column_name").agg(
-            F.count("*"), F.sum(F.octet_length("category"))
+            F.count("*"), F.sum("row_count"), total_bytes(counts.drop("column_name"))
         )
-        sizes, too_large = dict.fromkeys(columns, 0), []
-        for name, size, total_bytes in measured.collect():
+        sizes, profiles, is_wanted = dict.fromkeys(columns, 0), {}, F.lit(True)
+        for name, size, row_count, entry_bytes in measured.collect():
             sizes[name] = size
-            if size > MAX_INLINE_CATEGORIES or total_bytes > MAX_INLINE_BYTES:
-                too_large.append(name)
-
-        is_large = F.col("column_name").isin(too_large)
-        inline = {name: [] for name in columns if name not in too_large}
-        for entry in sorted(counts.where(~is_large).collect(), key=_index_order):
-            inline[entry.column_name].append(entry.category)
-        large = pin(rank_categories(counts.where(is_large))) if too_large else None
-        return cls(sizes, inline, large)
+            if size > MAX_INLINE_CATEGORIES or entry_bytes > MAX_INLINE_BYTES:
+                profiles[name] = KeyProfile(entry_bytes, [])
+                is_hot = F.col("row_count") >= HOT_KEY_SHARE * row_count
+                is_wanted &= (F.col("column_name") != name) | is_hot
+
+        # Of a large vocabulary, only the hashes of its at most 1 / HOT_KEY_SHARE hot keys are read.
+        is_large = F.col("column_name").isin(*profiles)
+        wanted = counts.where(is_wanted).withColumn("hash", F.xxhash64("category"))
+        wanted = wanted.withColumn("category", F.when(is_large, "").otherwise(F.col("category")))
+        inline = {name: [] for name in columns if name not in profiles}
+        for entry in sorted(wanted.collect(), key=_index_order):
+            if entry.column_name in profiles:
+                profiles[entry.column_name].hot_hashes.append(entry.hash)
+            else:
+                inline[entry.column_name].append(entry.category)
+        large = pin(rank_categories(counts.where(is_large))) if profiles else None
+        return cls(sizes, inline, large, profiles)
 
     def apply(self, table: DataFrame, outputs: Mapping[str, str] | None = None) -> DataFrame:
         """Add each column's index as ``outputs[column]``, by default ``<column>_index``.
 
-        Null and unseen values get the number of known categories as their index.
+        Null and unseen values get the number of known categories as their index. This runs no
+        job, and works on a stream.
         """
         indexes = {}
         for name, size in self.sizes.items():
@@ -83,7 +92,9 @@ class CategoryIndex:
         """Write the index to a new folder."""
         if self.large is not None:
             self.large.write.parquet(f"{path}/large")
-        write_json(spark, f"{path}/index.json", {"sizes": self.sizes, "inline": self.inline})
+        profiles = {name: asdict(profile) for name, profile in self.profiles.items()}
+        saved = {"sizes": self.sizes, "inline": self.inline, "profiles": profiles}
+        write_json(spark, f"{path}/index.json", saved)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryIndex":
@@ -91,14 +102,15 @@ class CategoryIndex:
         saved = read_json(spark, f"{path}/index.json")
         all_inline = saved["sizes"].keys() == saved["inline"].keys()
         large = None if all_inline else spark.read.parquet(f"{path}/large")
-        return cls(saved["sizes"], saved["inline"], large)
+        profiles = {name: KeyProfile(**each) for name, each in saved.get("profiles", {}).items()}
+        return cls(saved["sizes"], saved["inline"], large, profiles)
 
     def _look_up(self, table: DataFrame, name: str, output: str) -> DataFrame:
         entries = self.large.where(F.col("column_name") == name).select(
             F.col("category").alias("_category"), F.col("category_index").alias(output)
         )
         texts = table.withColumn("_category", column(name).cast("string"))
-        return lookup(texts, entries, ["_category"]).drop("_category")
+        return lookup(texts, entries, ["_category"], self.profiles.get(name)).drop("_category")
 
 
 @dataclass(frozen=True)
@@ -108,19 +120,17 @@ class LabelIndex:
     labels: tuple[str, ...]
 
     @classmethod
-    def fit(cls, table: DataFrame, label: str, weight: str | None = None) -> "LabelIndex":
+    def fit(cls, table: DataFrame, label: str) -> "LabelIndex":
         """Learn the classes from the rows whose ``label`` is not null."""
-        classes = category_counts(table, [label], weight).take(MAX_CLASSES + 1)
+        classes = category_counts(table, [label]).take(MAX_CLASSES + 1)
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"{label!r} has over {MAX_CLASSES} values, so it is no class label")
         return cls(tuple(entry.category for entry in sorted(classes, key=_index_order)))
 
     @classmethod
-    def fit_two_classes(
-        cls, table: DataFrame, label: str, weight: str | None = None
-    ) -> "LabelIndex":
+    def fit_two_classes(cls, table: DataFrame, label: str) -> "LabelIndex":
         """Like :meth:`fit`, but raise ``ValueError`` unless there are exactly two classes."""
-        index = cls.fit(table, label, weight)
+        index = cls.fit(table, label)
         if len(index.labels) != 2:
             raise ValueError(f"{label!r} must have exactly two classes, not {len(index.labels)}")
         return index

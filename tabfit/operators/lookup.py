@@ -1,6 +1,7 @@
 """Looking rows up in a table of any size, by keys of any skew."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +20,32 @@ SALTS_PER_TASK = 4
 _BYTES_PER_FIELD = 16
 
 
-def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class KeyProfile:
+    """What a lookup would otherwise measure: the entries' size, and each hot key's ``xxhash64``."""
+
+    entry_bytes: int
+    hot_hashes: list[int]
+
+
+def lookup(
+    rows: DataFrame, entries: DataFrame, on: Sequence[str], known: KeyProfile | None = None
+) -> DataFrame:
     """Left-join ``entries``, which has at most one row per key, onto ``rows``.
 
     The entries are measured and broadcast if they fit. Otherwise both sides are shuffled, with
     the rows of each hot key, null included, spread over all tasks. ``entries`` is read twice, so
-    pin it first if it is costly to compute.
+    pin it first if it is costly to compute. With a ``known`` profile nothing is measured, so no
+    job runs and ``rows`` may be a stream.
     """
     added = [name for name in entries.columns if name not in on]
     if clashes := [name for name in added if name in rows.columns]:
         raise ValueError(f"the rows already have the columns {clashes}")
-    if fits_broadcast(entries):
+    limit = broadcast_limit(rows.sparkSession)
+    if known.entry_bytes <= limit if known else fits_broadcast(entries):
         joined = rows.join(F.broadcast(entries), list(on), "left")
     else:
-        joined = _salted_join(rows, entries, on)
+        joined = _salted_join(rows, entries, on, known)
     return joined.select(*map(column, rows.columns + added))
 
 
@@ -50,17 +63,28 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = broadcast_limit(table.sparkSession)
     if limit <= 0:
         return False
-    row_bytes = sum(_field_bytes(field) for field in table.schema)
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+    return table.agg(total_bytes(table)).first()[0] <= limit
 
 
-def _salted_join(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame:
-    # Equal keys of different types hash differently, so both sides use the rows' types.
-    key_hash = F.xxhash64(*(column(name).try_cast(rows.schema[name].dataType) for name in on))
+def total_bytes(table: DataFrame) -> Column:
+    """Aggregate: about how much memory the rows of ``table`` take when they are broadcast."""
+    return F.zeroifnull(F.sum(sum(_field_bytes(field) for field in table.schema)))
+
+
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     hashes = rows.select(key_hash.alias("key_hash"))
     # No hot key is missed, and at most 2 / HOT_KEY_SHARE are reported.
-    hot = approx_frequent_values(hashes, ["key_hash"], HOT_KEY_SHARE, HOT_KEY_SHARE / 4).collect()
-    is_hot = key_hash.isin([int(found.column_value) for found in hot])
+    hot = approx_frequent_values(hashes, ["key_hash"], HOT_KEY_SHARE, HOT_KEY_SHARE / 4)
+    return [int(found.column_value) for found in hot.collect()]
+
+
+def _salted_join(
+    rows: DataFrame, entries: DataFrame, on: Sequence[str], known: KeyProfile | None
+) -> DataFrame:
+    # Equal keys of different types hash differently, so both sides use the rows' types.
+    key_hash = F.xxhash64(*(column(name).try_cast(rows.schema[name].dataType) for name in on))
+    is_null = key_hash == F.xxhash64(F.lit(None))
+    is_hot = is_null | key_hash.isin(known.hot_hashes if known else _hot_hashes(rows, key_hash))
     salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
 
     # The input partition is a salt that separates exact copies and is the same on a retry.

@@ -17,7 +17,6 @@ from tabfit.operators.frequencies import column_names
 from tabfit.operators.ordering import running_sums
 
 DEFAULT_BINS = 1000
-PROBABILITY_STEPS = 1_000_000
 
 
 def class_flag(label: Column, positive: object = 1, negative: object = 0) -> Column:
@@ -27,18 +26,28 @@ def class_flag(label: Column, positive: object = 1, negative: object = 0) -> Col
 
 def roc_curve(table: DataFrame, score: str, is_positive: Column) -> DataFrame:
     """The true and false positives, and their rates, with each distinct score as ``threshold``."""
-    scored = _by_class(table, is_positive, [as_number(score).alias("score")])
-    at_or_above = {"true_positives": F.col("positives"), "false_positives": F.col("negatives")}
-    points = running_sums(_per_score(scored, by=[]), [], [F.desc("score")], at_or_above)
-    totals = points.agg(F.struct(F.sum("positives").alias("p"), F.sum("negatives").alias("n")))
-    return points.withColumn("totals", totals.scalar()).select(
+    return _cut_offs(table, score, is_positive).select(
         F.col("score").alias("threshold"),
-        *at_or_above,
+        "true_positives",
+        "false_positives",
         F.try_divide("true_positives", "totals.p").alias("true_positive_rate"),
         F.try_divide("false_positives", "totals.n").alias("false_positive_rate"),
     )
 
 
+def best_f1(table: DataFrame, score: str, is_positive: Column) -> tuple[float, float]:
+    """The highest F1 of calling the rows from some score upward positive, and that score.
+
+    Every distinct score is tried, and ties go to the highest.
+    """
+    predicted = F.col("true_positives") + F.col("false_positives")
+    f1 = 2 * F.col("true_positives") / (predicted + F.col("totals.p"))
+    [best] = _cut_offs(table, score, is_positive).agg(F.max(F.struct(f1, "score"))).first()
+    if best is None:
+        raise ValueError(f"no row has both a class and a value in {score!r}")
+    return tuple(best)
+
+
 def roc_auc(table: DataFrame, score: str, is_positive: Column, by: Sequence[str] = ()) -> DataFrame:
     """``positives``, ``negatives`` and the exact ``auc`` of each group; null if a class is absent.
 
@@ -72,43 +81,35 @@ def binned_auc_by_column(
     quantiles = negatives.approxQuantile(negatives.columns, shares, 0.1 / bins)
 
     for name, values in zip(scores, quantiles, strict=True):
-        edges = quantile_edges(values, isolate_all=True)
-        table = with_bin(table, as_number(name), edges, slots[name])
+        table = with_bin(table, as_number(name), quantile_edges(values), slots[name])
     scored = _stacked(table, {name: F.col(slots[name]) for name in scores}, is_positive)
     return _for_every_column(_area_of_few_scores(scored), scores)
 
 
-def probability_aucs(
-    table: DataFrame, probabilities: Mapping[str, Column], is_positive: Column, weight: Column
-) -> DataFrame:
-    """The area for each of several named probabilities, where a row stands for ``weight`` rows.
-
-    Probabilities count as equal if they agree to six places, which bounds their number without
-    a pass to find bins.
-    """
-    steps = {name: F.floor(chance * PROBABILITY_STEPS) for name, chance in probabilities.items()}
-    return _area_of_few_scores(_stacked(table, steps, is_positive, weight))
-
-
-def _by_class(
-    table: DataFrame, is_positive: Column, kept: Sequence[Column], weight: Column | int = 1
-) -> DataFrame:
+def _by_class(table: DataFrame, is_positive: Column, kept: Sequence[Column]) -> DataFrame:
     return table.where(is_positive.isNotNull()).select(
         *kept,
-        F.when(is_positive, weight).otherwise(0).alias("positives"),
-        F.when(is_positive, 0).otherwise(weight).alias("negatives"),
+        is_positive.cast("int").alias("positives"),
+        (~is_positive).cast("int").alias("negatives"),
     )
 
 
-def _stacked(
-    table: DataFrame, scores: Mapping[str, Column], is_positive: Column, weight: Column | int = 1
-) -> DataFrame:
+def _stacked(table: DataFrame, scores: Mapping[str, Column], is_positive: Column) -> DataFrame:
     named = [score.alias(name) for name, score in scores.items()]
-    return _by_class(table, is_positive, named, weight).unpivot(
+    return _by_class(table, is_positive, named).unpivot(
         ["positives", "negatives"], None, "score_column", "score"
     )
 
 
+def _cut_offs(table: DataFrame, score: str, is_positive: Column) -> DataFrame:
+    """The rows of each class at or above each distinct score, and the ``totals`` of both."""
+    scored = _by_class(table, is_positive, [as_number(score).alias("score")])
+    at_or_above = {"true_positives": F.col("positives"), "false_positives": F.col("negatives")}
+    points = running_sums(_per_score(scored, by=[]), [], [F.desc("score")], at_or_above)
+    totals = points.agg(F.struct(F.sum("positives").alias("p"), F.sum("negatives").alias("n")))
+    return points.withColumn("totals", totals.scalar())
+
+
 def _per_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = [F.sum(name).alias(name) for name in ("positives", "negatives")]
     return scored.where(F.col("score").isNotNull()).groupBy(*map(column, by), "score").agg(*counts)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tabfit.ml.forest import ForestSettings, TrainingSet
 from tests.made_up import arrow_table, write_tables
 
 
@@ -57,6 +58,19 @@ def as_if_large(configure) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def fitted(monkeypatch) -> list[ForestSettings]:
+    """The settings of every forest that is grown during one test."""
+    seen, grow = [], TrainingSet.fit
+
+    def recording(training, settings, seed):
+        seen.append(settings)
+        return grow(training, settings, seed)
+
+    monkeypatch.setattr(TrainingSet, "fit", recording)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def odd_tables(spark, tmp_path_factory) -> str:
     """A folder of small tables that are as awkward as their types allow."""

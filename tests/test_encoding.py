@@ -14,7 +14,8 @@ from tabfit.operators.indexing import MAX_INLINE_BYTES, CategoryIndex, LabelInde
 from tabfit.operators.scaling import Ranges
 from tabfit.operators.schema import ColumnRoles
 from tabfit.plans.preparation import PreparedPair
-from tests.support import assert_rows, data_dir, passenger_lists, rows_of
+from tabfit.streaming.runtime import StreamConfig, append_to_parquet
+from tests.support import assert_rows, count_jobs, data_dir, passenger_lists, rows_of
 
 
 def test_unseen_and_null_categories_come_after_the_known_ones(table):
@@ -41,6 +42,22 @@ def test_large_vocabularies_stay_tables_and_can_be_saved(spark, as_if_large, tmp
     assert_rows(indexed.select("id", "many_index", "long_index", "few_index"), expected)
 
 
+def test_large_vocabularies_are_applied_lazily_and_to_a_stream(spark, as_if_large, tmp_path):
+    rows = spark.range(4500).selectExpr(
+        "id", "if(id < 3000, string(id), 'hot') a", "string(nullif(id % 1500, 0)) b"
+    )
+    index = CategoryIndex.fit(rows, ["a", "b"])
+    assert [len(index.profiles[name].hot_hashes) for name in "ab"] == [1, 0]
+    assert count_jobs(spark, lambda: index.apply(rows)) == 0
+
+    rows.write.parquet(f"{tmp_path}/feed")
+    indexed = index.apply(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/feed"))
+    config = StreamConfig(f"{tmp_path}/checkpoint")
+    append_to_parquet(indexed, f"{tmp_path}/out", config).awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), rows_of(index.apply(rows)))
+    assert index.apply(rows).where("a_index = 0").count() == 1500
+
+
 def test_the_majority_label_gets_index_0(table):
     rows = table("y int", [(1,), (1,), (0,), (None,)])
     labels = LabelIndex.fit_two_classes(rows, "y")

@@ -38,6 +38,13 @@ def test_a_curve_without_negatives_has_no_false_positive_rate(table):
     assert_rows(roc.roc_curve(rows, "score", is_positive()), expected)
 
 
+def test_of_cut_offs_with_the_same_f1_the_highest_wins(table):
+    rows = table("score int, label int", [(9, 1), (8, 0), (7, 0), (6, 1), (5, 0), (None, 1)])
+    assert roc.best_f1(rows, "score", is_positive()) == (2 / 3, 9.0)
+    with pytest.raises(ValueError, match="no row"):
+        roc.best_f1(rows.limit(0), "score", is_positive())
+
+
 def test_the_binned_area_copes_with_ties_tails_and_a_rare_class(table):
     chance = random.Random(6)
     labels = [int(chance.random() < 0.02) for _ in range(30_000)]

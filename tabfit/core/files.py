@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at and under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def first_stranger(spark: SparkSession, path: str, prefixes: Sequence[str]) -> str | None:
     """The name of an entry at ``path`` that starts with none of ``prefixes``, if there is one."""
     file_system, location = _locate(spark, path)

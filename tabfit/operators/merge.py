@@ -10,6 +10,7 @@ from tabfit.operators.lookup import lookup
 from tabfit.operators.schema import require_same_columns
 
 MERGE_ACTION = "merge_action"
+KEPT = "kept"
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -28,20 +29,23 @@ def upsert(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
 
     A delivered row takes the place of all stored rows with its key, nulls included. The added
     column ``merge_action`` says whether a row was ``'replaced'``, ``'inserted'`` or ``'kept'``.
-    The stored rows are not shuffled as long as the delivered keys fit a broadcast.
+    The stored rows are shuffled once, or not at all if the delivered keys fit a broadcast.
     """
     require_same_columns(stored=stored, delivery=delivery)
     _require_unique_key(delivery, key)
 
-    delivered_keys = delivery.select(column(key), F.lit(True).alias("_delivered"))
-    marked = lookup(stored, delivered_keys, [key])
-    kept = marked.where(F.col("_delivered").isNull()).withColumn(MERGE_ACTION, F.lit("kept"))
-
-    replaced_keys = marked.where("_delivered").select(column(key), "_delivered").distinct()
-    arrived = delivery.join(replaced_keys, key, "left").withColumn(
-        MERGE_ACTION, F.when(F.col("_delivered"), "replaced").otherwise("inserted")
+    def keys_of(table: DataFrame) -> DataFrame:
+        return table.select(column(key), F.lit(True).alias("_in_both"))
+
+    in_both = F.col("_in_both").isNotNull()
+    kept = lookup(stored, keys_of(delivery), [key]).where(~in_both)
+    arrived = delivery.join(keys_of(stored).distinct(), key, "left")
+    action = F.when(in_both, "replaced").otherwise("inserted")
+    return (
+        kept.withColumn(MERGE_ACTION, F.lit(KEPT))
+        .unionByName(arrived.withColumn(MERGE_ACTION, action))
+        .drop("_in_both")
     )
-    return kept.unionByName(arrived).drop("_delivered")
 
 
 def _require_unique_key(delivery: DataFrame, key: str) -> None:

@@ -1,6 +1,8 @@
 """Column profiles. Each takes one pass over the table, however many columns it has."""
 
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ def rows_with_nulls(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = [F.when(column(name).isNull(), name) for name in columns]
     null_count = sum(column(name).isNull().cast("int") for name in columns)
     gaps = {"null_columns": F.concat_ws(",", *names), "null_count": null_count}
-    return table.withColumns(gaps).where(F.col("null_count") > 0)
+    return table.where(reduce(or_, (column(name).isNull() for name in columns))).withColumns(gaps)
 
 
 def column_means(table: DataFrame, columns: Sequence[str]) -> DataFrame:

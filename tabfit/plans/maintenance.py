@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabfit.core.workspace import pin
 from tabfit.ml.forest import DEFAULT_SETTINGS, ForestSettings
 from tabfit.operators.lookup import lookup
-from tabfit.operators.merge import MERGE_ACTION, latest_per_key, upsert
+from tabfit.operators.merge import latest_per_key
 from tabfit.operators.schema import require_columns
 from tabfit.operators.summary import add_summaries, summarise
 from tabfit.plans.preparation import OUTCOME, PASSENGER_ID
@@ -21,9 +21,9 @@ REPORT_ORDER = ("reported_at", "report_id")
 _AUDIT_COLUMNS = ("old_label", "report_id")
 
 
-def merge_delivery(passengers: StoredTable, delivery: DataFrame) -> None:
-    """Upsert a delivery by passenger id. The stored ``merge_action`` tells what this merge did."""
-    passengers.replace(upsert(passengers.read().drop(MERGE_ACTION), delivery, PASSENGER_ID))
+def merge_delivery(passengers: StoredTable, delivery: DataFrame) -> DataFrame:
+    """Upsert a delivery by passenger id. Returns the stored rows with their ``merge_action``."""
+    return passengers.merge(delivery, PASSENGER_ID)
 
 
 def relabel(passengers: DataFrame, reports: DataFrame) -> DataFrame:

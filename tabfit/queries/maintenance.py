@@ -62,8 +62,7 @@ FROM ({MANIFEST_RECORDS}) WHERE reason IS NOT NULL
 def merge_later_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training list after the later delivery has been upserted into it."""
     passengers = _stored_training_list(spark, data_dir)
-    maintenance.merge_delivery(passengers, read_table(spark, data_dir, "passengers_later"))
-    return passengers.read()
+    return maintenance.merge_delivery(passengers, read_table(spark, data_dir, "passengers_later"))
 
 
 MERGE_LATER_DELIVERY_SQL = """

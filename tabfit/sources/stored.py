@@ -4,17 +4,24 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabfit.core.files import Journal
-from tabfit.operators.merge import latest_per_key
+from tabfit.core.files import Journal, stored_bytes
+from tabfit.functions.columns import column
+from tabfit.operators.lookup import fits_broadcast
+from tabfit.operators.merge import KEPT, MERGE_ACTION, latest_per_key, upsert
+from tabfit.operators.schema import require_same_columns
 
 # How many folders of changes are merged into one at a time.
 MERGE_WIDTH = 16
 
+# A table is rewritten once its changes have this share of its size, which bounds the cost per row.
+COMPACTION_SHARE = 0.25
+
 
 class StoredTable:
-    """A table whose content is the Parquet folders named by its newest commit.
+    """A table whose content is the Parquet folders and files named by its newest commit.
 
     A write fills a new folder and then commits it with one small file. Nothing is overwritten,
     so a write may read the table it replaces, and one that is stopped leaves the table as it was.
@@ -46,13 +53,33 @@ class StoredTable:
         folders = [self._write(rows)]
         self._commits.append({"schema": rows.schema.jsonValue(), "folders": folders, "tags": tags})
 
+    def merge(self, delivery: DataFrame, key: str) -> DataFrame:
+        """Store the ``upsert`` of a delivery, rewriting only the files that hold one of its keys.
+
+        Returns all rows of the table afterwards, with their ``merge_action``.
+        """
+        commit = self._latest()
+        stored = self._scan(commit, commit["folders"])
+        require_same_columns(stored=stored, delivery=delivery)
+        located = stored.select(column(key), F.col("_metadata.file_path").alias("_file")).distinct()
+        holding = located.join(delivery, key, "left_semi").select("_file").distinct()
+        touched = {_inside_table(file) for (file,) in holding.collect()}
+        untouched = sorted(set(map(_inside_table, stored.inputFiles())) - touched)
+
+        merged = upsert(self._scan(commit, sorted(touched)), delivery, key)
+        schema = stored.schema.toNullable().add(MERGE_ACTION, "string")
+        folder = self._write(merged.to(schema))
+        self._commits.append(commit | {"folders": [*untouched, folder]})
+        rewritten = self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+        return self._scan(commit, untouched).withColumn(MERGE_ACTION, F.lit(KEPT)).union(rewritten)
+
     def tags(self) -> list[str]:
         """The tags of all writes so far, by which a rerun can tell what is already done."""
         commit = self._commits.latest()
         return commit["tags"] if commit else []
 
     def folders(self) -> list[str]:
-        """The Parquet folders in use. All others under ``<path>/data`` may be expired."""
+        """The Parquet folders and files in use. All else under ``<path>/data`` may be expired."""
         return [f"{self.path}/{folder}" for folder in self._latest()["folders"]]
 
     def _latest(self) -> dict:
@@ -83,6 +110,21 @@ class KeyedTable(StoredTable):
         self.key = key
         self.order = order
 
+    def read(self) -> DataFrame:
+        """The rows as of now. If the changed keys fit a broadcast, no other row is shuffled."""
+        commit = self._latest()
+        first, later = commit["folders"][:1], commit["folders"][1:]
+        base, changes = super()._scan(commit, first), super()._scan(commit, later)
+        key = F.struct(*map(column, self.key))
+        changed = changes.select(key.alias("_changed"))
+        if not later or not fits_broadcast(changed.select("_changed.*")):
+            return self._scan(commit, commit["folders"])
+        settled, contested = (
+            base.join(F.broadcast(changed), key == F.col("_changed"), how)
+            for how in ("left_anti", "left_semi")
+        )
+        return settled.union(latest_per_key(contested.union(changes), self.key, self.order))
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make the winners among ``rows`` the table's content."""
         super().replace(latest_per_key(rows, self.key, self.order), tag)
@@ -101,10 +143,23 @@ class KeyedTable(StoredTable):
             carry //= MERGE_WIDTH
         self._commits.append(commit | {"folders": folders, "upserts": upserts})
 
+    def absorb(self, rows: DataFrame) -> None:
+        """What a streaming job does with a batch: upsert it, and compact the table when due."""
+        self.upsert(rows)
+        base, *changes = (stored_bytes(self.spark, folder) for folder in self.folders())
+        if sum(changes) > COMPACTION_SHARE * base:
+            self.compact()
+
     def compact(self) -> None:
         """Rewrite the table as one folder, which is then read without a shuffle."""
-        super().replace(self.read())
+        commit = self._latest()
+        super().replace(self._scan(commit, commit["folders"]))
 
     def _scan(self, commit: dict, folders: Sequence[str]) -> DataFrame:
         rows = super()._scan(commit, folders)
         return latest_per_key(rows, self.key, self.order) if len(folders) > 1 else rows
+
+
+def _inside_table(file: str) -> str:
+    """``data/<folder>/<name>`` of a file's full address."""
+    return "/".join(file.split("/")[-3:])

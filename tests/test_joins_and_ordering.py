@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tabfit.core.workspace import pin_as_parquet
 from tabfit.operators.lookup import fits_broadcast, lookup
 from tabfit.operators.merge import latest_per_key, upsert
 from tabfit.operators.ordering import running_sums
@@ -72,6 +73,15 @@ def test_a_delivery_must_name_each_key_once(table, keys):
         upsert(stored, table("key int, value int", [(key, 1) for key in keys]), "key")
 
 
+def test_an_upsert_reads_and_shuffles_the_stored_values_once(spark, as_if_large, entries):
+    stored = pin_as_parquet(entries)
+    plan = physical_plan(
+        upsert(stored, spark.range(5).selectExpr("id AS key", "id AS value"), "key")
+    )
+    assert plan.count("struct<key:bigint,value:bigint>") == 1
+    assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange") == 4
+
+
 def test_running_sums_cross_task_boundaries(table, as_if_large):
     chance = random.Random(3)
     groups = ["hot"] * 6 + [None] * 3 + ["a", "z"]

@@ -114,3 +114,8 @@ def test_sketches_of_empty_tables(spark, empty_tables):
     assert_rows(profiling.approx_frequent_values(spark, empty_tables), [])
     nothing = [(name, 0, 0) for name in PASSENGER_TEXTS]
     assert_rows(profiling.approx_category_counts(spark, empty_tables), nothing)
+
+
+def test_the_search_for_gaps_reaches_the_scan(spark):
+    found = profiling.rows_with_nulls(spark, data_dir("sf0.001"))
+    assert "PushedFilters: [Or(" in physical_plan(found)

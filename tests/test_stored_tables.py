@@ -68,6 +68,37 @@ def test_upserts_may_repeat_and_come_in_any_order(spark, table, tmp_path, monkey
     assert "Exchange" not in physical_plan(keyed.read())
 
 
+def test_small_changes_leave_the_table_alone_until_they_add_up(spark, tmp_path):
+    def version(number, rows):
+        return spark.range(rows).selectExpr(
+            "nullif(id, 0) AS key", f"{number} AS version", "md5(string(id)) AS value"
+        )
+
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], ["version"])
+    keyed.replace(version(1, 20_000))
+    keyed.absorb(version(2, 10))
+    assert len(keyed.folders()) == 2
+    assert_rows(keyed.read().groupBy("version").count(), [(1, 19_990), (2, 10)])
+    assert "LeftAnti, BuildRight" in physical_plan(keyed.read())
+
+    keyed.absorb(version(3, 9000))
+    assert len(keyed.folders()) == 1
+    assert_rows(keyed.read().groupBy("version").count(), [(1, 11_000), (3, 9000)])
+
+
+def test_a_merge_rewrites_only_the_files_with_delivered_keys(spark, table, store):
+    store.replace(spark.range(0, 40, numPartitions=4).selectExpr("id", "'old' AS value"))
+    before = set(store.read().inputFiles())
+    merged = store.merge(table("value string, id int", [(None, 3), ("new", 77)]), "id")
+    kept = [(key, "old", "kept") for key in range(40) if key != 3]
+    assert_rows(merged, [*kept, (3, None, "replaced"), (77, "new", "inserted")])
+    assert len(before & set(store.read().inputFiles())) == 3
+
+    merged = store.merge(table("id int, value string", [(78, "newer")]), "id")
+    assert_rows(merged, [*kept, (3, None, "kept"), (77, "new", "kept"), (78, "newer", "inserted")])
+    assert_rows(store.read(), rows_of(merged.drop("merge_action")))
+
+
 def test_merging_a_delivery_again_changes_no_passenger(spark, odd_tables, store):
     later = read_table(spark, odd_tables, "passengers_later")
     store.replace(read_table(spark, odd_tables, "passengers_train"))

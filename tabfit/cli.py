@@ -13,7 +13,7 @@ from tabfit.operators.profile import null_profile
 from tabfit.operators.splits import DEFAULT_TRAIN_FRACTION
 from tabfit.plans.survival import PREDICTION_FILE, TITANIC_HEADERS, SurvivalModel, train_and_predict
 from tabfit.queries.catalog import available_queries
-from tabfit.sources.csv import EXPORTED, RAW, read_csv, write_csv
+from tabfit.sources.csv import Dialect, read_csv, write_csv
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,7 +32,7 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
         args.schema,
         args.test_schema,
         grid=settings_grid(args.bins, args.depths, args.trees),
-        dialect=args.dialect,
+        dialect=_dialect(args),
         train_fraction=args.train_fraction,
         single_file=not args.many_files,
     )
@@ -75,7 +75,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_csv(spark, args.csv, args.schema, args.dialect)
+    return read_csv(spark, args.csv, args.schema, _dialect(args))
+
+
+def _dialect(args: argparse.Namespace) -> Dialect:
+    return Dialect(args.multi_line, not args.plain_numbers, args.dates_and_flags)
 
 
 def _passengers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -85,14 +89,12 @@ def _passengers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--schema", help="column names and types as DDL; inferred by default")
-    reading.add_argument(
-        "--multi-line",
-        dest="dialect",
-        action="store_const",
-        const=EXPORTED,
-        default=RAW,
-        help="the files are undamaged, and quoted fields may span lines",
-    )
+    for option, meaning in {
+        "--multi-line": "the files are undamaged, and quoted fields may span lines",
+        "--plain-numbers": "infer text for columns with exponents, NaN or Infinity",
+        "--dates-and-flags": "infer dates, timestamps and booleans too",
+    }.items():
+        reading.add_argument(option, action="store_true", help=meaning)
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--many-files", action="store_true", help="write one file per task")
 

@@ -10,10 +10,8 @@ from pyspark.sql.types import NumericType, StructType
 from tabfit.core.literals import as_struct
 from tabfit.core.workspace import pin
 from tabfit.operators.lookup import lookup
-from tabfit.sources.csv import QUOTING, RAW, parse, text_schema
+from tabfit.sources.csv import PLAIN_NUMBER, QUOTING, leaves_quote_open, outline, parse, text_schema
 
-# A field in quotes. The quantifiers are possessive, so a long text cannot exhaust the stack.
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 
 
@@ -40,13 +38,13 @@ def check_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
     parsed = lines.withColumns(
         {
             "_fields": F.from_csv("raw_line", text_schema(schema.names).toDDL(), QUOTING),
-            "_outline": F.regexp_replace("raw_line", _QUOTED_FIELD, "q"),
+            "_outline": outline(F.col("raw_line")),
         }
     )
-    values = {f.name: parse(F.col("_fields")[f.name], f.dataType, RAW) for f in schema}
+    values = {f.name: parse(F.col("_fields")[f.name], f.dataType, PLAIN_NUMBER) for f in schema}
     record = F.struct(*(value.alias(name) for name, value in values.items()))
     reason = (
-        F.when(F.col("_outline").rlike('(?<![^,])"'), "open_quote")
+        F.when(leaves_quote_open(F.col("_outline")), "open_quote")
         .when(_comma_count(F.col("_outline")) != len(schema) - 1, "field_count")
         .when(_has_bad_number(schema), "bad_number")
     )

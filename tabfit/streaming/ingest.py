@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 from tabfit.core.literals import as_struct
 from tabfit.operators.imputation import FillValues
 from tabfit.plans.preparation import PASSENGER_ID, add_derived_features
-from tabfit.sources.csv import RAW, read_fields, typed
+from tabfit.sources.csv import read_lines, typed
 from tabfit.sources.stored import KeyedTable
 from tabfit.streaming.runtime import (
+    FILES_PER_BATCH,
     MESSAGE_ORDER,
     StreamConfig,
     append_to_parquet,
@@ -27,7 +28,7 @@ def ingest_csv(
     schema: StructType | str,
     path: str,
     config: StreamConfig,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append the records of the headed CSV files that arrive in ``folder`` to a Parquet table.
 
@@ -35,8 +36,8 @@ def ingest_csv(
     need not exist yet.
     """
     schema = as_struct(schema)
-    fields = read_fields(file_reader(spark, files_per_batch), awaited(folder), schema.names, RAW)
-    records = fields.select(*typed(schema, RAW), F.col("_metadata.file_path").alias("source_file"))
+    fields = read_lines(file_reader(spark, files_per_batch), awaited(folder), schema.names)
+    records = fields.select(*typed(schema), F.col("_metadata.file_path").alias("source_file"))
     return append_to_parquet(records, path, config)
 
 
@@ -65,4 +66,4 @@ def upsert_passengers(
     if not table.exists():
         unsent = {name: F.lit(None).cast(messages.schema[name].dataType) for name in MESSAGE_ORDER}
         table.replace(starting_rows.withColumns(unsent))
-    return for_each_batch(messages.where(F.col(PASSENGER_ID).isNotNull()), table.upsert, config)
+    return for_each_batch(messages.where(F.col(PASSENGER_ID).isNotNull()), table.absorb, config)

@@ -15,6 +15,9 @@ MESSAGE_ID = "message_id"
 # Of several messages about one passenger, the last in this order decides.
 MESSAGE_ORDER = ("sent_at", MESSAGE_ID)
 
+# A backlog is worked off in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 200
+
 # Used unless the session chooses otherwise: state that grows with the feed belongs on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,14 +43,13 @@ class StreamConfig:
     redelivery_horizon: str | None = None
 
 
-def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def file_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader for arriving files that, unlike Spark's default, skips none for being old."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
 
 
 def read_parquet_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that arrive at ``path``."""
     return file_reader(spark, files_per_batch).schema(schema).parquet(awaited(path))
@@ -82,7 +84,14 @@ def for_each_batch(
     rows: DataFrame, write: Callable[[DataFrame], None], config: StreamConfig
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``write``, which must tolerate a repeated batch."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch))
+    return for_each_numbered_batch(rows, lambda batch, _: write(batch), config)
+
+
+def for_each_numbered_batch(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], config: StreamConfig
+) -> StreamingQuery:
+    """Like :func:`for_each_batch`, with the batch's number, which a repeated batch keeps."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(write)
     return _start(rows.sparkSession, writer, config)
 
 

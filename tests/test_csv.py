@@ -2,15 +2,25 @@
 
 import itertools
 import math
-from datetime import date
+import re
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tabfit.plans.quarantine import load_exports
-from tabfit.sources.csv import EXPORTED, read_csv, read_train_test, write_csv
-from tests.support import assert_rows
+from tabfit.sources.csv import (
+    ALL_NUMBERS,
+    ALL_TYPES,
+    EXPORTED,
+    read_csv,
+    read_train_test,
+    write_csv,
+)
+from tabfit.streaming.ingest import ingest_csv
+from tabfit.streaming.runtime import StreamConfig
+from tests.support import assert_rows, physical_plan
 
 
 def put(path: Path, *lines: str) -> str:
@@ -28,13 +38,81 @@ def test_a_damaged_field_costs_one_null_and_never_the_record(spark, tmp_path):
         '4,"': (4, None, None),
         "5": (5, None, None),
         "6,back\\slash,5d,surplus": (6, "back\\slash", None),
-        "3000000000,,NaN": (None, None, None),
+        "3000000000,,NaN": (None, None, math.nan),
+        "+7,,-1.2E7": (7, None, -1.2e7),
         "other,header,names": (None, "header", None),
     }
     path = put(tmp_path / "raw.csv", "other,header,names", "", *records)
     assert_rows(read_csv(spark, path, "id int, text string, size double"), records.values())
 
 
+def fields_by_the_rules(line: str) -> tuple:
+    written = re.findall(r',(?:"((?:[^"]|"")*)"?|([^,]*))', f",{line}")
+    texts = [quoted.replace('""', '"') + bare or None for quoted, bare in written]
+    return (*texts, None, None)[:3]
+
+
+def test_every_mix_of_quotes_reads_by_the_rules_in_batch_and_stream(spark, tmp_path):
+    whole = ["", "a", " \\", "\x00", 'a"', '""', '""""', '""""""', '"a"""', '""","', '","""']
+    cut = ['"', '"""', '"a', '"a""', '",', '",""']
+    starts = [fields for count in range(3) for fields in itertools.product(whole, repeat=count)]
+    lines = [",".join(["1", *start, last]) for start in starts for last in whole + cut]
+    expected = list(map(fields_by_the_rules, lines))
+    assert fields_by_the_rules('1,"""",,x') == ("1", '"', None)
+
+    schema, inbox = "a string, b string, c string", tmp_path / "inbox"
+    assert_rows(read_csv(spark, put(inbox / "raw.csv", "a,b,c", *lines), schema), expected)
+    config = StreamConfig(f"{tmp_path}/checkpoint")
+    ingest_csv(spark, str(inbox), schema, f"{tmp_path}/table", config).awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/table").drop("source_file"), expected)
+
+
+@pytest.mark.parametrize("dialect", [ALL_NUMBERS, EXPORTED])
+def test_one_large_file_with_exponents_is_read_by_several_tasks(
+    spark, configure, tmp_path, dialect
+):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    write_csv(
+        spark.range(250_000).selectExpr("id", "id * 1e7 AS fare", "'a,b' AS name"), str(tmp_path)
+    )
+    assert len(list(tmp_path.glob("*.csv"))) == 1
+
+    loaded = read_csv(spark, str(tmp_path), dialect=dialect)
+    assert loaded.dtypes == [("id", "int"), ("fare", "double"), ("name", "string")]
+    assert loaded.rdd.getNumPartitions() > 3
+    intact = loaded.where("fare = id * 1e7 AND name = 'a,b'")
+    assert intact.count() == 250_000 and physical_plan(intact).count("from_csv") == 1
+
+
+def test_a_file_with_line_breaks_is_parsed_once(spark, tmp_path):
+    loaded = read_csv(
+        spark, put(tmp_path / "a.csv", "n,text", '1,"two', 'lines"'), dialect=EXPORTED
+    )
+    assert_rows(loaded, [(1, "two\nlines")])
+    assert "csv" not in physical_plan(loaded)
+
+
+def test_each_column_gets_the_first_type_that_fits_all_its_fields(spark, tmp_path):
+    columns = [
+        ("int", "+1", "-2147483648"),
+        ("bigint", "1", "2147483648"),
+        ("double", "1", "9223372036854775808"),
+        ("double", "2.15E1", "NaN"),
+        ("date", "2024-02-29", ""),
+        ("timestamp", "2024-02-29", "2024-03-01T10:00:00.000001Z"),
+        ("boolean", "TRUE", "false"),
+        ("string", "2023-02-29", "2024-02-29"),
+        ("string", "2024", "2024-02-29"),
+        ("string", "1", "true"),
+        ("string", "yes", "no"),
+        ("string", '""', ""),
+    ]
+    types, *records = zip(*columns, strict=True)
+    path = put(tmp_path / "a.csv", ",".join("abcdefghijkl"), *map(",".join, records))
+    assert tuple(kind for _, kind in read_csv(spark, path, dialect=ALL_TYPES).dtypes) == types
+    assert [kind for _, kind in read_csv(spark, path).dtypes] == [*types[:3], *["string"] * 9]
+
+
 def test_types_are_inferred_from_all_files_and_names_from_the_first(spark, tmp_path):
     put(tmp_path / "0.csv")
     put(tmp_path / "a [1].csv", "small,big,real,text,void", "1,1,1,1,")
@@ -74,20 +152,25 @@ def test_the_test_schema_defaults_to_the_train_schema(spark, tmp_path):
     assert_rows(test, [(3.0, "4")])
 
 
-@pytest.mark.parametrize("single_file", [True, False])
-def test_an_export_replaces_the_last_and_reads_back_intact(spark, table, tmp_path, single_file):
-    awkward = 'a,"\\ \t\n\r\x00#\ufeff\U0001f600'
+@pytest.mark.parametrize(
+    ("single_file", "breaks"), [(True, "\n\r"), (False, "\n\r"), (True, "\r"), (True, "")]
+)
+def test_an_export_replaces_the_last_and_reads_back_intact(
+    spark, table, tmp_path, single_file, breaks
+):
+    awkward = 'a,"\\ \t\x00#\ufeff\U0001f600' + breaks
     texts = ["".join(mix) for n in (1, 2, 3) for mix in itertools.product(awkward, repeat=n)]
     numbers = itertools.cycle([0.1 + 0.2, 1e-300, -1e22, math.nan, -math.inf, None])
-    rest = (2**63 - 1, Decimal("1E-9"), True, date(2024, 2, 29))
-    rows = [(text, next(numbers), *rest, text) for text in texts] + [(None,) * 7]
-    schema = "a string, b double, c bigint, d decimal(12,9), e boolean, f date, g string"
+    instant = datetime(1850, 1, 2, 3, 4, 5, 6, UTC)
+    rest = (2**63 - 1, Decimal("1E-9"), True, date(2024, 2, 29), instant)
+    rows = [(text, next(numbers), *rest, text) for text in texts] + [(None,) * 8]
+    schema = "a string, b double, c long, d decimal(12,9), e boolean, f date, g timestamp, h string"
 
     write_csv(spark.range(5), str(tmp_path), single_file=False)
     write_csv(table(schema, rows).repartition(3), str(tmp_path), single_file)
     assert_rows(read_csv(spark, str(tmp_path), schema, EXPORTED), rows)
     headers = [path.read_bytes().split(b"\n")[0] for path in tmp_path.glob("*.csv")]
-    assert headers == [b"a,b,c,d,e,f,g"] * (1 if single_file else 3)
+    assert headers == [b"a,b,c,d,e,f,g,h"] * (1 if single_file else 3)
 
 
 def test_an_export_replaces_nothing_but_an_export(spark, tmp_path):

@@ -4,7 +4,7 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField, StructType
 
 
 def numeric_columns(table: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -61,10 +61,18 @@ class ColumnRoles:
     @classmethod
     def of(cls, table: DataFrame, label: str, exclude: Collection[str] = ()) -> "ColumnRoles":
         """Take every column outside ``exclude`` as a feature; fail on any that cannot be one."""
-        require_columns(table, [label])
+        return cls.of_schema(table.schema, label, exclude)
+
+    @classmethod
+    def of_schema(
+        cls, schema: StructType, label: str, exclude: Collection[str] = ()
+    ) -> "ColumnRoles":
+        """Like :meth:`of`, before there is a table."""
+        if label not in schema.names:
+            raise ValueError(f"the table lacks the columns {[label]}")
 
         def having(role: str) -> tuple[str, ...]:
-            return tuple(f.name for f in table.schema if role_of(f, label, exclude) == role)
+            return tuple(f.name for f in schema if role_of(f, label, exclude) == role)
 
         if unsupported := having("unsupported"):
             raise ValueError(f"convert or exclude the columns of unsupported type {unsupported}")

@@ -1,16 +1,17 @@
-"""Fitting and scoring: the cells, the forest grown on them and the forest cut to a depth."""
-
-from dataclasses import replace
+"""Fitting the forest to one scaled vector per row, and scoring with it."""
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabfit.core.workspace import pin
-from tabfit.ml.depths import held_out_aucs
-from tabfit.ml.forest import Classifier, ForestSettings, grow_forest
-from tabfit.ml.training_set import MAX_CELL_SHARE, WEIGHT, TrainingSet
+from tabfit.functions.hashing import key_hash
+from tabfit.ml.forest import VECTOR, Classifier, ForestSettings, TrainingSet
+from tabfit.ml.pipeline import SCALED_FEATURES, build_pipeline
+from tabfit.ml.validation import CrossValidation
 from tabfit.operators.schema import ColumnRoles
 from tabfit.plans.preparation import PreparedPair
 from tests.made_up import learnable_rows
@@ -90,65 +91,64 @@ def test_a_saved_classifier_scores_alike_even_with_a_large_vocabulary(spark, row
     assert_rows(loaded.score(rows), rows_of(original.score(rows)))
 
 
-def test_the_forest_does_not_depend_on_how_the_rows_are_partitioned(rows, roles, classifier):
+def test_the_forest_does_not_depend_on_the_order_in_which_rows_arrive(rows, roles, classifier):
     again = Classifier.fit(rows.where("id >= 1000").repartition(5), roles, SMALL)
     assert_rows(again.score(rows), rows_of(classifier.score(rows)))
 
 
-def test_cells_weigh_as_much_as_their_rows_and_copies_are_split(spark, roles):
-    many = learnable_rows(spark, 300_000).withColumn(
-        "size", F.when(F.col("id") % 3 == 0, 0.5).otherwise(F.col("size"))
-    )
-    labelled = many.where("answer IS NOT NULL").count()
-    training = TrainingSet(many, roles, [16])
-    cells = training.cells(training.encoders()[16])
-    count, total, heaviest = cells.agg(F.count("*"), F.sum(WEIGHT), F.max(WEIGHT)).first()
-    assert total == pytest.approx(labelled)
-    assert heaviest <= labelled * MAX_CELL_SHARE
-    assert count < 1.1 / MAX_CELL_SHARE
+def test_every_labelled_row_is_a_vector_and_copies_are_spread_evenly(spark, roles):
+    one_row = learnable_rows(spark, 2).where("id = 1")
+    copies = one_row.withColumn("id", F.explode(F.array_repeat("id", 100_000)))
+    many = learnable_rows(spark, 200_000).unionByName(copies)
+    with TrainingSet(many, roles) as training:
+        sizes = [
+            size for _, size in training.vectors.groupBy(F.spark_partition_id()).count().collect()
+        ]
+    assert sum(sizes) == many.where("answer IS NOT NULL").count()
+    assert len(sizes) == 8 and max(sizes) < 1.01 * min(sizes)
+    assert not training.vectors.is_cached
+
+
+def test_a_small_pure_group_is_learned_however_large_the_table(spark):
+    many = spark.range(200_000).selectExpr("int(id < 20) AS rare", "id < 20 OR id % 10 = 0 AS y")
+    classifier = Classifier.fit(many, ColumnRoles.of(many, "y"))
+    assert classifier.score(many).select(classifier.probability_of()).first()[0] > 0.95
 
 
-def test_a_forest_on_cells_is_as_good_as_one_on_rows(spark):
+def test_the_fitted_forest_sees_the_vectors_of_mllibs_scaler_and_does_as_well(spark):
     train, later = passenger_lists(spark, data_dir("sf0.1"), "train", "later")
     prepared = PreparedPair.of(train, later)
     training = pin(prepared.train.repartition(8))
     held_out = prepared.test.where("label IS NOT NULL")
-    on_cells = Classifier.fit(training, prepared.roles, ForestSettings(25, 6, 20))
+    own = Classifier.fit(training, prepared.roles, ForestSettings(25, 6, 20))
 
-    encoder = on_cells.encoder
-    on_rows = RandomForestClassifier(maxBins=25, maxDepth=6, numTrees=20, seed=1).fit(
-        encoder.assemble(training)
+    scaling = build_pipeline(training.schema, "label", ["passenger_id"])[0].getStages()[:-2]
+    forest = RandomForestClassifier(
+        featuresCol=SCALED_FEATURES, maxBins=25, maxDepth=6, numTrees=20, seed=1
     )
-    stock = BinaryClassificationEvaluator().evaluate(on_rows.transform(encoder.assemble(held_out)))
-    assert auc_of(on_cells, held_out, "label", 1) == pytest.approx(stock, abs=0.005)
-
-
-def test_a_deep_forest_cut_short_equals_the_shallow_forest(rows, roles):
-    training, held_out = TrainingSet(rows.where("id >= 1000"), roles, [16]), rows.where("id < 1000")
-    encoder = training.encoders()[16]
-    cells = training.cells(encoder)
-    deep = grow_forest(cells, replace(SMALL, max_depth=7))
-    cut = held_out_aucs(deep, training.other_cells(encoder, held_out), [1, 3, 5, 7])
-
-    for depth, auc in cut.items():
-        settings = replace(SMALL, max_depth=depth)
-        shallow = Classifier(encoder, training.labels, settings, grow_forest(cells, settings))
-        assert auc == pytest.approx(auc_of(shallow, held_out, "answer", "yes"))
+    stock = Pipeline(stages=[*scaling, forest]).fit(training).transform(held_out)
+    both = own.encoder.assemble(stock, VECTOR)
+    gaps = F.zip_with(
+        vector_to_array(VECTOR), vector_to_array(SCALED_FEATURES), lambda a, b: F.abs(a - b)
+    )
+    assert both.agg(F.max(F.array_max(gaps))).first()[0] < 1e-12
+    stock_auc = BinaryClassificationEvaluator().evaluate(stock)
+    assert auc_of(own, held_out, "label", 1) == pytest.approx(stock_auc, abs=0.005)
 
 
-def test_holding_out_a_fold_equals_never_having_seen_it(rows, roles, classifier):
+def test_holding_out_a_fold_equals_never_having_seen_it(rows, roles):
+    held_out = key_hash(F.col("id")) % 2 == 0
     outlying = rows.withColumns(
         {
-            "fold": (F.col("id") >= 1000).cast("int"),
-            "size": F.when(F.col("id") < 1000, F.col("size") * 50).otherwise(F.col("size")),
-            "colour": F.when(F.col("id") < 1000, "blue").otherwise(F.col("colour")),
+            "size": F.when(held_out & (F.col("id") < 100), 50).otherwise(F.col("size")),
+            "colour": F.when(held_out & (F.col("id") > 500), "blue").otherwise(F.col("colour")),
         }
     )
-    training = TrainingSet(outlying, roles, [5, 16], folds=2)
-    encoder = training.encoders(held_out=0)[16]
-    forest = grow_forest(training.cells(encoder, held_out=0), SMALL)
-    without_fold = Classifier(encoder, training.labels, SMALL, forest)
-    assert_rows(without_fold.score(rows), rows_of(classifier.score(rows)))
+    scores = CrossValidation(outlying, roles, folds=2, key="id").out_of_fold_scores(SMALL)
+    without_fold = Classifier.fit(outlying.where(~held_out), roles, SMALL)
+    scored = without_fold.score(outlying.where(held_out).where("answer IS NOT NULL"))
+    expected = scored.select("id", without_fold.probability_of())
+    assert_rows(scores.where("fold = 0").select("id", "probability"), rows_of(expected))
 
 
 def test_there_must_be_something_to_learn_from(rows):

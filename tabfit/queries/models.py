@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tabfit.core.literals import small_table
 from tabfit.core.workspace import new_folder
-from tabfit.ml.forest import DEFAULT_SETTINGS, Classifier
-from tabfit.ml.validation import CrossValidation
-from tabfit.plans.preparation import PreparedPair, model_roles, model_table
+from tabfit.ml.forest import Classifier
+from tabfit.operators.splits import MARKER, combine
+from tabfit.plans.preparation import PreparedPair
+from tabfit.plans.registry import ModelRegistry, promote_if_better
 from tabfit.plans.survival import SurvivalModel
+from tabfit.plans.threshold import ThresholdChoice, score_out_of_fold
 from tabfit.sources.tables import read_table
 
 
@@ -63,11 +65,42 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled training row's chance of survival according to a forest that never saw it."""
-    prepared = model_table(read_table(spark, data_dir, "passengers_train"))
-    roles = model_roles(prepared)
-    validation = CrossValidation(prepared, roles, [DEFAULT_SETTINGS], key="passenger_id")
-    return validation.out_of_fold_scores(DEFAULT_SETTINGS).select(
-        "passenger_id", F.col("label").alias("survived"), "fold", "probability"
+    return score_out_of_fold(read_table(spark, data_dir, "passengers_train"))
+
+
+def choose_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both lists labelled by the cut-off with the best F1 out of fold, kept in a saved model."""
+    choice = ThresholdChoice.fit(read_table(spark, data_dir, "passengers_train"))
+    folder = new_folder(spark, "model")
+    choice.model.save(spark, folder)
+    model = SurvivalModel.load(spark, folder)
+
+    train = choice.scores.withColumn("predicted_label", model.label_for(F.col("probability")))
+    test = model.score(read_table(spark, data_dir, "passengers_test"))
+    test = test.withColumnRenamed("survived", "predicted_label")
+    return combine(train.drop("fold"), test, "survived", placeholder=None).select(
+        MARKER,
+        "passenger_id",
+        "survived",
+        "probability",
+        "predicted_label",
+        F.lit(model.threshold).alias("threshold"),
+        F.lit(choice.f1).alias("f1"),
+    )
+
+
+def promote_better_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model in use against one retrained with the later delivery, on passengers new to both."""
+    train = read_table(spark, data_dir, "passengers_train")
+    registry = ModelRegistry(spark, new_folder(spark, "registry"))
+    registry.publish(SurvivalModel.fit(train))
+    contest = promote_if_better(registry, train, read_table(spark, data_dir, "passengers_later"))
+    return contest.scored.withColumns(
+        {
+            "current_auc": F.lit(contest.current_auc).cast("double"),
+            "candidate_auc": F.lit(contest.candidate_auc).cast("double"),
+            "promoted": F.lit(contest.promoted),
+        }
     )
 
 

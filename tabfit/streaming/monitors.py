@@ -55,7 +55,7 @@ def watch_daily_nulls(
     )
     table = daily_null_table(messages.sparkSession, path)
     table.create(profile.schema)
-    return for_each_batch(profile, table.upsert, config)
+    return for_each_batch(profile, table.absorb, config)
 
 
 def watch_fill_values(
@@ -104,7 +104,7 @@ def watch_unseen_categories(
     table.create(counts.schema)
 
     def keep_unseen(changed: DataFrame) -> None:
-        table.upsert(changed.join(known, table.key, "anti"))
+        table.absorb(changed.join(known, table.key, "anti"))
 
     return for_each_batch(counts, keep_unseen, config)
 

@@ -1,22 +1,26 @@
 """Scoring passenger messages as they arrive, with a fixed model or one that keeps improving."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tabfit.core.files import Journal
 from tabfit.core.workspace import pin_as_parquet
 from tabfit.ml.forest import DEFAULT_SETTINGS, ForestSettings
 from tabfit.operators.merge import latest_per_key
 from tabfit.plans.maintenance import REPORT_ORDER, relabel
 from tabfit.plans.preparation import OUTCOME, PASSENGER_ID
+from tabfit.plans.registry import ModelRegistry
 from tabfit.plans.survival import SurvivalModel
 from tabfit.sources.stored import KeyedTable
 from tabfit.streaming.ingest import passenger_table
-from tabfit.streaming.runtime import MESSAGE_ID, MESSAGE_ORDER, StreamConfig, for_each_batch
+from tabfit.streaming.runtime import (
+    MESSAGE_ID,
+    MESSAGE_ORDER,
+    StreamConfig,
+    for_each_batch,
+    for_each_numbered_batch,
+)
 
 _KEPT = (PASSENGER_ID, *MESSAGE_ORDER)
 
@@ -30,41 +34,11 @@ def score_passengers(
 
     def score(batch: DataFrame) -> None:
         # A message that is overtaken within its own batch is not worth scoring.
-        table.upsert(model.score(latest_per_key(batch, table.key, table.order), _KEPT))
+        table.absorb(model.score(latest_per_key(batch, table.key, table.order), _KEPT))
 
     return for_each_batch(messages.where(F.col(PASSENGER_ID).isNotNull()), score, config)
 
 
-class ModelRegistry:
-    """Saved models numbered from 1. A model gets its number only once it is saved whole.
-
-    One job publishes and any number read, so training and scoring can be separate applications.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._releases = Journal(spark, f"{path}/releases")
-        self._loaded: tuple[int, SurvivalModel] | None = None
-
-    def version(self) -> int:
-        """The number of the newest model; 0 if there is none."""
-        return len(self._releases)
-
-    def publish(self, model: SurvivalModel) -> None:
-        """Save ``model`` and make it the newest."""
-        folder = f"models/{uuid.uuid4().hex}"
-        model.save(self._spark, f"{self._path}/{folder}")
-        self._releases.append({"folder": folder})
-
-    def load(self, version: int) -> SurvivalModel:
-        """The model with that number. The last one asked for is kept in memory."""
-        if self._loaded is None or self._loaded[0] != version:
-            folder = self._releases.record(version)["folder"]
-            self._loaded = version, SurvivalModel.load(self._spark, f"{self._path}/{folder}")
-        return self._loaded[1]
-
-
 def retrain_on_reports(
     reports: DataFrame,
     train: DataFrame,
@@ -73,7 +47,7 @@ def retrain_on_reports(
     config: StreamConfig,
     settings: ForestSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
-    """Publish a new model after each batch of outcome reports that brings a label.
+    """Publish one new model for each batch of reports that brings a label, even if it is replayed.
 
     Each passenger's deciding report is kept at ``path``, and every model learns from ``train``
     with all of those applied. An empty registry first gets a model of ``train`` as it is. The
@@ -84,13 +58,14 @@ def retrain_on_reports(
     if not registry.version():
         registry.publish(SurvivalModel.fit(train, settings))
 
-    def retrain(batch: DataFrame) -> None:
-        if not batch.isEmpty():
-            deciding.upsert(batch)
+    def retrain(batch: DataFrame, number: int) -> None:
+        cause = f"batch {number} of {config.checkpoint}"
+        if registry.last_cause() != cause and not batch.isEmpty():
+            deciding.absorb(batch)
             relabelled = pin_as_parquet(relabel(train, deciding.read()))
-            registry.publish(SurvivalModel.fit(relabelled, settings))
+            registry.publish(SurvivalModel.fit(relabelled, settings), cause)
 
-    return for_each_batch(reports.where(F.col(OUTCOME).isNotNull()), retrain, config)
+    return for_each_numbered_batch(reports.where(F.col(OUTCOME).isNotNull()), retrain, config)
 
 
 def scored_message_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -114,7 +89,7 @@ def score_with_newest_model(
     def score(batch: DataFrame) -> None:
         version = registry.version()
         scored = registry.load(version).score(batch, _KEPT)
-        table.upsert(scored.withColumn("model_version", F.lit(version)))
+        table.absorb(scored.withColumn("model_version", F.lit(version)))
 
     return for_each_batch(messages, score, config)
 

@@ -80,6 +80,40 @@ def test_out_of_fold_scores(spark, folder):
     assert auc > auc_of_being_female(folder, "(SELECT DISTINCT * FROM passengers_train)")
 
 
+def test_the_threshold_has_the_best_f1_and_labels_every_row(spark, sample):
+    rows = models.choose_decision_threshold(spark, sample).collect()
+    train = [row for row in rows if row.mark == "train"]
+    sizes = "SELECT count(survived), (SELECT count(*) FROM passengers_test) FROM passengers_train"
+    assert [(len(train), len(rows) - len(train))] == select(sizes, sample)
+
+    def f1(cut_off):
+        predicted = [row.survived for row in train if row.probability >= cut_off]
+        return 2 * sum(predicted) / (len(predicted) + positives)
+
+    positives = sum(row.survived for row in train)
+    best = max((f1(cut_off), cut_off) for cut_off in {row.probability for row in train})
+    assert {(row.f1, row.threshold) for row in rows} == {best}
+    assert all(row.predicted_label == str(int(row.probability >= best[1])) for row in rows)
+    assert all(row.survived is None for row in rows if row.mark == "test")
+
+
+def test_the_contest_between_the_current_and_a_retrained_model(spark, folder):
+    result = models.promote_better_model(spark, folder)
+    held_out = """
+    SELECT passenger_id, survived
+    FROM passengers_later ANTI JOIN passengers_train USING (passenger_id)
+    WHERE survived IS NOT NULL AND ('0x' || md5('42:' || passenger_id)[:8])::bigint >= 0.7 * 2 ** 32
+    """
+    assert_rows(result.select("passenger_id", "survived"), select(held_out, folder))
+    rows = result.collect()
+    [(current, candidate, promoted)] = {row[4:] for row in rows}
+    assert current == pytest.approx(auc_of_pairs((r.current_probability, r.survived) for r in rows))
+    assert candidate == pytest.approx(
+        auc_of_pairs((r.candidate_probability, r.survived) for r in rows)
+    )
+    assert promoted == (candidate > current)
+
+
 def test_feature_importances(spark, sample):
     rows = models.feature_importances(spark, sample).orderBy("slot").collect()
     names = "sex embarked title mother family pclass age sibsp parch fare family_size".split()
@@ -125,8 +159,9 @@ def test_choosing_the_forest_size(spark, sample):
 
 
 @pytest.mark.slow
-def test_the_whole_grid(spark, sample):
+def test_the_whole_grid(spark, sample, fitted):
     rows = tuning.cross_validate_grid(spark, sample).collect()
+    assert len(fitted) == 37
     means = assert_the_highest_mean_is_best(rows, sample)
     assert all(row.mean_auc == pytest.approx(means[setting(row)]) for row in rows)
     [(labelled,)] = select("SELECT count(survived) FROM passengers_train", sample)
@@ -135,8 +170,9 @@ def test_the_whole_grid(spark, sample):
 
 
 @pytest.mark.slow
-def test_the_grid_in_two_runs(spark, sample):
+def test_the_grid_in_two_runs(spark, sample, fitted):
     rows = tuning.resume_tuning(spark, sample).collect()
+    assert len(fitted) == 37
     assert_the_highest_mean_is_best(rows, sample)
     assert {row.run_number for row in rows} == {1, 2}
     sizes = {(fold, size) for fold, size, *_ in select(ASSIGN_FOLDS_SQL, sample)}
@@ -144,8 +180,9 @@ def test_the_grid_in_two_runs(spark, sample):
 
 
 @pytest.mark.slow
-def test_elimination(spark, sample):
+def test_elimination(spark, sample, fitted):
     rows = tuning.tune_by_elimination(spark, sample).collect()
+    assert len(fitted) == 20
     remaining = GRID
     for fold, advancing in enumerate([5, 3, 2, 1]):
         tried = [row for row in rows if row.fold == fold]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabfit import cli
 from tabfit.ml.forest import ForestSettings
 from tabfit.plans.preparation import model_table
+from tabfit.plans.registry import ModelRegistry, promote_if_better
 from tabfit.plans.survival import (
     TITANIC_HEADERS,
     SurvivalModel,
@@ -113,6 +114,27 @@ def test_a_saved_model_needs_only_its_folder_and_the_kept_columns(spark, train,
         loaded.score(test.drop("full_name"))
 
 
+def test_a_model_of_whole_numbers_scores_fractions_uncut(spark, table):
+    whole = spark.range(200).selectExpr(
+        "id AS passenger_id", "int(id % 2) AS fare", "fare AS survived"
+    )
+    model = SurvivalModel.fit(whole, ForestSettings(num_trees=1))
+    fractions = table("passenger_id int, fare double", [(1, 0.01), (2, 0.99)])
+    assert_rows(model.score(fractions, label_type="int"), [(1, 0, 0.0), (2, 1, 1.0)])
+
+
+def test_only_a_better_model_is_promoted(spark, train, tmp_path):
+    [later] = passenger_lists(spark, data_dir("sf0.001"), "later")
+    upside_down = train.withColumn("survived", 1 - F.col("survived"))
+    registry = ModelRegistry(spark, str(tmp_path))
+    registry.publish(SurvivalModel.fit(upside_down, SMALL))
+
+    assert promote_if_better(registry, train, later).promoted and registry.version() == 2
+    assert not promote_if_better(registry, upside_down, later).promoted
+    undecided = promote_if_better(registry, train, later.where("survived = 1"))
+    assert undecided.current_auc is None and registry.version() == 2
+
+
 def test_the_predict_command(train, test, tmp_path, capsys):
     write_csv(train, str(tmp_path / "train.csv"))
     write_csv(test, str(tmp_path / "test.csv"))

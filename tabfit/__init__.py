@@ -6,10 +6,11 @@ Each package builds only on those listed before it.
 ``functions``  column expressions: text, hashing and passenger features
 ``operators``  table operators: profiling, cleaning, splitting, encoding, merging and ROC
 ``sources``    CSV files and stored tables
-``ml``         feature vectors, the random forest and its tuning
+``ml``         feature vectors, the random forest, its tuning, and unfitted MLlib pipelines
 ``plans``      jobs that chain the above, from files to written predictions
 ``streaming``  the same work on records that keep arriving
 ``queries``    ready-made reports and jobs over a folder of passenger tables
+``llm``        optional: from a raw text corpus to training data for a language model
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

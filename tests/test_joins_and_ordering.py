@@ -78,8 +78,8 @@ def test_an_upsert_reads_and_shuffles_the_stored_values_once(spark, as_if_large,
     plan = physical_plan(
         upsert(stored, spark.range(5).selectExpr("id AS key", "id AS value"), "key")
     )
-    assert plan.count("struct<key:bigint,value:bigint>") == 1
-    assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange") == 4
+    above_the_scan, _ = plan.split("ReadSchema: struct<key:bigint,value:bigint>")
+    assert above_the_scan.count("Exchange") == 1 and plan.count("SortMergeJoin") == 2
 
 
 def test_running_sums_cross_task_boundaries(table, as_if_large):

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -46,12 +47,14 @@ def test_cutting_and_caching_change_no_id(name, monkeypatch):
     monkeypatch.setattr(encoding, "CACHE_GENERATION", 500)
     spaces = [character for character in map(chr, range(0x3001)) if character.isspace()]
     parts = [*spaces, *"      aZ7.,;:!?'<|éΣ\u0301\u180e\u200b\x00😀"]
-    parts += "'s", "'ll", "<|endoftext|>"
+    parts += "'s", "'ll", "<|endoftext|>", "\u0338", *(f"a{mark}" for mark in punctuation)
     chance, encoder = random.Random(3), TextEncoder(tokenizer_path(name))
     for _ in range(8):
         texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(1500)]
         assert own_ids(encoder, texts) == library_ids(tokenizer_path(name), texts)
     assert own_ids(encoder, ODD_TEXTS) == library_ids(tokenizer_path(name), ODD_TEXTS)
+    letters = [f" a{character}b {character}" for character in map(chr, range(0x300))]
+    assert own_ids(encoder, letters) == library_ids(tokenizer_path(name), letters)
     assert own_ids(encoder, ["", None]) == [[], []]
 
 

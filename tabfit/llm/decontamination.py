@@ -140,7 +140,7 @@ def decontaminate(
 def _seeds(texts: DataFrame, scheme: SeedScheme) -> DataFrame:
     """One row per ``seed``, with the hashes of the text's ``words`` and the seed's ``start``.
 
-    Generated code passes ``words`` on by reference, so a long text is not copied for each seed.
+    Generated code shares ``words`` among a text's seeds, so a long text is not copied for each.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     last_start = F.size("words") - scheme.span

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabfit.core.files import read_json, write_json
 from tabfit.functions.columns import as_number, column, literal_array
+from tabfit.operators.imputation import infinities_as_gaps
 from tabfit.operators.indexing import CategoryIndex
 from tabfit.operators.scaling import MIDPOINT, Ranges
 from tabfit.operators.schema import ColumnRoles, require_columns
@@ -19,7 +20,10 @@ FEATURES = "features"
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Turns each feature into one number, by indexes and ranges learned from training rows."""
+    """Turns each feature into one number, by indexes and ranges learned from training rows.
+
+    A range covers the finite values, and an infinite one is scaled to its nearer end.
+    """
 
     roles: ColumnRoles
     categories: CategoryIndex
@@ -97,7 +101,9 @@ class FeatureEncoder:
         if self.ranges is None:
             value = as_number(source)
         elif source in self.ranges.by_column:
-            value = self.ranges.scaled(source)
+            number = as_number(source)
+            nearer_end = F.when(F.abs(number) == math.inf, (number > 0).cast("double"))
+            value = nearer_end.otherwise(self.ranges.scaled(source))
         else:
             # Training had no value at all, which tells a model as little as a constant does.
             return F.lit(MIDPOINT)
@@ -123,6 +129,7 @@ def _source_ranges(rows: DataFrame, roles: ColumnRoles, categories: CategoryInde
         sources[name]: F.when(column(name).isNull(), size).otherwise(size - 1)
         for name, size in categories.sizes.items()
     }
-    measured = Ranges.fit(rows.withColumns(last_indexes), list(sources.values())).by_column
+    finite = infinities_as_gaps(rows).withColumns(last_indexes)
+    measured = Ranges.fit(finite, list(sources.values())).by_column
     from_zero = {slot: [0.0, measured[slot][1]] for slot in last_indexes if slot in measured}
     return Ranges(measured | from_zero)

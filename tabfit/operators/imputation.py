@@ -8,9 +8,16 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StructField
-
-from tabfit.functions.columns import without_nan
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    StructField,
+)
+
+from tabfit.functions.columns import column, without_nan
 from tabfit.operators.frequencies import column_modes
 from tabfit.operators.schema import discrete_columns, numeric_columns, require_columns
 
@@ -51,6 +58,16 @@ def fill_gaps(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     return FillValues.fit(table, exclude).apply(table)
 
 
+def infinities_as_gaps(table: DataFrame) -> DataFrame:
+    """Turn infinite numbers into NaN, since one of them would spoil its column's mean and range."""
+    gaps = {}
+    for field in table.schema:
+        if isinstance(field.dataType, FloatType | DoubleType):
+            value, gap = column(field.name), F.lit(math.nan).cast(field.dataType)
+            gaps[field.name] = F.when(F.abs(value) == math.inf, gap).otherwise(value)
+    return table.withColumns(gaps)
+
+
 def _means(table: DataFrame, columns: list[str]) -> dict[str, FillValue]:
     if not columns:
         return {}

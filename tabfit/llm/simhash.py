@@ -96,15 +96,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`: that with the smallest id.
 
-    Among rows that share that id, a hash of the text decides.
+    Among rows that share that id, a hash of the text decides. Only the keys of the rows that go
+    are joined to ``docs``, so texts are shuffled once, and not at all if those keys are few enough
+    to broadcast. A repeated row goes too, and one copy of it comes back if it is its group's first.
     """
     key, own_id = spare_name(docs, "row"), column(id_column)
     parts = own_id.isNull(), own_id, F.xxhash64(text_of(text_column))
     keyed = docs.withColumn(key, F.struct(*map(Column.alias, parts, ("no_id", "id", "text"))))
     groups = near_duplicate_groups(keyed, key, text_column, shingle_words, max_distance)
-    firsts = groups.select(F.col("component_id").alias(key)).distinct()
-    kept = keyed.dropDuplicates([key]).join(firsts, key, "left_semi")
-    return kept.select(*map(column, docs.columns))
+    is_first = (F.col(key) == F.col("component_id")).alias("is_first")
+    going = pin_as_parquet(groups.groupBy(key, is_first).count().where("NOT is_first OR count > 1"))
+    returning = pin_as_parquet(going.where("is_first").select(key))
+
+    single = keyed.join(going.select(key), key, "left_anti")
+    repeated = keyed.join(returning, key, "left_semi").dropDuplicates([key])
+    return single.union(repeated).select(*map(column, docs.columns))
 
 
 def spanning_links(

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tabfit.core.settings import default_settings
+
 MESSAGE_ID = "message_id"
 
 # Of several messages about one passenger, the last in this order decides.
@@ -115,12 +117,5 @@ def _start(spark: SparkSession, writer: DataStreamWriter, config: StreamConfig)
     trigger = {"processingTime": config.interval} if config.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", config.checkpoint).trigger(**trigger)
     # A query copies the session's settings as it starts, so the defaults need not outlive this.
-    with _STARTING:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, _STATE_DEFAULTS[key])
-            return writer.start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _STARTING, default_settings(spark, _STATE_DEFAULTS):
+        return writer.start()

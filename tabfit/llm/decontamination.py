@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tabfit.core.workspace import pin_as_parquet
 from tabfit.functions.columns import column
-from tabfit.llm.columns import spare_name, text_of
+from tabfit.llm.columns import text_of
+from tabfit.llm.sieve import split_listed
 from tabfit.operators.lookup import fits_broadcast
 
 # A seed takes about 250 bytes with the words around it.
@@ -130,11 +131,10 @@ def decontaminate(
 ) -> DataFrame:
     """The rows of ``docs`` whose text overlaps no item. An empty benchmark keeps them all."""
     overlaps = find_overlaps(docs, benchmark, id_column, text_column, scheme)
-    found_id, found_hash = spare_name(docs, "id"), spare_name(docs, "hash")
-    found = overlaps.select("doc_id", "text_hash").distinct().toDF(found_id, found_hash)
-    same_text = F.xxhash64(text_of(text_column)) == F.col(found_hash)
-    same = column(id_column).eqNullSafe(F.col(found_id)) & same_text
-    return docs.join(_ready_to_join(found), same, "left_anti")
+    found = pin_as_parquet(overlaps.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
+    text_hash = F.xxhash64(text_of(text_column)).alias("text_hash")
+    clean, _ = split_listed(docs, F.struct(column(id_column).alias("doc_id"), text_hash), found)
+    return clean
 
 
 def _seeds(texts: DataFrame, scheme: SeedScheme) -> DataFrame:

@@ -23,6 +23,7 @@ from tabfit.core.workspace import pin_as_parquet
 from tabfit.functions.columns import column
 from tabfit.llm.columns import spare_name, text_of
 from tabfit.llm.components import connected_components
+from tabfit.llm.sieve import split_listed
 from tabfit.llm.workers import map_texts, ship_library
 from tabfit.operators.lookup import lookup
 
@@ -96,9 +97,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`: that with the smallest id.
 
-    Among rows that share that id, a hash of the text decides. Only the keys of the rows that go
-    are joined to ``docs``, so texts are shuffled once, and not at all if those keys are few enough
-    to broadcast. A repeated row goes too, and one copy of it comes back if it is its group's first.
+    Among rows that share that id, a hash of the text decides. The rows that go are taken out by
+    their keys; :func:`split_listed` says which texts that shuffles. A repeated row goes too, and
+    one copy of it comes back if it is its group's first.
     """
     key, own_id = spare_name(docs, "row"), column(id_column)
     parts = own_id.isNull(), own_id, F.xxhash64(text_of(text_column))
@@ -108,9 +109,9 @@ def drop_near_duplicates(
     going = pin_as_parquet(groups.groupBy(key, is_first).count().where("NOT is_first OR count > 1"))
     returning = pin_as_parquet(going.where("is_first").select(key))
 
-    single = keyed.join(going.select(key), key, "left_anti")
-    repeated = keyed.join(returning, key, "left_semi").dropDuplicates([key])
-    return single.union(repeated).select(*map(column, docs.columns))
+    single, _ = split_listed(keyed, F.col(key), going.select(key))
+    _, repeated = split_listed(keyed, F.col(key), returning)
+    return single.union(repeated.dropDuplicates([key])).select(*map(column, docs.columns))
 
 
 def spanning_links(

@@ -19,6 +19,7 @@ from tabfit.core.workspace import pin, pin_as_parquet
 from tabfit.functions.columns import column
 from tabfit.functions.hashing import DEFAULT_SEED
 from tabfit.llm.columns import text_of
+from tabfit.llm.sieve import split_listed
 from tabfit.llm.workers import map_texts, matrix_rows
 
 # The most rows of each label that are paired, and how many opponents each of them meets.
@@ -101,7 +102,8 @@ class Ranker:
 
         preferences = pin(preferences.select("winner", "loser"))
         players = preferences.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
-        known = features.join(players.distinct(), "doc_id", "left_semi")
+        players = players.select(F.col("doc_id").try_cast(features.schema["doc_id"].dataType))
+        _, known = split_listed(features, F.col("doc_id"), pin_as_parquet(players.distinct()))
         known = pin_as_parquet(known.groupBy("doc_id").agg(F.min("features").alias("features")))
         games = preferences.join(known.toDF("winner", "high"), "winner")
         games = games.join(known.toDF("loser", "low"), "loser")
@@ -144,14 +146,17 @@ class QualityFilter:
         Equal strengths are never parted. Without both labels nothing is ranked or rejected.
         """
         labels = labels.select("doc_id", "label").where(F.col("label").isin(0, 1)).distinct()
-        labelled = pin_as_parquet(features.join(labels, "doc_id"))
-        ranker = Ranker.fit(labelled, preferences_from_labels(labelled, max_labelled))
+        labels = pin_as_parquet(labels.join(features, "doc_id", "left_semi"))
+        ranker = Ranker.fit(features, preferences_from_labels(labels, max_labelled))
         if not ranker.weights:
             return cls(ranker, 0.0, -1.0)
 
-        shares, cuts, margins = _quantiles(ranker, features)
+        # A strength is one number, so it is what travels to meet the label.
+        strengths = features.select("doc_id", ranker.strength(F.col("features")).alias("strength"))
+        shares, cuts, margins = _quantiles(strengths)
         if reject_share is None:
-            errors = _below(ranker, labelled, 1, cuts) - _below(ranker, labelled, 0, cuts)
+            labelled = pin_as_parquet(strengths.join(labels, "doc_id"))
+            errors = _below(labelled, 1, cuts) - _below(labelled, 0, cuts)
         else:
             errors = np.abs(shares - reject_share)
         level = np.lexsort((-margins, errors))[0]
@@ -169,26 +174,25 @@ class QualityFilter:
         return docs.where(self.ranker.strength(features) >= self.cut)
 
 
-def _histogram(ranker: Ranker, features: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _histogram(strengths: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The middles of the occupied steps of strength in ascending order, and their row counts."""
-    strength = ranker.strength(F.col("features"))
-    bounded = F.least(F.greatest(strength, F.lit(-_MAX_STRENGTH)), F.lit(_MAX_STRENGTH))
-    counted = features.groupBy(F.floor(bounded * _STEPS_PER_UNIT).alias("step")).count().collect()
+    bounded = F.least(F.greatest("strength", F.lit(-_MAX_STRENGTH)), F.lit(_MAX_STRENGTH))
+    counted = strengths.groupBy(F.floor(bounded * _STEPS_PER_UNIT).alias("step")).count().collect()
     steps, counts = np.array(sorted(counted)).T
     return (steps + 0.5) / _STEPS_PER_UNIT, counts
 
 
-def _quantiles(ranker: Ranker, features: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _quantiles(strengths: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every gap between the corpus's strengths: the share below it, its middle, its width."""
-    middles, counts = _histogram(ranker, features)
+    middles, counts = _histogram(strengths)
     edges = np.concatenate([middles[:1] - 1, middles, middles[-1:] + 1])
     shares = np.cumulative_sum(counts, include_initial=True) / counts.sum()
     return shares, (edges[:-1] + edges[1:]) / 2, np.diff(edges)
 
 
-def _below(ranker: Ranker, labelled: DataFrame, label: int, cuts: np.ndarray) -> np.ndarray:
+def _below(labelled: DataFrame, label: int, cuts: np.ndarray) -> np.ndarray:
     """How many rows with that label each of the cuts would reject."""
-    middles, counts = _histogram(ranker, labelled.where(F.col("label") == label))
+    middles, counts = _histogram(labelled.where(F.col("label") == label))
     return np.cumulative_sum(counts, include_initial=True)[np.searchsorted(middles, cuts)]
 
 

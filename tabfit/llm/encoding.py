@@ -6,7 +6,6 @@ Cutting at some of the same places therefore changes no id, and lets the results
 
 import json
 import os
-from array import array
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -15,13 +14,14 @@ from string import ascii_letters, whitespace
 import numpy as np
 import pyarrow as pa
 
+from tabfit.llm.id_cache import ID_BYTES, IdCache
 from tabfit.llm.workers import cut_bytes, flat_bytes
 
-ID_BYTES = 4
+# A worker's cache has a million slots, which take 61 MB.
+CACHE_BITS = 20
 
-# A worker remembers twice this many pre-tokens at most, and none that is longer than this.
-CACHE_GENERATION = 400_000
-MAX_CACHED_BYTES = 48
+# The tokenizer's result for a single word takes hundreds of bytes, so only so many are held.
+_ENCODED_AT_ONCE = 512
 
 # The pre-tokenizer pattern of lower-case word vocabularies, and the normalizers that treat
 # the two sides of a cut independently.
@@ -76,8 +76,6 @@ class TextEncoder:
         self._content = Path(path).read_bytes()
         self._is_sentencepiece = Path(path).suffix == ".model"
         self._may_cut = not self._is_sentencepiece and _respects_cuts(json.loads(self._content))
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
 
     def split(self, texts: pa.LargeBinaryArray) -> PreTokens:
         """Cut UTF-8 texts into pre-tokens."""
@@ -94,28 +92,34 @@ class TextEncoder:
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start and the last end."""
         pre_tokens = self.split(texts)
-        packed = pa.array(self.packed_ids(pre_tokens.distinct), pa.large_binary())
-        data, offsets = flat_bytes(packed.take(pre_tokens.order))
+        data, offsets = flat_bytes(self._packed_ids(pre_tokens.distinct).take(pre_tokens.order))
         return data.view(np.uint32), offsets[pre_tokens.bounds] // ID_BYTES
 
-    def packed_ids(self, distinct: pa.LargeBinaryArray) -> list[bytes]:
+    def lengths(self, distinct: pa.LargeBinaryArray) -> np.ndarray:
+        """How many ids each pre-token has."""
+        return np.diff(flat_bytes(self._packed_ids(distinct))[1]) // ID_BYTES
+
+    def _packed_ids(self, distinct: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """Each pre-token's ids, ``ID_BYTES`` apiece, from this worker's cache or the tokenizer."""
-        if len(self._recent) > CACHE_GENERATION:
-            self._recent, self._older = {}, self._recent
-        pre_tokens = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._recent.get, pre_tokens))
-        absent = [place for place, ids in enumerate(found) if ids is None]
-        for place in absent:
-            found[place] = self._older.pop(pre_tokens[place], None)
-
-        unknown = [place for place in absent if found[place] is None]
-        texts = [pre_tokens[place].decode(errors="replace") for place in unknown]
-        for place, ids in zip(unknown, self._tokenize(texts), strict=True):
-            found[place] = array("I", ids).tobytes()
-        for place in absent:
-            if len(pre_tokens[place]) <= MAX_CACHED_BYTES:
-                self._recent[pre_tokens[place]] = found[place]
-        return found
+        is_known, known = self._cache.find(distinct)
+        unknown = distinct.filter(~is_known)
+        fresh = self._tokenized(unknown)
+        self._cache.add(unknown, fresh)
+        places = np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1
+        return pa.concat_arrays([known, fresh]).take(places)
+
+    def _tokenized(self, pre_tokens: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        parts, list_type = [], pa.large_list(pa.uint32())
+        for first in range(0, len(pre_tokens), _ENCODED_AT_ONCE):
+            some = pre_tokens[first : first + _ENCODED_AT_ONCE].to_numpy(zero_copy_only=False)
+            texts = [each.decode(errors="replace") for each in some]
+            ids = pa.array(self._tokenize(texts), list_type)
+            parts.append(cut_bytes(ids.values.to_numpy(), ID_BYTES * ids.offsets.to_numpy()))
+        return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
+
+    @cached_property
+    def _cache(self) -> IdCache:
+        return IdCache(CACHE_BITS)
 
     @cached_property
     def _tokenize(self):
@@ -132,9 +136,9 @@ class TextEncoder:
         tokenizer = Tokenizer.from_buffer(self._content)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        return lambda texts: (
+        return lambda texts: [
             each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        )
+        ]
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:

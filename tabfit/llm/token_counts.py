@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.columns import column
 from tabfit.llm.columns import text_of
-from tabfit.llm.encoding import ID_BYTES, TextEncoder
-from tabfit.llm.workers import flat_bytes, map_texts, ship_library, text_slices
+from tabfit.llm.encoding import TextEncoder
+from tabfit.llm.id_cache import home_slots, padded_keys
+from tabfit.llm.workers import map_texts, ship_library, text_slices
 
 # The broadcast takes at most 68 bytes for each pre-token that it may hold.
 TABLE_ENTRIES = 2**17
 MERGE_FAN_IN = 8
 
-# A key is the pre-token itself, padded, with its length in the last byte. So no two are confused.
+# The table holds only shorter pre-tokens than this.
 _KEY_BYTES = 16
-_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _SUMMARY = "pre_tokens array<binary>, numbers array<bigint>"
 
 
@@ -39,8 +39,8 @@ class LengthTable:
         self._keys = np.zeros((2**self._bits, 2), np.uint64)
         self._lengths = np.zeros(2**self._bits, np.uint8)
 
-        keys = _keys_of(pre_tokens)
-        slots = self._home_slots(keys)
+        keys = padded_keys(pre_tokens, _KEY_BYTES)
+        slots = home_slots(keys, self._bits)
         while len(keys):
             _, claims = np.unique(slots, return_index=True)
             placed = claims[self._keys[slots[claims], 1] == 0]
@@ -50,9 +50,9 @@ class LengthTable:
 
     def lookup(self, pre_tokens: pa.LargeBinaryArray) -> np.ndarray:
         """Each pre-token's number of tokens, or -1 if the table does not hold it."""
-        keys = _keys_of(pre_tokens)
+        keys = padded_keys(pre_tokens, _KEY_BYTES)
         found = np.full(len(keys), -1)
-        sought, slots = np.arange(len(keys)), self._home_slots(keys)
+        sought, slots = np.arange(len(keys)), home_slots(keys, self._bits)
         while len(sought):
             stored = self._keys[slots]
             hit = (stored == keys[sought]).all(axis=1)
@@ -61,9 +61,6 @@ class LengthTable:
             sought, slots = sought[go_on], (slots[go_on] + 1) % len(self._keys)
         return found
 
-    def _home_slots(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys @ _MIXERS) >> np.uint64(64 - self._bits)).astype(np.int64)
-
 
 @dataclass(frozen=True)
 class TokenCounter:
@@ -107,8 +104,7 @@ class TokenCounter:
             pre_tokens = encoder.value.split(texts)
             lengths = table.value.lookup(pre_tokens.distinct)
             missed = np.flatnonzero(lengths < 0)
-            encoded = encoder.value.packed_ids(pre_tokens.distinct.take(missed))
-            lengths[missed] = [len(ids) // ID_BYTES for ids in encoded]
+            lengths[missed] = encoder.value.lengths(pre_tokens.distinct.take(missed))
             so_far = np.cumulative_sum(lengths[pre_tokens.order], include_initial=True)
             return np.diff(so_far[pre_tokens.bounds])
 
@@ -140,7 +136,7 @@ def _frequent_lengths(texts: DataFrame, encoder: Broadcast, entries: int) -> Dat
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pre_tokens = batch.column(0).flatten()
-            lengths = [len(ids) // ID_BYTES for ids in encoder.value.packed_ids(pre_tokens)]
+            lengths = encoder.value.lengths(pre_tokens.cast(pa.large_binary()))
             yield _summary(pre_tokens, pa.array(lengths, pa.int64()))
 
     summaries, tasks = texts.mapInArrow(summarise, _SUMMARY), texts.rdd.getNumPartitions()
@@ -170,12 +166,3 @@ def _most_frequent(tallies: Iterable[tuple], entries: int) -> list[pa.Array]:
 def _summary(pre_tokens: pa.Array, numbers: pa.Array) -> pa.RecordBatch:
     lists = [pa.ListArray.from_arrays([0, len(each)], each) for each in (pre_tokens, numbers)]
     return pa.record_batch(lists, names=["pre_tokens", "numbers"])
-
-
-def _keys_of(pre_tokens: pa.LargeBinaryArray) -> np.ndarray:
-    data, offsets = flat_bytes(pre_tokens)
-    sizes = np.minimum(np.diff(offsets), _KEY_BYTES).astype(np.uint8)
-    windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)
-    keys = windows[offsets[:-1]] * (np.arange(_KEY_BYTES, dtype=np.uint8) < sizes[:, None])
-    keys[:, -1] = sizes
-    return keys.view("<u8")

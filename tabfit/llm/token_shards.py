@@ -18,15 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabfit.core.files import read_json, write_json
+from tabfit.core.settings import default_settings
 from tabfit.functions.columns import column, literal_array
 from tabfit.llm.columns import text_of
-from tabfit.llm.encoding import ID_BYTES, TextEncoder
+from tabfit.llm.encoding import TextEncoder
+from tabfit.llm.id_cache import ID_BYTES
 from tabfit.llm.wavelet import BitPlane, WaveletMatrix
-from tabfit.llm.workers import cut_bytes, ship_library, text_slices
+from tabfit.llm.workers import SLICE_BYTES, cut_bytes, ship_library, text_slices
 
 # Building or decoding a shard takes about 20 bytes of memory per token.
 SHARD_TOKENS = 2**22
 
+# A batch of texts is held several times on its way to a worker, which takes it in slices anyway.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+
 # A shard's record. ``offset`` counts the tokens of the earlier shards of the same writing task.
 _RECORD = pa.schema(
     {
@@ -103,7 +108,9 @@ class TokenShards:
 
         schema = from_arrow_schema(_RECORD)
         records = _in_id_order(docs, id_column, text_column).mapInArrow(build, schema)
-        records.write.option("maxRecordsPerFile", 1).parquet(f"{folder}/shards", compression="zstd")
+        writer = records.write.option("maxRecordsPerFile", 1)
+        with default_settings(spark, _SMALL_BATCHES):
+            writer.parquet(f"{folder}/shards", compression="zstd")
 
         # One row per writing task is enough to place every shard in the corpus.
         written = spark.read.schema(schema).parquet(f"{folder}/shards")

@@ -7,12 +7,15 @@ to every occurrence of an id, without decoding the rest.
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 
 _WORDS_PER_BLOCK = 8
 _BLOCK_BITS = 64 * _WORDS_PER_BLOCK
 _ALL_ONES = np.uint64(2**64 - 1)
+
+# NumPy spends eight bytes on each position that it indexes, so it gets only so many at a time.
 _POSITIONS_AT_ONCE = 2**16
 
 
@@ -79,7 +82,8 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
         """Build the matrix. Frequent ids get small codes, so the upper planes compress well."""
-        counts = np.bincount(ids)
+        runs, size = _runs(len(ids)), int(ids.max(initial=0)) + 1
+        counts = sum((np.bincount(ids[run], minlength=size) for run in runs), np.zeros(size, int))
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         code_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         code_of[alphabet] = np.arange(len(alphabet))
@@ -88,17 +92,20 @@ class WaveletMatrix:
         for shift in reversed(range(max(len(alphabet) - 1, 0).bit_length())):
             bits = (codes & (1 << shift)) != 0
             planes.append(BitPlane.of(bits))
-            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+            sides = (codes[run].compress(side[run]) for side in (~bits, bits) for run in runs)
+            codes = np.concatenate(list(sides))
         return cls(alphabet, planes, len(ids))
 
     def decode(self) -> np.ndarray:
         """All ids, as little-endian unsigned 32-bit integers."""
         codes = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, zeros = plane.unpack(self.length), self.length - plane.ones
-            unsorted = np.empty_like(codes)
-            unsorted[np.flatnonzero(~bits)] = codes[:zeros]
-            unsorted[np.flatnonzero(bits)] = codes[zeros:] | (1 << shift)
+            bits, unsorted, taken = plane.unpack(self.length), np.empty_like(codes), 0
+            codes[self.length - plane.ones :] |= 1 << shift
+            for side, run in product((~bits, bits), _runs(self.length)):
+                places = np.flatnonzero(side[run])
+                unsorted[run][places] = codes[taken : taken + len(places)]
+                taken += len(places)
             codes = unsorted
         return self.alphabet.astype("<u4")[codes]
 
@@ -141,6 +148,11 @@ class WaveletMatrix:
         return np.where(bits, self.length - plane.ones + ones, positions - ones)
 
 
+def _runs(length: int) -> list[slice]:
+    starts = range(0, length, _POSITIONS_AT_ONCE)
+    return [slice(start, start + _POSITIONS_AT_ONCE) for start in starts]
+
+
 def _find_in_rows(counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of counts: the cell that holds item number ``rank``, and its number there."""
     passed = counts.cumsum(axis=1, dtype=np.int16) <= ranks[:, None]

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from tabfit.llm import encoding, queries
 from tabfit.llm.encoding import TextEncoder, tokenizer_path
+from tabfit.llm.id_cache import KEY_BYTES, IdCache
 from tabfit.llm.token_counts import LengthTable, TokenCounter
 from tabfit.llm.token_shards import Shard, TokenShards
 from tabfit.llm.wavelet import WaveletMatrix
@@ -44,7 +45,7 @@ def sample_documents():
 
 @pytest.mark.parametrize("name", [WORDS, BYTES, PIECES])
 def test_cutting_and_caching_change_no_id(name, monkeypatch):
-    monkeypatch.setattr(encoding, "CACHE_GENERATION", 500)
+    monkeypatch.setattr(encoding, "CACHE_BITS", 9)
     spaces = [character for character in map(chr, range(0x3001)) if character.isspace()]
     parts = [*spaces, *"      aZ7.,;:!?'<|éΣ\u0301\u180e\u200b\x00😀"]
     parts += "'s", "'ll", "<|endoftext|>", "\u0338", *(f"a{mark}" for mark in punctuation)
@@ -72,6 +73,21 @@ def test_a_vocabulary_that_looks_across_cuts_gets_whole_texts(tmp_path):
     assert own_ids(TextEncoder(str(path)), ODD_TEXTS) == library_ids(str(path), ODD_TEXTS)
 
 
+def test_the_cache_forgets_but_never_answers_wrongly():
+    chance, cache, hits = random.Random(5), IdCache(bits=6), 0
+    words = [b"a", b"a\0", b"\0", *(b"x" * (KEY_BYTES + extra) for extra in (-1, 0, 1))]
+    words += (b"%d" % number for number in range(60))
+    packed = {word: chance.randbytes(4 * chance.choice([0, 1, 3, 30])) for word in words}
+    for _ in range(300):
+        asked = pa.array(chance.sample(words, chance.choice([0, 5, 20, 66])), pa.large_binary())
+        is_known, known = cache.find(asked)
+        assert known.to_pylist() == [packed[word] for word in asked.filter(is_known).to_pylist()]
+        unknown = asked.filter(~is_known)
+        cache.add(unknown, pa.array(map(packed.get, unknown.to_pylist()), pa.large_binary()))
+        hits += len(known)
+    assert hits > 1000
+
+
 def test_the_length_table_finds_exactly_its_entries():
     held = [b"a", b"a\0", b"\0", b"x" * 15, *(b"%d" % number for number in range(5000))]
     others = [b"a\0\0", b"x" * 16, b"x" * 300, *(b"%d" % number for number in range(5000, 9000))]

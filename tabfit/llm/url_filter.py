@@ -1,26 +1,31 @@
 """Judging web addresses by written rules, and by association rules mined from labelled addresses.
 
-FP-growth finds the combinations of address tokens that are frequent among blocked addresses. Those
+Combinations of address tokens that are frequent among blocked addresses are found by FP-growth, and
+in long addresses, of which it would list every subset, by counting one size after the other. Those
 with enough support and confidence become rules, which are matched through an inverted index from
 tokens to rules. Everything runs in the JVM.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.core.literals import small_table
 from tabfit.core.workspace import pin_as_parquet
 from tabfit.functions.columns import column
 from tabfit.llm.columns import spare_name, text_of, url_host, url_path
-from tabfit.operators.lookup import lookup
+from tabfit.operators.lookup import fits_broadcast, lookup
 
 ALLOW = "allow"
 BLOCK = "block"
 
+# Longer baskets are counted size by size instead of by FP-growth. The rules are the same either way.
+SHORT_BASKET = 12
+
 _SEPARATORS = r"[^\p{L}\p{N}]+"
 
 
@@ -40,31 +45,23 @@ class WrittenRule:
 
 @dataclass(frozen=True)
 class MiningSettings:
-    """What makes a rule, and the bounds on the size of the model.
+    """What makes a rule.
 
     A rule has at most ``max_rule_tokens`` tokens. It matches at least ``min_support`` of the
     blocked addresses and at least ``min_count`` of them, and at least ``min_confidence`` of the
     labelled addresses that it matches are blocked.
-
-    Rules are made of the ``max_vocabulary`` most frequent tokens. FP-growth sees the first
-    ``max_mined_tokens`` of these in each address, since it would list all subsets of a long address
-    that is often repeated. Support and confidence are then counted, and rules matched, on all the
-    tokens of all addresses. At the defaults there are at most 29,800 candidate rules.
     """
 
     min_support: float = 0.01
     min_count: int = 3
     min_confidence: float = 0.9
     max_rule_tokens: int = 3
-    max_vocabulary: int = 5_000
-    max_mined_tokens: int = 12
 
 
 @dataclass(frozen=True)
 class MinedRules:
     """``rules`` has ``rule``, ``tokens``, ``support`` and ``confidence``; each rule says block."""
 
-    vocabulary: tuple[str, ...]
     rules: DataFrame
 
     @classmethod
@@ -81,50 +78,41 @@ class MinedRules:
         """
         tokens = url_tokens(text_of(url_column)).alias("tokens")
         rows = labelled.select(tokens, column(blocked_column).alias("blocked"))
-        rows = pin_as_parquet(rows.where(F.col("blocked").isNotNull()))
-        blocked = rows.where("blocked")
-        n_blocked = blocked.count()
-        min_count = max(settings.min_count, settings.min_support * n_blocked)
-
-        counts = blocked.select(F.explode("tokens").alias("token")).groupBy("token").count()
-        frequent = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "token")
-        vocabulary = tuple(row.token for row in frequent.take(settings.max_vocabulary))
-        if not vocabulary:
-            schema = "rule string, tokens array<string>, support double, confidence double"
-            return cls((), small_table(labelled.sparkSession, [], schema))
-
-        signature = _signature("tokens", vocabulary).alias("signature")
-        candidates = _frequent_combinations(blocked.select(signature), settings)
-        tallies = rows.groupBy(signature).agg(
-            F.count("*").alias("matched"), F.count_if("blocked").alias("right")
-        )
-        measured = (
-            _matches(tallies, candidates)
-            .groupBy("rule")
-            .agg(F.sum("right").alias("right"), F.sum("matched").alias("matched"))
-        )
-        rated = measured.where(F.col("right") >= min_count).select(
-            "rule",
-            F.split("rule", " ").alias("tokens"),
+        rows = _numbered(rows.where(F.col("blocked").isNotNull()), "row")
+        n_blocked = rows.where("blocked").count()
+        min_count = max(1, settings.min_count, math.ceil(settings.min_support * n_blocked))
+        right = F.col("blocked").cast("bigint")
+        rows = rows.select("row", "tokens", right.alias("right"), (1 - right).alias("wrong"))
+
+        confidence = F.col("right") / (F.col("right") + F.col("wrong"))
+        is_sound = confidence >= settings.min_confidence
+        levels = _rated_levels(rows, min_count, is_sound, settings.max_rule_tokens)
+        rated = reduce(DataFrame.unionByName, levels)
+        rules = rated.where(is_sound & (F.size("tokens") <= settings.max_rule_tokens)).select(
+            F.array_join("tokens", " ").alias("rule"),
+            "tokens",
             (F.col("right") / n_blocked).alias("support"),
-            (F.col("right") / F.col("matched")).alias("confidence"),
+            confidence.alias("confidence"),
         )
-        sound = pin_as_parquet(rated.where(F.col("confidence") >= settings.min_confidence))
-        return cls(vocabulary, _most_general(sound))
+        return cls(pin_as_parquet(rules))
 
     def match(self, pages: DataFrame, url_column: str = "url") -> DataFrame:
         """``pages`` with ``mined_rule`` set to the most confident rule that matches, or null."""
-        key = spare_name(pages, "signature")
-        tokenised = pages.drop("mined_rule").withColumn(key, url_tokens(text_of(url_column)))
-        signed = pin_as_parquet(tokenised.withColumn(key, _signature(key, self.vocabulary)))
-        matched = _matches(signed.select(key).toDF("signature").distinct(), self.rules)
+        key = spare_name(pages, "row")
+        pages = _numbered(pages.drop("mined_rule"), key)
+        rows = pages.select(key, url_tokens(text_of(url_column))).toDF("row", "tokens")
+        signed = _signed(rows, self.rules)
+        baskets = _numbered(signed.select("signature").distinct(), "basket")
         order = F.struct(-F.col("confidence"), -F.col("support"), "rule")
         best = (
-            matched.join(F.broadcast(self.rules), "rule")
-            .groupBy(F.col("signature").alias(key))
+            _matches(baskets, self.rules)
+            .groupBy("basket")
             .agg(F.min_by("rule", order).alias("mined_rule"))
         )
-        return lookup(signed, pin_as_parquet(best), [key]).drop(key)
+        best = pin_as_parquet(baskets.join(best, "basket").drop("basket"))
+        found = lookup(signed, best, ["signature"]).where(F.col("mined_rule").isNotNull())
+        found = found.select(F.col("row").alias(key), "mined_rule")
+        return pages.join(found, key, "left").drop(key)
 
 
 def url_tokens(url: Column) -> Column:
@@ -190,31 +178,108 @@ def judge_urls(
     )
 
 
-def _signature(name: str, vocabulary: Sequence[str]) -> Column:
-    """The tokens that rules can ask for. Addresses that agree in them are matched only once."""
-    # As text, thousands of literals cost one call into the JVM. A token holds no quote to escape.
-    listed = "', '".join(vocabulary)
-    return F.expr(f"filter({name}, token -> token IN ('{listed}'))")
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    return pin_as_parquet(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
-def _frequent_combinations(blocked: DataFrame, settings: MiningSettings) -> DataFrame:
-    baskets = blocked.select(F.slice("signature", 1, settings.max_mined_tokens).alias("items"))
-    found = FPGrowth(minSupport=settings.min_support).fit(baskets).freqItemsets
-    tokens = F.sort_array("items")
-    short = found.where(F.size("items") <= settings.max_rule_tokens)
-    return pin_as_parquet(short.select(F.array_join(tokens, " "), tokens).toDF("rule", "tokens"))
+def _ready_to_join(table: DataFrame) -> DataFrame:
+    stored = pin_as_parquet(table)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def _matches(signatures: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct row of ``signatures`` with each ``rule`` of which it has all the tokens."""
-    needs = F.size("tokens").alias("needs")
-    index = rules.select(F.explode("tokens").alias("token"), "rule", needs)
-    hits = signatures.withColumn("token", F.explode("signature")).join(F.broadcast(index), "token")
-    tallied = hits.groupBy(*signatures.columns, "rule", "needs").count()
-    return tallied.where(F.col("count") == F.col("needs")).drop("count", "needs")
+def _signed(rows: DataFrame, combinations: DataFrame) -> DataFrame:
+    """The rows that share ``tokens`` with ``combinations``, with just those as ``signature``."""
+    vocabulary = combinations.select(F.explode("tokens").alias("token")).distinct()
+    each = rows.withColumn("token", F.explode("tokens"))
+    known = each.join(_ready_to_join(vocabulary), "token", "left_semi")
+    signature = F.sort_array(F.collect_list("token")).alias("signature")
+    return pin_as_parquet(known.groupBy(*rows.drop("tokens").columns).agg(signature))
+
+
+def _tallied(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.sum("right").alias("right"), F.sum("wrong").alias("wrong"))
 
 
-def _most_general(rules: DataFrame) -> DataFrame:
-    parts = _matches(rules.select("rule", "tokens").toDF("whole", "signature"), rules)
-    implied = parts.where(F.col("rule") != F.col("whole")).select(F.col("whole").alias("rule"))
-    return pin_as_parquet(rules.join(implied, "rule", "left_anti"))
+def _rated_levels(
+    rows: DataFrame, min_count: int, is_sound: Column, max_size: int
+) -> Iterator[DataFrame]:
+    """For each size, the frequent ``tokens`` that may be a rule of which no part is one.
+
+    ``right`` and ``wrong`` count the blocked and the allowed addresses that hold them.
+    """
+    is_frequent = F.col("right") >= min_count
+    singles = _tallied(rows.withColumn("tokens", F.explode("tokens")), "tokens").where(is_frequent)
+    rated = pin_as_parquet(singles.withColumn("tokens", F.array("tokens")))
+    yield rated
+    stems = rated.where(~is_sound)
+    if max_size < 2 or stems.isEmpty():
+        return
+
+    signed = _signed(rows, stems).where(F.size("signature") > 1)
+    baskets = pin_as_parquet(_tallied(signed, "signature"))
+    is_blocked, is_short = F.col("right") > 0, F.size("signature") <= SHORT_BASKET
+    n_short, n_long = signed.where(is_blocked).agg(*map(F.count_if, (is_short, ~is_short))).first()
+    if n_short + n_long < min_count:
+        return
+    # What stays below both of these counts stays below min_count in the two kinds together.
+    min_short = max(1, min_count * n_short // (n_short + n_long))
+    min_long = min_count - min_short + 1
+    of_short = stems.select("tokens").limit(0)
+    if n_short:
+        # FP-growth rounds its threshold up, so the half keeps it clear of floating-point error.
+        growth = FPGrowth(itemsCol="signature", minSupport=(min_short - 0.5) / n_short)
+        found = growth.fit(signed.where(is_blocked & is_short)).freqItemsets
+        found = found.select(F.sort_array("items").alias("tokens"))
+        of_short = pin_as_parquet(found.where(F.size("tokens") <= max_size))
+
+    for size in range(2, max_size + 1):
+        candidates = of_short.where(F.size("tokens") == size)
+        if n_long >= min_long:
+            grown = _grown(_holding(baskets.where(is_blocked & ~is_short), stems, size - 1))
+            of_long = _tallied(grown, "tokens").where(F.col("right") >= min_long)
+            candidates = candidates.union(of_long.select("tokens")).distinct()
+        candidates = pin_as_parquet(_made_of(candidates, stems, size))
+        if candidates.isEmpty():
+            return
+        counted = _tallied(_holding(baskets, candidates, size), "tokens").where(is_frequent)
+        rated = pin_as_parquet(counted.join(candidates, "tokens"))
+        yield rated.drop("wrong_of_part")
+        # A token that rules out no allowed address is needless here, and in any larger rule.
+        stems = rated.where(~is_sound & (F.col("wrong") < F.col("wrong_of_part")))
+
+
+def _made_of(candidates: DataFrame, stems: DataFrame, size: int) -> DataFrame:
+    """The candidates that are a stem without any one token, with those stems' least ``wrong``."""
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    known = _ready_to_join(stems.select(F.col("tokens").alias("part"), "wrong"))
+    found = candidates.withColumn("part", F.explode(parts)).join(known, "part")
+    tallied = found.groupBy("tokens").agg(
+        F.count("*").alias("parts"), F.min("wrong").alias("wrong_of_part")
+    )
+    return tallied.where(F.col("parts") == size).drop("parts")
+
+
+def _holding(baskets: DataFrame, combinations: DataFrame, size: int) -> DataFrame:
+    """Each basket with the ``tokens`` of each of the combinations of ``size`` that it holds."""
+    held = baskets.withColumn("tokens", F.array().cast("array<string>"))
+    for length in range(1, size + 1):
+        starts = combinations.select(F.slice("tokens", 1, length).alias("tokens")).distinct()
+        held = _grown(held).join(_ready_to_join(starts), "tokens", "left_semi")
+    return held
+
+
+def _grown(held: DataFrame) -> DataFrame:
+    """Each row once for each token of its signature that can follow its sorted ``tokens``."""
+    last = F.coalesce(F.try_element_at("tokens", F.lit(-1)), F.lit(""))
+    later = held.withColumn("token", F.explode("signature")).where(F.col("token") > last)
+    return later.withColumn("tokens", F.concat("tokens", F.array("token"))).drop("token")
+
+
+def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``basket`` with each of the rules of which its ``signature`` has all the tokens."""
+    about = ["rule", "support", "confidence"]
+    needs = F.size("tokens").alias("needs")
+    index = _ready_to_join(rules.select(F.explode("tokens").alias("token"), *about, needs))
+    hits = baskets.select("basket", F.explode("signature").alias("token")).join(index, "token")
+    tallied = hits.groupBy("basket", *about, "needs").count()
+    return tallied.where(F.col("count") == F.col("needs")).drop("count", "needs")

@@ -91,6 +91,33 @@ def test_a_long_address_that_is_often_repeated_does_not_explode(table):
     assert "host:spam" in {row.rule for row in mined.rules.collect()}
 
 
+def test_rules_whose_tokens_follow_a_long_shared_stem(table):
+    chance, labelled = random.Random(8), []
+    stem = "/".join(f"a{number}" for number in range(14))
+    for _ in range(400):
+        tail = {word for word in "uvwxyz" if chance.random() < 0.4}
+        is_bad = "u" in tail or {"v", "w"} <= tail or {"x", "y", "z"} <= tail
+        labelled.append((f"http://site.test/{stem}/{'/'.join(sorted(tail))}", is_bad))
+    # Frequent only in the short and the long addresses together.
+    labelled += [(f"http://site.test/{path}/p/q", True) for path in ("", "", stem)]
+    labelled += [(f"http://site.test/{stem}/{word}", False) for word in "pq"]
+    mined = MinedRules.fit(table("url string, blocked boolean", labelled))
+    expected = {" ".join(sorted(r)): v for r, v in plain_rules(labelled, MiningSettings()).items()}
+    assert {"path:u", "path:v path:w", "path:x path:y path:z", "path:p path:q"} <= expected.keys()
+    assert_rows(mined.rules.drop("tokens"), [(rule, *found) for rule, found in expected.items()])
+
+    unseen = table(PAGES, [(1, "http://new.org/z/y/x"), (2, "http://new.org/z/y")])
+    verdicts = judge_urls(unseen, [], mined).select("page_id", "verdict")
+    assert_rows(verdicts, [(1, "block"), (2, "allow")])
+
+
+def test_every_frequent_token_can_be_a_rule(table):
+    long_url = "http://spam.test/" + "/".join(f"w{number}" for number in range(6000))
+    rows = [(long_url, True)] * 3 + [("http://fine.test/", False)] * 3
+    mined = MinedRules.fit(table("url string, blocked boolean", rows))
+    assert {row.rule for row in mined.rules.collect()} == tokens_of(long_url) - {"host:test"}
+
+
 def test_odd_addresses(table):
     urls = [
         *(None, "", "example.com/en/x", "://", "http://com", "http://com/", "http://COM?x=/en/"),

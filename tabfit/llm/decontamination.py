@@ -8,7 +8,9 @@ Everything runs in the JVM. The benchmark is broadcast in parts of bounded size,
 corpus for each, so that neither its texts nor its seeds are ever shuffled.
 """
 
+import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -22,19 +24,26 @@ from tabfit.llm.columns import text_of
 from tabfit.llm.sieve import split_listed
 from tabfit.operators.lookup import fits_broadcast
 
+log = logging.getLogger(__name__)
+
 # A seed takes about 250 bytes with the words around it.
 MAX_BROADCAST_SEEDS = 500_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
+def _kept_places(mask: str) -> list[int]:
+    return [place for place, mark in enumerate(mask) if mark == "1"]
+
+
 @dataclass(frozen=True)
 class SeedScheme:
     """What counts as an overlap, and the masks that find it.
 
     A document overlaps an item if, laid side by side, they agree in all but ``substitutions`` of
-    some ``window`` consecutive words. An item with fewer words than must agree has to occur whole.
-    One that is shorter than the masks is ordinary language and overlaps nothing.
+    some ``window`` consecutive words. An item with no more words than must agree is short: it
+    is compared whole, with its share of the substitutions, rounded down. One that is shorter than
+    the masks has to occur unchanged.
     """
 
     window: int = 13
@@ -46,7 +55,7 @@ class SeedScheme:
             raise ValueError("the masks must have one length, and start and end with 1")
         seeds = [
             {start + place for place in places}
-            for places in self.kept_places
+            for places in map(_kept_places, self.masks)
             for start in range(self.reach + 1)
         ]
         for replaced in combinations(range(self.window), self.substitutions):
@@ -64,9 +73,18 @@ class SeedScheme:
         return self.window - self.span
 
     @property
-    def kept_places(self) -> list[list[int]]:
-        """For each mask, the positions that are hashed."""
-        return [[place for place, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
+    def needed(self) -> int:
+        """How many words of a window must agree."""
+        return self.window - self.substitutions
+
+    def short_substitutions(self, length: int) -> int:
+        """How many words may be replaced in a short item of ``length`` words."""
+        return self.substitutions * length // self.window if length >= self.span else 0
+
+    def short_mask(self, length: int) -> str:
+        """A mask that fits a short item in more disjoint ways than it may have words replaced."""
+        gap = self.short_substitutions(length)
+        return ("0" * gap).join("1" * max(1, min(length, self.span) // (gap + 1)))
 
 
 def find_overlaps(
@@ -82,13 +100,16 @@ def find_overlaps(
     ``doc_id`` and ``text_hash`` name the document. ``first_word`` and ``end_word`` enclose its
     verified hits, and ``equal_words`` is the most that agree in one window. Words are runs of
     letters and digits, compared in lower case. A passage that several items share is credited to
-    the smallest id. Null and empty texts overlap nothing.
+    the smallest id. Texts without a word overlap nothing; see :func:`unsearched_items`.
     """
-    seeds = pin_as_parquet(_benchmark_seeds(benchmark, scheme))
+    items = pin_as_parquet(benchmark.select("item_id", _words(text_of("text")).alias("words")))
+    lengths = _short_lengths(items, scheme)
+    seeds = pin_as_parquet(_benchmark_seeds(items, lengths, scheme))
     parts = max(1, math.ceil(seeds.count() / max_broadcast_seeds))
     text = text_of(text_column)
-    named = docs.select(column(id_column), F.xxhash64(text), text)
-    corpus = _seeds(named.toDF("doc_id", "text_hash", "text"), scheme)
+    named = docs.select(column(id_column), F.xxhash64(text), _words(text))
+    masks = sorted({*scheme.masks, *map(scheme.short_mask, lengths)})
+    corpus = _seeds(named.toDF("doc_id", "text_hash", "words"), masks)
 
     found = [
         _verified(corpus, seeds.where(F.pmod(F.xxhash64("around"), F.lit(parts)) == part), scheme)
@@ -97,6 +118,11 @@ def find_overlaps(
     return _per_document_and_item(reduce(DataFrame.unionByName, map(pin_as_parquet, found)))
 
 
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """The only rows of ``benchmark`` that are not looked for: those whose text has no word."""
+    return benchmark.where(~text_of("text").rlike(_WORD))
+
+
 def contamination_report(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -137,23 +163,29 @@ def decontaminate(
     return clean
 
 
-def _seeds(texts: DataFrame, scheme: SeedScheme) -> DataFrame:
+def _words(text: Column) -> Column:
+    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _short_lengths(items: DataFrame, scheme: SeedScheme) -> list[int]:
+    lengths = items.select(F.size("words").alias("length")).where(F.col("length") <= scheme.needed)
+    counts = dict(lengths.groupBy("length").count().collect())
+    if wordless := counts.pop(0, 0):
+        log.warning("%d benchmark items have no word to look for; see unsearched_items", wordless)
+    return sorted(counts)
+
+
+def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
     """One row per ``seed``, with the hashes of the text's ``words`` and the seed's ``start``.
 
     Generated code shares ``words`` among a text's seeds, so a long text is not copied for each.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    last_start = F.size("words") - scheme.span
-    hashes = [
-        F.xxhash64(F.lit(number), *map(_word_at, places))
-        for number, places in enumerate(scheme.kept_places)
-    ]
-    return (
-        texts.withColumn("words", F.transform(words, lambda word: F.xxhash64(word)))
-        .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .withColumn("seed", F.explode(F.array(*hashes)))
-        .drop("text")
-    )
+    last_start = F.size("words") - min(map(len, masks))
+    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
+    hashes = [F.xxhash64(F.lit(mask), *map(_word_at, _kept_places(mask))) for mask in masks]
+    placed = texts.withColumn("start", F.explode(starts))
+    return placed.withColumn("seed", F.explode(F.array(*hashes)))
 
 
 def _word_at(offset: int) -> Column:
@@ -164,11 +196,17 @@ def _words_around(scheme: SeedScheme) -> list[Column]:
     return [_word_at(offset) for offset in range(-scheme.reach, scheme.window)]
 
 
-def _benchmark_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
-    seeds = _seeds(benchmark.select("item_id", text_of("text").alias("text")), scheme)
-    needed = F.least(F.size("words"), F.lit(scheme.window - scheme.substitutions)).alias("needed")
+def _benchmark_seeds(items: DataFrame, lengths: Sequence[int], scheme: SeedScheme) -> DataFrame:
+    def seeded(chosen: Column, masks: Sequence[str], needed: int) -> DataFrame:
+        terms = {"needed": F.lit(needed), "span": F.lit(len(masks[0]))}
+        return _seeds(items.where(chosen), masks).withColumns(terms)
+
+    seeds = seeded(F.size("words") > scheme.needed, scheme.masks, scheme.needed)
+    for length in lengths:
+        needed = length - scheme.short_substitutions(length)
+        seeds = seeds.union(seeded(F.size("words") == length, [scheme.short_mask(length)], needed))
     around = F.array(*_words_around(scheme)).alias("around")
-    return seeds.groupBy("seed", around, needed).agg(F.min("item_id").alias("item_id"))
+    return seeds.groupBy("seed", around, "needed", "span").agg(F.min("item_id").alias("item_id"))
 
 
 def _verified(corpus: DataFrame, seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
@@ -184,7 +222,7 @@ def _verified(corpus: DataFrame, seeds: DataFrame, scheme: SeedScheme) -> DataFr
         corpus.join(F.broadcast(seeds), "seed")
         .withColumn("agreement", agreement)
         .withColumn("equal_words", F.greatest(F.lit(0), *counts))
-        .withColumns({"first_word": start, "end_word": start + scheme.span})
+        .withColumns({"first_word": start, "end_word": start + F.col("span")})
     )
     # A filter before the aggregate would be pushed into the join, and compare once per window.
     return _per_document_and_item(hits).where(F.col("first_word").isNotNull())

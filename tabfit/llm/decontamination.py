@@ -100,22 +100,10 @@ def find_overlaps(
     ``doc_id`` and ``text_hash`` name the document. ``first_word`` and ``end_word`` enclose its
     verified hits, and ``equal_words`` is the most that agree in one window. Words are runs of
     letters and digits, compared in lower case. A passage that several items share is credited to
-    the smallest id. Texts without a word overlap nothing; see :func:`unsearched_items`.
+    each of them. Texts without a word overlap nothing; see :func:`unsearched_items`.
     """
-    items = pin_as_parquet(benchmark.select("item_id", _words(text_of("text")).alias("words")))
-    lengths = _short_lengths(items, scheme)
-    seeds = pin_as_parquet(_benchmark_seeds(items, lengths, scheme))
-    parts = max(1, math.ceil(seeds.count() / max_broadcast_seeds))
-    text = text_of(text_column)
-    named = docs.select(column(id_column), F.xxhash64(text), _words(text))
-    masks = sorted({*scheme.masks, *map(scheme.short_mask, lengths)})
-    corpus = _seeds(named.toDF("doc_id", "text_hash", "words"), masks)
-
-    found = [
-        _verified(corpus, seeds.where(F.pmod(F.xxhash64("around"), F.lit(parts)) == part), scheme)
-        for part in range(parts)
-    ]
-    return _per_document_and_item(reduce(DataFrame.unionByName, map(pin_as_parquet, found)))
+    found, members = _search(docs, benchmark, id_column, text_column, scheme, max_broadcast_seeds)
+    return _per_document(found.join(_ready_to_join(members), "owners"), "item_id")
 
 
 def unsearched_items(benchmark: DataFrame) -> DataFrame:
@@ -156,13 +144,42 @@ def decontaminate(
     scheme: SeedScheme = SeedScheme(),
 ) -> DataFrame:
     """The rows of ``docs`` whose text overlaps no item. An empty benchmark keeps them all."""
-    overlaps = find_overlaps(docs, benchmark, id_column, text_column, scheme)
+    overlaps, _ = _search(docs, benchmark, id_column, text_column, scheme, MAX_BROADCAST_SEEDS)
     found = pin_as_parquet(overlaps.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
     text_hash = F.xxhash64(text_of(text_column)).alias("text_hash")
     clean, _ = split_listed(docs, F.struct(column(id_column).alias("doc_id"), text_hash), found)
     return clean
 
 
+def _search(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_column: str,
+    text_column: str,
+    scheme: SeedScheme,
+    max_broadcast_seeds: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The overlaps of documents with ``owners``, and each ``item_id`` that those stand for.
+
+    ``owners`` names the set of items that share a passage, which is thus compared only once.
+    """
+    items = pin_as_parquet(benchmark.select("item_id", _words(text_of("text")).alias("words")))
+    lengths = _short_lengths(items, scheme)
+    owned = pin_as_parquet(_benchmark_seeds(items, lengths, scheme))
+    seeds, members = owned.drop("items"), owned.select("owners", F.inline("items")).distinct()
+    parts = max(1, math.ceil(seeds.count() / max_broadcast_seeds))
+    text = text_of(text_column)
+    named = docs.select(column(id_column), F.xxhash64(text), _words(text))
+    masks = sorted({*scheme.masks, *map(scheme.short_mask, lengths)})
+    corpus = _seeds(named.toDF("doc_id", "text_hash", "words"), masks)
+
+    found = [
+        _verified(corpus, seeds.where(F.pmod(F.xxhash64("around"), F.lit(parts)) == part), scheme)
+        for part in range(parts)
+    ]
+    return reduce(DataFrame.unionByName, map(pin_as_parquet, found)), members
+
+
 def _words(text: Column) -> Column:
     words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
     return F.transform(words, lambda word: F.xxhash64(word))
@@ -206,7 +223,10 @@ def _benchmark_seeds(items: DataFrame, lengths: Sequence[int], scheme: SeedSchem
         needed = length - scheme.short_substitutions(length)
         seeds = seeds.union(seeded(F.size("words") == length, [scheme.short_mask(length)], needed))
     around = F.array(*_words_around(scheme)).alias("around")
-    return seeds.groupBy("seed", around, "needed", "span").agg(F.min("item_id").alias("item_id"))
+    # A null id would be skipped by the set without the struct, and by the hash without the JSON.
+    ids = F.sort_array(F.collect_set(F.struct("item_id"))).alias("items")
+    shared = seeds.groupBy("seed", around, "needed", "span").agg(ids)
+    return shared.withColumn("owners", F.xxhash64(F.to_json("items")))
 
 
 def _verified(corpus: DataFrame, seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
@@ -225,11 +245,11 @@ def _verified(corpus: DataFrame, seeds: DataFrame, scheme: SeedScheme) -> DataFr
         .withColumns({"first_word": start, "end_word": start + F.col("span")})
     )
     # A filter before the aggregate would be pushed into the join, and compare once per window.
-    return _per_document_and_item(hits).where(F.col("first_word").isNotNull())
+    return _per_document(hits, "owners").where(F.col("first_word").isNotNull())
 
 
-def _per_document_and_item(hits: DataFrame) -> DataFrame:
-    return hits.groupBy("doc_id", "text_hash", "item_id").agg(
+def _per_document(hits: DataFrame, key: str) -> DataFrame:
+    return hits.groupBy("doc_id", "text_hash", key).agg(
         F.min("first_word").alias("first_word"),
         F.max("end_word").alias("end_word"),
         F.max("equal_words").alias("equal_words"),

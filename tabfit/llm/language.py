@@ -50,11 +50,12 @@ SUFFIXES = {
 _POOLED_SHARE = 0.05
 _LEAST_LIKELIHOOD = 1e-12
 
-# An element that is never closed runs to the end, so no part of a page is searched twice.
-_NOT_CONTENT = (
-    r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)"
-    r"|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
-)
+# As in a browser, a script, style or comment that is never closed runs to the end of the page.
+_NOT_SHOWN = r"(?is)<(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^<>]*+>|\z)|<!--.*?(?:-->|\z)"
+_TAG_OR_ENTITY = r"<[^<>]*+>|&#?\w++;"
+_BOILERPLATE = ("nav", "footer", "aside")
+# Where more elements of one name lie inside each other, the outer ones keep their own text.
+_NESTING = 8
 _DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*+=\s*+["']?([a-z]++)"""
 
 # Letters in lower case and bytes beyond ASCII stay; everything else becomes a space.
@@ -112,8 +113,12 @@ class TextModel:
 
 
 def visible_text(html: Column) -> Column:
-    """A page's text without tags, entities, scripts, navigation, side notes and footers."""
-    return F.regexp_replace(html, _NOT_CONTENT, " ")
+    """A page's text without tags, entities, scripts, navigation, side notes and footers.
+
+    Of a ``nav``, ``aside`` or ``footer`` that is never closed, only the tag is removed.
+    """
+    markup = "(?i)" + "|".join([*map(_closed_element, _BOILERPLATE), _TAG_OR_ENTITY])
+    return F.regexp_replace(F.regexp_replace(html, _NOT_SHOWN, " "), markup, " ")
 
 
 def identify_languages(
@@ -164,6 +169,15 @@ def identify_languages(
     )
 
 
+def _closed_element(name: str) -> str:
+    """A pattern that gives up at ``_NESTING`` open tags, so that unclosed ones cost linear time."""
+    plain = content = rf"[^<]++|<(?!/?{name}[\s/>])"
+    for _ in range(_NESTING):
+        element = rf"<{name}(?=[\s/>])(?:{content})*+</{name}(?=[\s/>])[^<>]*+>"
+        content = f"{plain}|{element}"
+    return element
+
+
 def _with_posterior(
     rows: DataFrame, languages: Sequence[str], suffixes: Mapping[str, Sequence[str]]
 ) -> DataFrame:

@@ -78,6 +78,20 @@ def test_visible_text(table):
     assert [text.split() for (text,) in rows_of(found)] == [["a", "b", "e"], ["f"]]
 
 
+def test_text_after_unclosed_and_custom_elements_is_kept(table):
+    pages = {
+        "a<nav-bar>b</nav-bar>c<style-box>d</style-box>e": "abcde",
+        "a<nav>b<aside class=x>c<FOOTER>d": "abcd",
+        "a<nav>b<nav>x</nav>c": "abc",
+        "a<aside>x<aside>x</aside>x<!-- <aside> --></aside >b": "ab",
+        "a<nav>" * 50_000: "a" * 50_000,
+        "<nav>" + "<b>x</b>" * 50_000 + "</nav>a": "a",
+    }
+    numbered = table("number int, html string", list(enumerate(pages)))
+    found = numbered.select("number", visible_text(F.col("html")))
+    assert ["".join(text.split()) for _, text in rows_of(found)] == list(pages.values())
+
+
 def test_odd_rows(odd_docs, odd_rows):
     found = identify_languages(odd_docs, TextModel.fit(odd_docs), "doc_id", "source", "text")
     assert_rows(

@@ -26,7 +26,7 @@ MERGE_FAN_IN = 32
 _SCORES_AT_ONCE = 2**21
 _LARGEST = 2**63 - 1
 # The negated score comes first, so that ascending order is best first with ties to the smaller id.
-_LISTS = "query_id bigint, branch int, best array<struct<negated bigint, id bigint>>"
+_LISTS = "query_id bigint, branch bigint, best array<struct<negated bigint, id bigint>>"
 
 
 def quantise(vector: Column, scale: float) -> Column:
@@ -49,9 +49,10 @@ def top_k(
 
     Both tables have integer ids and integer vectors; see :func:`quantise`. Ties go to the smaller
     id, and with ``skip_own`` no query finds the candidate that has its id. Rows with a null id, a
-    null vector or a null component take no part, and of rows that share an id only the smallest
-    vector does. Shorter vectors are padded with zeros, and scores stop at ±(2**63 - 1). If either
-    side is empty, so is the result.
+    null vector or a null component take no part, and rows that agree in both id and vector count
+    once. Every other row is scored: a candidate id can be found once for each of its vectors, and
+    the vectors of one query id share one ranking. Shorter vectors are padded with zeros, and scores
+    stop at ±(2**63 - 1). If either side is empty, so is the result.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -62,16 +63,19 @@ def top_k(
     row_bytes = 8 * (1 + max(width or 0 for _, width in shapes))
     blocks, shards = (max(1, math.ceil(rows * row_bytes / tile_bytes)) for rows, _ in shapes)
     shards = max(shards, math.ceil(shuffle_partitions(spark) / blocks))
+    # The vectors of one query id enter the merge tree by different lanes, to keep its fan-in.
+    lanes = sides[0].groupBy("id").count().agg(F.max("count")).first()[0] or 1
 
     def search_tile(tile: tuple, block: pa.Table, shard: pa.Table) -> pa.Table:
         query_ids, best = _best_of_tile(block, shard, k, skip_own)
-        branch = pa.repeat(tile[1], len(query_ids))
+        branch = block["lane"].to_numpy()[: len(query_ids)] * shards + tile[1].as_py()
         return pa.table({"query_id": query_ids, "branch": branch, "best": best})
 
     asking = sides[0].withColumns({"block": _one_of(blocks), "shard": _each_of(shards)})
+    asking = asking.withColumn("lane", F.pmod(F.xxhash64("vector"), F.lit(lanes)))
     offered = sides[1].withColumns({"block": _each_of(blocks), "shard": _one_of(shards)})
     tiles = asking.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
-    lists, branches = tiles.applyInArrow(search_tile, _LISTS), shards
+    lists, branches = tiles.applyInArrow(search_tile, _LISTS), lanes * shards
     while branches > 1:
         branches = math.ceil(branches / MERGE_FAN_IN)
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
@@ -92,12 +96,12 @@ def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     if not isinstance(rows.schema["vector"].dataType.elementType, IntegralType):
         raise TypeError(f"'{vector_column}' must hold integers; quantise it first")
     whole = rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    smallest = F.min(F.col("vector").cast("array<bigint>")).alias("vector")
-    return pin_as_parquet(whole.groupBy("id").agg(smallest))
+    widened = whole.withColumn("vector", F.col("vector").cast("array<bigint>"))
+    return pin_as_parquet(widened.distinct())
 
 
 def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    return F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).cast("int")
 
 
 def _each_of(parts: int) -> Column:

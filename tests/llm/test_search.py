@@ -17,9 +17,11 @@ LARGEST = 2**63 - 1
 
 
 def brute_force(queries, candidates, k):
-    for query_id, query in queries:
+    for query_id in dict(queries):
+        own = [query for key, query in queries if key == query_id]
         scores = [
             (max(-LARGEST, min(LARGEST, sum(a * b for a, b in zip(query, vector)))), other)
+            for query in own
             for other, vector in candidates
             if other != query_id
         ]
@@ -43,12 +45,19 @@ def test_large_components_are_multiplied_exactly(table, size):
 
 
 def test_odd_rows(table):
-    sound = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1, -1, 5]), (5, [1] * 5000)]
-    rows = [*sound, sound[0], (1, [9, 9]), (None, [7, 7]), (6, None), (7, [1, None])]
+    sound = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1, -1, 5]), (5, [1] * 5000), (1, [9, 9])]
+    rows = [*sound, sound[0], (None, [7, 7]), (6, None), (7, [1, None])]
     vectors = table(SCHEMA, rows).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
     assert_rows(top_k(vectors, vectors, 10), brute_force(sound, sound, 10))
 
 
+def test_every_distinct_vector_of_an_id_is_scored(table):
+    queries = table(SCHEMA, [(0, [1, 0]), (0, [0, 1])])
+    candidates = table(SCHEMA, [(1, [1, 0]), (1, [9, 0]), (1, [9, 0]), (2, [5, 7])])
+    expected = [(0, 1, 1, 9), (0, 2, 2, 7), (0, 3, 2, 5), (0, 4, 1, 1)]
+    assert_rows(top_k(queries, candidates, 4), expected)
+
+
 def test_empty_sides_and_a_query_that_is_alone(table):
     one, none = table(SCHEMA, [(1, [2])]), table(SCHEMA, [])
     for queries, candidates in ((one, none), (none, one), (one, one)):

@@ -75,3 +75,13 @@ def test_a_forest_remembers_no_nodes_that_would_not_fit(rows, roles, set_memory)
     tight = Classifier.fit(rows, roles, GRID[1])
     assert roomy.forest.getCacheNodeIds() and not tight.forest.getCacheNodeIds()
     assert_rows(tight.score(rows), rows_of(roomy.score(rows)))
+
+
+def test_out_of_fold_forests_that_do_not_fit_together_grow_in_turn(rows, roles, set_memory, crowds):
+    validation = CrossValidation(rows, roles, folds=2, key="id")
+    expected = rows_of(validation.out_of_fold_scores(GRID[1]))
+
+    crowds.clear()
+    set_memory(50_000)
+    assert_rows(validation.out_of_fold_scores(GRID[1]), expected)
+    assert crowds == [1, 1]

@@ -4,7 +4,7 @@ The stages are MLlib's own, so a fitted model is saved and loaded by MLlib. Its
 vocabulary in memory, so exclude ids and free text; ``ml.forest`` has no such limit.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
@@ -36,6 +36,24 @@ class LabelDecoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         return IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
 
 
+class TunablePipeline(Pipeline):
+    """A pipeline whose stages before the first tuned one are fitted once for all settings."""
+
+    def fitMultiple(
+        self, dataset: DataFrame, paramMaps: Sequence[dict]
+    ) -> Iterator[tuple[int, PipelineModel]]:
+        """Each setting's position and model, from an iterator that threads may share."""
+        stages = self.getStages()
+        positions = {stage.uid: position for position, stage in enumerate(stages)}
+        # A parameter of no listed stage may belong to one nested in any, so nothing is shared.
+        tuned = [positions.get(param.parent, 0) for params in paramMaps for param in params]
+        first_tuned = min(tuned, default=0)
+        shared = Pipeline(stages=stages[:first_tuned]).fit(dataset)
+        rest = Pipeline(stages=stages[first_tuned:])
+        fits = rest.fitMultiple(shared.transform(dataset), paramMaps)
+        return map(lambda fit: (fit[0], PipelineModel([*shared.stages, *fit[1].stages])), fits)
+
+
 def build_pipeline(
     schema: StructType,
     label: str,
@@ -69,7 +87,7 @@ def build_pipeline(
         LabelDecoder(),
     ]
     tuner = CrossValidator(
-        estimator=Pipeline(stages=stages),
+        estimator=TunablePipeline(stages=stages),
         evaluator=BinaryClassificationEvaluator(labelCol=LABEL_INDEX, numBins=0),
         numFolds=folds,
         foldCol=fold_column,

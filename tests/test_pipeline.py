@@ -4,7 +4,9 @@ import hashlib
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import MinMaxScaler
+from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import functions as F
 
 from tabfit.core.workspace import pin
@@ -48,6 +50,21 @@ def test_the_stages_are_built_without_a_job_fitted_alone_and_saved_by_mllib(spar
         pipeline.fit(numbers.withColumn("answer", F.col("id") % 3))
 
 
+def test_untuned_stages_are_fitted_once_per_fold(rows, monkeypatch, tmp_path):
+    _, tuner = build_pipeline(rows.schema, "answer", ["id"], [16], [1, 3], settings=SMALL, folds=2)
+    plain = Pipeline(stages=tuner.getEstimator().getStages())
+    expected = tuner.copy().setEstimator(plain).fit(rows).avgMetrics
+
+    scaled, fit = [], MinMaxScaler.fit
+    monkeypatch.setattr(MinMaxScaler, "fit", lambda *args: scaled.append(args) or fit(*args))
+    tuned = tuner.fit(rows)
+    assert len(scaled) == 3
+    assert tuned.avgMetrics == pytest.approx(expected, rel=1e-12)
+
+    tuned.save(f"{tmp_path}/tuned")
+    assert CrossValidatorModel.load(f"{tmp_path}/tuned").avgMetrics == tuned.avgMetrics
+
+
 def newton_scores(train, others, roles, penalty):
     """The chance of label 1 by indexing, scaling and a penalised logistic regression in NumPy."""
 

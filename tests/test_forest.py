@@ -109,6 +109,19 @@ def test_every_labelled_row_is_a_vector_and_copies_are_spread_evenly(spark, role
     assert not training.vectors.is_cached
 
 
+def test_wide_rows_are_encoded_by_methods_short_enough_to_be_compiled(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    features = [f"(id + {shift}) % 5 AS x{shift}" for shift in range(40)]
+    wide = pin(spark.range(5).selectExpr("id < 2 AS y", *features))
+    with TrainingSet(wide, ColumnRoles.of(wide, "y")) as training:
+        for vectors in (training.vectors, training.vectors_of(wide)):
+            found = sorted(row[VECTOR].toArray().tolist() for row in vectors.collect())
+            assert found == [[(n + shift) % 5 / 4 for shift in range(40)] for n in range(5)]
+            filling = vectors._jdf.queryExecution().withCachedData().cachedPlan()
+            assert filling.conf().getConfString(limit) == "8000"
+    assert spark.conf.get(limit, None) is None
+
+
 def test_a_small_pure_group_is_learned_however_large_the_table(spark):
     many = spark.range(200_000).selectExpr("int(id < 20) AS rare", "id < 20 OR id % 10 = 0 AS y")
     classifier = Classifier.fit(many, ColumnRoles.of(many, "y"))

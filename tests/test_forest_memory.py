@@ -85,3 +85,16 @@ def test_out_of_fold_forests_that_do_not_fit_together_grow_in_turn(rows, roles,
     set_memory(50_000)
     assert_rows(validation.out_of_fold_scores(GRID[1]), expected)
     assert crowds == [1, 1]
+
+
+def test_a_deep_refit_remembers_nodes_where_only_one_forest_has_room(rows, roles, set_memory):
+    shallow, deep = settings_grid(bins=[16], depths=[4, 8], num_trees=6)
+    validation = CrossValidation(rows, roles, folds=2, key="id")
+    set_memory(50_000)
+    walking = validation.refit(deep)
+
+    set_memory(600 * sum(validation.fold_sizes))
+    remembering = validation.refit(deep)
+    assert remembering.forest.getCacheNodeIds() and not walking.forest.getCacheNodeIds()
+    assert not validation.refit(shallow).forest.getCacheNodeIds()
+    assert_rows(remembering.score(rows), rows_of(walking.score(rows)))

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.core.files import read_json, write_json
+from tabfit.core.workspace import pin
 from tabfit.functions.columns import as_number, column, literal_array
+from tabfit.operators.frequencies import categories_among, value_counts
 from tabfit.operators.imputation import infinities_as_gaps
 from tabfit.operators.indexing import CategoryIndex
 from tabfit.operators.scaling import MIDPOINT, Ranges
@@ -32,8 +34,11 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, rows: DataFrame, roles: ColumnRoles, scale: bool = True) -> "FeatureEncoder":
         """Learn the category indexes and, if the features are to be scaled, their ranges."""
-        categories = CategoryIndex.fit(rows, roles.categorical)
-        return cls(roles, categories, _source_ranges(rows, roles, categories) if scale else None)
+        if not scale:
+            return cls(roles, CategoryIndex.fit(rows, roles.categorical), None)
+        categories, index_ranges = _categories_with_ranges(rows, roles)
+        number_ranges = Ranges.fit(infinities_as_gaps(rows), roles.numeric)
+        return cls(roles, categories, Ranges(index_ranges.by_column | number_ranges.by_column))
 
     @property
     def slots(self) -> list[str]:
@@ -119,17 +124,17 @@ def _slot_sources(roles: ColumnRoles) -> dict[str, str]:
     return _slot_names(roles) | {name: name for name in roles.numeric}
 
 
-def _source_ranges(rows: DataFrame, roles: ColumnRoles, categories: CategoryIndex) -> Ranges:
-    """The range of every feature, without looking up a single category.
+def _categories_with_ranges(rows: DataFrame, roles: ColumnRoles) -> tuple[CategoryIndex, Ranges]:
+    """The category indexes and the range of each, from one scan of the categorical columns.
 
     A column's indexes start at 0 and end at its last category, or just past it if it has nulls.
     """
-    sources = _slot_sources(roles)
-    last_indexes = {
-        sources[name]: F.when(column(name).isNull(), size).otherwise(size - 1)
-        for name, size in categories.sizes.items()
-    }
-    finite = infinities_as_gaps(rows).withColumns(last_indexes)
-    measured = Ranges.fit(finite, list(sources.values())).by_column
-    from_zero = {slot: [0.0, measured[slot][1]] for slot in last_indexes if slot in measured}
-    return Ranges(measured | from_zero)
+    if not roles.categorical:
+        return CategoryIndex.fit(rows, ()), Ranges({})
+    counts = pin(value_counts(rows, roles.categorical))
+    categories = CategoryIndex.of_counts(categories_among(counts), roles.categorical)
+    with_nulls = {gap.column_name for gap in counts.where(F.isnull("column_value")).collect()}
+
+    slots = _slot_names(roles)
+    used = {slots[name]: size + (name in with_nulls) for name, size in categories.sizes.items()}
+    return categories, Ranges({slot: [0.0, count - 1.0] for slot, count in used.items() if count})

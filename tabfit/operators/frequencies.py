@@ -39,8 +39,12 @@ def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def category_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_count`` per ``column_name`` and ``category``, which is any value but null."""
-    counts = value_counts(table, columns).withColumnRenamed("column_value", "category")
-    return counts.where(F.col("category").isNotNull())
+    return categories_among(value_counts(table, columns))
+
+
+def categories_among(counts: DataFrame) -> DataFrame:
+    """Turn the result of :func:`value_counts` into that of :func:`category_counts`."""
+    return counts.withColumnRenamed("column_value", "category").where(F.col("category").isNotNull())
 
 
 def most_frequent_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -47,7 +47,11 @@ class CategoryIndex:
         """Learn the categories of all ``columns`` from one scan."""
         if not columns:
             return cls({}, {}, None, {})
-        counts = pin(category_counts(table, columns))
+        return cls.of_counts(pin(category_counts(table, columns)), columns)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "CategoryIndex":
+        """Learn them from the pinned ``category_counts`` of these ``columns``."""
         measured = counts.groupBy("column_name").agg(
             F.count("*"), F.sum("row_count"), total_bytes(counts.drop("column_name"))
         )

@@ -90,6 +90,30 @@ def test_an_unfilled_number_fails_by_name(table, gap, scale):
         encoder.assemble(rows).collect()
 
 
+def test_fitting_an_encoder_computes_each_rows_category_only_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def kind_of(number):
+        calls.add(1)
+        return ("a", "b", None)[number % 3]
+
+    rows = spark.range(30).select("id", kind_of("id").alias("kind"), (F.col("id") < 9).alias("y"))
+    encoder = FeatureEncoder.fit(rows, ColumnRoles.of(rows, "y"))
+    assert list(encoder.ranges.by_column.values()) == [[0, 2], [0, 29]]
+    assert calls.value == 30
+
+
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [([], []), ([None], [[0, 0]]), (["", "a"], [[0, 1]]), (["", "a", None], [[0, 2]])],
+)
+def test_the_range_of_an_index_covers_null_only_if_training_has_it(table, values, expected):
+    rows = table("y int, kind string", [(0, value) for value in values])
+    encoder = FeatureEncoder.fit(rows, ColumnRoles.of(rows, "y"))
+    assert list(encoder.ranges.by_column.values()) == expected
+
+
 def test_the_vectors_equal_those_of_mllibs_own_stages(spark):
     train, test = passenger_lists(spark, data_dir("sf0.001"), "train", "test")
     prepared = PreparedPair.of(train, test)
